@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharelens.operators import attribution, concentration, features, market, quality
+from sharelens.operators import attribution, concentration, features, market, quality, segments
 from sharelens.operators.merge import merge_export_revisions as _merge
 from sharelens.operators.merge import merged_panel
 from sharelens.sources import exports as _exports
@@ -196,7 +196,177 @@ def merge_export_revisions(spark, tables_dir):
     return _merge(kpi_exports(spark, tables_dir))
 
 
+
+# Segmentation
+
+
+def _points_and_rule_labels(spark, tables_dir):
+    feats = actor_features(spark, tables_dir)
+    return features.standardize(feats), segments.rule_labels(feats)
+
+
+def silhouette(spark, tables_dir):
+    points, labels = _points_and_rule_labels(spark, tables_dir)
+    return segments.silhouette(points, labels)
+
+
+def silhouette_sampled(spark, tables_dir):
+    points, labels = _points_and_rule_labels(spark, tables_dir)
+    return segments.silhouette_sampled(points, labels, sample_size=20000)
+
+
+def cluster_centers(spark, tables_dir):
+    feats = actor_features(spark, tables_dir)
+    return segments.cluster_centers(feats, segments.rule_labels(feats))
+
+
+def cluster_membership(spark, tables_dir):
+    feats = actor_features(spark, tables_dir)
+    return segments.cluster_membership(segments.rule_labels(feats))
+
+
+def segment_points(spark, tables_dir):
+    feats = actor_features(spark, tables_dir)
+    return segments.segment_points(feats, segments.rule_labels(feats))
+
+
+def kmeans_segments(spark, tables_dir):
+    fit = segments.kmeans(standardize(spark, tables_dir), [3], n_init=10, seed=0)
+    return fit.labels.select("actor", "cluster")
+
+
+def cluster_actors(spark, tables_dir):
+    return segments.cluster_actors(standardize(spark, tables_dir)).labels
+
+
+def k_selection(spark, tables_dir):
+    return segments.cluster_actors(standardize(spark, tables_dir)).selection
+
+
+def segments_by_market(spark, tables_dir):
+    feats = actor_features_by_market(spark, tables_dir)
+    points = features.standardize(feats, by=MARKET)
+    return segments.cluster_actors(points, by=MARKET).labels
+
+
 MARKET_AND_CONCENTRATION_SQL = f"""
 SELECT s.quarter, s.total_subscribers, s.active_actors, s.qoq_growth, s.yoy_growth, c.hhi, c.cr4, c.cr8
 FROM ({market.MARKET_SUMMARY_SQL}) s JOIN ({concentration.CONCENTRATION_SQL}) c ON s.quarter = c.quarter
 """
+
+
+def _store_sql(select: str) -> str:
+    from sharelens.operators.merge import MERGE_EXPORT_REVISIONS_SQL
+
+    return f"WITH store AS ({MERGE_EXPORT_REVISIONS_SQL}) {select}"
+
+
+MARKET_SUMMARY_BY_MARKET_SQL = _store_sql("""
+, t AS (SELECT country, kpi, quarter, CAST(SUM(subscribers) AS BIGINT) AS total_subscribers,
+               COUNT(*) AS active_actors FROM store GROUP BY ALL),
+g AS (
+  SELECT *,
+    total_subscribers / NULLIF(LAG(total_subscribers, 1) OVER w, 0)::DOUBLE - 1 AS qoq_growth,
+    total_subscribers / NULLIF(LAG(total_subscribers, 4) OVER w, 0)::DOUBLE - 1 AS yoy_growth
+  FROM t WINDOW w AS (PARTITION BY country, kpi ORDER BY quarter)
+)
+SELECT *, qoq_growth - LAG(qoq_growth) OVER (PARTITION BY country, kpi ORDER BY quarter) AS qoq_acceleration
+FROM g
+""")
+
+CONCENTRATION_BY_MARKET_SQL = _store_sql("""
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY country, kpi, quarter ORDER BY subscribers DESC, actor) AS rn
+        FROM store)
+SELECT country, kpi, quarter,
+  CASE WHEN SUM(subscribers) > 0 THEN 10000 * SUM(subscribers::DOUBLE * subscribers::DOUBLE)
+       / (SUM(subscribers)::DOUBLE * SUM(subscribers)::DOUBLE) END AS hhi,
+  CASE WHEN SUM(subscribers) > 0 THEN SUM(CASE WHEN rn <= 4 THEN subscribers END)::DOUBLE
+       / SUM(subscribers)::DOUBLE END AS cr4,
+  CASE WHEN SUM(subscribers) > 0 THEN SUM(CASE WHEN rn <= 8 THEN subscribers END)::DOUBLE
+       / SUM(subscribers)::DOUBLE END AS cr8
+FROM r GROUP BY country, kpi, quarter
+""")
+
+COVERAGE_BY_MARKET_SQL = _store_sql("""
+, q AS (SELECT country, kpi, COUNT(DISTINCT quarter) AS nq FROM store GROUP BY ALL)
+SELECT s.country, s.kpi, s.actor, COUNT(*) AS observations,
+       CASE WHEN COUNT(*) = MAX(q.nq) THEN 'full' ELSE 'partial' END AS status
+FROM store s JOIN q USING (country, kpi) GROUP BY s.country, s.kpi, s.actor
+""")
+
+_COHORT_BY_MARKET = """
+, c AS (
+  SELECT country, kpi, actor,
+         MAX(CASE WHEN quarter = '2021Q4' THEN subscribers END) AS sv,
+         MAX(CASE WHEN quarter = '2022Q4' THEN subscribers END) AS ev
+  FROM store WHERE quarter IN ('2021Q4', '2022Q4') GROUP BY ALL
+  HAVING COUNT(*) FILTER (WHERE quarter = '2021Q4') > 0 AND COUNT(*) FILTER (WHERE quarter = '2022Q4') > 0
+), mk AS (
+  SELECT country, kpi FROM store WHERE quarter IN ('2021Q4', '2022Q4') GROUP BY ALL
+  HAVING COUNT(*) FILTER (WHERE quarter = '2021Q4') > 0 AND COUNT(*) FILTER (WHERE quarter = '2022Q4') > 0
+)
+"""
+
+NET_ADDS_BY_MARKET_SQL = _store_sql(_COHORT_BY_MARKET + """
+, d AS (SELECT country, kpi, actor, ev - sv AS net_adds FROM c),
+g AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY country, kpi ORDER BY net_adds DESC, actor) AS rn
+      FROM d WHERE net_adds > 0),
+gt AS (SELECT country, kpi, COUNT(*) AS ng FROM g WHERE rn <= 12 GROUP BY ALL),
+listed AS (
+  SELECT country, kpi, actor, net_adds, rn AS pos FROM g WHERE rn <= 12
+  UNION ALL
+  SELECT d.country, d.kpi, d.actor, d.net_adds,
+         COALESCE(gt.ng, 0) + ROW_NUMBER() OVER (PARTITION BY d.country, d.kpi ORDER BY d.net_adds DESC, d.actor)
+  FROM d LEFT JOIN gt USING (country, kpi) WHERE d.net_adds < 0
+),
+lt AS (SELECT country, kpi, COUNT(*) AS nl, SUM(net_adds) AS ls FROM listed GROUP BY ALL),
+ct AS (SELECT country, kpi, SUM(net_adds) AS cs FROM d GROUP BY ALL)
+SELECT country, kpi, CAST(pos AS INTEGER) AS position, actor, CAST(net_adds AS BIGINT) AS net_adds,
+       FALSE AS is_residual FROM listed
+UNION ALL
+SELECT mk.country, mk.kpi, CAST(COALESCE(lt.nl, 0) + 1 AS INTEGER), 'Others',
+       CAST(COALESCE(ct.cs, 0) - COALESCE(lt.ls, 0) AS BIGINT), TRUE
+FROM mk LEFT JOIN lt USING (country, kpi) LEFT JOIN ct USING (country, kpi)
+""")
+
+SHARE_SHIFT_BY_MARKET_SQL = _store_sql(_COHORT_BY_MARKET + """
+, t AS (SELECT country, kpi, SUM(sv) AS ts, SUM(ev) AS te, COUNT(*) AS n FROM c GROUP BY ALL),
+s AS (SELECT c.*, sv / NULLIF(t.ts, 0)::DOUBLE AS share_start, ev / NULLIF(t.te, 0)::DOUBLE AS share_end
+      FROM c JOIN t USING (country, kpi)),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY country, kpi ORDER BY share_end DESC NULLS LAST, actor) AS pos
+      FROM s),
+top AS (SELECT * FROM r WHERE pos <= 12),
+agg AS (SELECT country, kpi, COUNT(*) AS nl, SUM(sv) AS ls, SUM(ev) AS le FROM top GROUP BY ALL),
+res AS (
+  SELECT mk.country, mk.kpi, COALESCE(agg.nl, 0) AS nl,
+    CASE WHEN COALESCE(t.n, 0) > COALESCE(agg.nl, 0)
+         THEN (t.ts - COALESCE(agg.ls, 0)) / NULLIF(t.ts, 0)::DOUBLE ELSE 0.0 END AS ss,
+    CASE WHEN COALESCE(t.n, 0) > COALESCE(agg.nl, 0)
+         THEN (t.te - COALESCE(agg.le, 0)) / NULLIF(t.te, 0)::DOUBLE ELSE 0.0 END AS se
+  FROM mk LEFT JOIN agg USING (country, kpi) LEFT JOIN t USING (country, kpi)
+)
+SELECT country, kpi, CAST(pos AS INTEGER) AS position, actor, share_start, share_end,
+       share_end - share_start AS share_delta, FALSE AS is_residual FROM top
+UNION ALL
+SELECT country, kpi, CAST(nl + 1 AS INTEGER), 'Others', ss, se, se - ss, TRUE FROM res
+""")
+
+ACTOR_FEATURES_BY_MARKET_SQL = _store_sql("""
+, q AS (SELECT country, kpi, COUNT(DISTINCT quarter) AS nq FROM store GROUP BY ALL),
+a AS (
+  SELECT s.country, s.kpi, s.actor, COUNT(*) AS n, MAX(q.nq) AS nq,
+         MAX(CASE WHEN quarter = '2021Q1' THEN subscribers END) AS f,
+         MAX(CASE WHEN quarter = '2021Q4' THEN subscribers END) AS m,
+         MAX(CASE WHEN quarter = '2022Q4' THEN subscribers END) AS l
+  FROM store s JOIN q USING (country, kpi) GROUP BY ALL
+), g AS (
+  SELECT country, kpi, actor, CASE WHEN l + 1 > 0 THEN log10(l + 1) END AS log_size,
+         m / NULLIF(f, 0)::DOUBLE - 1 AS gp, l / NULLIF(m, 0)::DOUBLE - 1 AS gr
+  FROM a WHERE n = nq
+)
+SELECT country, kpi, actor, log_size,
+       LEAST(GREATEST(gp, -1.0), 2.0) AS growth_prior,
+       LEAST(GREATEST(gr, -1.0), 2.0) AS growth_recent,
+       LEAST(GREATEST(gr, -1.0), 2.0) - LEAST(GREATEST(gp, -1.0), 2.0) AS deceleration
+FROM g WHERE gp IS NOT NULL AND gr IS NOT NULL
+""")
