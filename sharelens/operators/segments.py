@@ -456,21 +456,28 @@ def cluster_actors(
     give no rows.
     """
     by = list(by)
-    counts = points.groupBy(*by).agg(F.count("*").alias("n")).collect()
-    ks = {tuple(r[c] for c in by): candidate_ks(r["n"], k_min, k_max) for r in counts}
-    if not by and not any(ks.values()):
-        raise ValueError("Not enough actors to cluster.")
-    fit = kmeans(points, ks, n_init, seed, by, columns)
-    labels = fit.labels.withColumnRenamed("k", "labeling")
-    scores = silhouette(points, labels, by, columns).withColumnRenamed("labeling", "k")
-    best_cost = fit.costs.groupBy(*by, "k").agg(F.min("cost").alias("cost"))
-    table = best_cost.join(scores.select(*by, "k", "silhouette"), [*by, "k"], "left")
-    pick = Window.partitionBy(*by).orderBy(F.col("silhouette").desc_nulls_last(), F.col("k").asc())
-    ranked = table.withColumn("_r", F.row_number().over(pick))
-    chosen_flag = (F.col("_r") == 1) & F.col("silhouette").isNotNull()
-    selection = ranked.select(*by, "k", "cost", "silhouette", chosen_flag.alias("chosen"))
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = points.groupBy(*by).agg(F.count("*").alias("n")).collect()
+        ks = {tuple(r[c] for c in by): candidate_ks(r["n"], k_min, k_max) for r in counts}
+        if not by and not any(ks.values()):
+            raise ValueError("Not enough actors to cluster.")
+        fit = kmeans(points, ks, n_init, seed, by, columns)
+        # Both results below read the labels; materialize them once.
+        all_labels = fit.labels.checkpoint(eager=True)
+        scores = silhouette(points, all_labels.withColumnRenamed("k", "labeling"), by, columns)
+        scores = scores.withColumnRenamed("labeling", "k")
+        best_cost = fit.costs.groupBy(*by, "k").agg(F.min("cost").alias("cost"))
+        table = best_cost.join(scores.select(*by, "k", "silhouette"), [*by, "k"], "left")
+        pick = Window.partitionBy(*by).orderBy(F.col("silhouette").desc_nulls_last(), F.col("k").asc())
+        ranked = table.withColumn("_r", F.row_number().over(pick))
+        chosen_flag = (F.col("_r") == 1) & F.col("silhouette").isNotNull()
+        selection = ranked.select(*by, "k", "cost", "silhouette", chosen_flag.alias("chosen"))
+        selection = selection.checkpoint(eager=True)
+    finally:
+        points.unpersist()
     chosen = selection.where("chosen").select(*by, "k", "silhouette")
-    out = fit.labels.join(chosen, [*by, "k"], "inner").select(*by, "actor", "cluster", "k", "silhouette")
+    out = all_labels.join(chosen, [*by, "k"], "inner").select(*by, "actor", "cluster", "k", "silhouette")
     return Segmentation(out, selection)
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharelens.operators import attribution, concentration, features, market, quality, segments
+from sharelens.operators import attribution, concentration, explain, features, market, quality, segments
 from sharelens.operators.merge import merge_export_revisions as _merge
 from sharelens.operators.merge import merged_panel
 from sharelens.sources import exports as _exports
+from sharelens.sources import workbooks as _workbooks
 
 MARKET = ("country", "kpi")
 FIRST, MID, LAST = "2021Q1", "2021Q4", "2022Q4"
@@ -249,6 +250,61 @@ def segments_by_market(spark, tables_dir):
     return segments.cluster_actors(points, by=MARKET).labels
 
 
+
+# Segment explanation
+
+
+def _surrogate(spark, tables_dir):
+    # The features feed the segmentation, the forest and the scoring.
+    feats = actor_features(spark, tables_dir).checkpoint(eager=True)
+    labels = segments.cluster_actors(features.standardize(feats)).labels
+    return feats, labels, explain.fit_surrogate(feats, labels, num_trees=200, seed=0)
+
+
+def fit_surrogate(spark, tables_dir):
+    feats, labels, model = _surrogate(spark, tables_dir)
+    return explain.surrogate_predictions(model, feats, labels)
+
+
+def shap_values(spark, tables_dir):
+    feats, _, model = _surrogate(spark, tables_dir)
+    return explain.shap_values(model, feats)
+
+
+def shap_summary(spark, tables_dir):
+    feats, _, model = _surrogate(spark, tables_dir)
+    return explain.shap_summary(explain.shap_values(model, feats))
+
+
+
+# Export workbooks
+
+
+def workbook_records(spark, tables_dir):
+    """Decoded records of every export workbook, materialized once for reuse."""
+    files = table(spark, tables_dir, "export_workbooks")
+    return _workbooks.decode_workbooks(files).checkpoint(eager=True)
+
+
+def read_workbooks(spark, tables_dir):
+    files = table(spark, tables_dir, "export_workbooks")
+    return _workbooks.read_workbooks(_workbooks.decode_workbooks(files))
+
+
+def require_workbook_columns(spark, tables_dir):
+    files = table(spark, tables_dir, "export_workbooks")
+    return _workbooks.require_columns(_workbooks.decode_workbooks(files))
+
+
+def workbook_validation(spark, tables_dir):
+    return _workbooks.workbook_validation(workbook_records(spark, tables_dir))
+
+
+def load_workbooks_panel(spark, tables_dir):
+    panel, _ = _workbooks.load_workbooks_panel(workbook_records(spark, tables_dir))
+    return panel
+
+
 MARKET_AND_CONCENTRATION_SQL = f"""
 SELECT s.quarter, s.total_subscribers, s.active_actors, s.qoq_growth, s.yoy_growth, c.hhi, c.cr4, c.cr8
 FROM ({market.MARKET_SUMMARY_SQL}) s JOIN ({concentration.CONCENTRATION_SQL}) c ON s.quarter = c.quarter
