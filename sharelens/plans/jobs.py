@@ -305,6 +305,41 @@ def load_workbooks_panel(spark, tables_dir):
     return panel
 
 
+
+# Reports and whole-delivery analyses
+
+
+def build_report(spark, tables_dir):
+    from sharelens.plans.report import build_report as _build
+
+    return _build(actor_panel(spark, tables_dir), FIRST, MID, LAST, START, END, TOP).summary
+
+
+def write_metrics(spark, tables_dir):
+    from sharelens.plans.report import build_report as _build
+    from sharelens.plans.report import read_metrics, write_metrics as _write
+    from sharelens.session import shared_dir
+
+    path = shared_dir(spark, "metrics")
+    _write(_build(actor_panel(spark, tables_dir), FIRST, MID, LAST, START, END, TOP), path)
+    return read_metrics(spark, path)
+
+
+def analyze_exports(spark, tables_dir):
+    from sharelens.plans.markets import analyze_exports as _analyze
+    from sharelens.session import shared_dir
+
+    return _analyze(spark, kpi_exports(spark, tables_dir), shared_dir(spark, "analyze-exports"), TOP)
+
+
+def analyze_workbooks(spark, tables_dir):
+    from sharelens.plans.markets import analyze_workbooks as _analyze
+    from sharelens.session import shared_dir
+
+    files = table(spark, tables_dir, "export_workbooks")
+    return _analyze(spark, files, shared_dir(spark, "analyze-workbooks"), TOP)
+
+
 MARKET_AND_CONCENTRATION_SQL = f"""
 SELECT s.quarter, s.total_subscribers, s.active_actors, s.qoq_growth, s.yoy_growth, c.hhi, c.cr4, c.cr8
 FROM ({market.MARKET_SUMMARY_SQL}) s JOIN ({concentration.CONCENTRATION_SQL}) c ON s.quarter = c.quarter
