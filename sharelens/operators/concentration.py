@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from sharelens.functions import ratio
 from sharelens.operators.ordering import sequence
 
-SIZE_ORDER = (F.col("subscribers").desc(), F.col("actor").asc())
+
+def size_order():
+    """Largest value first, ties by the smaller actor label (byte order)."""
+    return (F.col("subscribers").desc(), F.col("actor").asc())
 
 
 def _quarter_totals(panel: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -38,12 +41,12 @@ def market_shares(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     with_totals = panel.join(_quarter_totals(panel, by), [*by, "quarter"], "inner")
     shares = with_totals.select(*by, "actor", "quarter", "subscribers", _share().alias("share"))
-    ranked = sequence(shares, [*by, "quarter"], SIZE_ORDER, position="rank")
+    ranked = sequence(shares, [*by, "quarter"], size_order(), position="rank")
     return ranked.select(*by, "actor", "quarter", "subscribers", "share", "rank")
 
 
 def _top_rows(panel: DataFrame, by: Sequence[str], n: int) -> DataFrame:
-    w = Window.partitionBy(*by, "quarter").orderBy(*SIZE_ORDER)
+    w = Window.partitionBy(*by, "quarter").orderBy(*size_order())
     return panel.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
