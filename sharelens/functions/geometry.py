@@ -174,3 +174,80 @@ def silhouette_block_sums(pdf: pd.DataFrame, feature_cols, key_cols, chunk: int
     for c, v in keys.items():
         res[c] = v
     return res[[*key_cols, "actor", "labeling", "cluster", "ref_cluster", "dist_sum"]]
+
+
+def _seed_centers(x, h, actors, configs, k_max):
+    """k-means++ starts for every ``(k, start)`` configuration of one market."""
+    n_cfg, d = len(configs), x.shape[1]
+    centers = np.full((n_cfg, k_max, d), np.nan)
+    for rnd in range(k_max):
+        for c, (k, start) in enumerate(configs):
+            if k <= rnd:
+                continue
+            w = np.ones(len(x)) if rnd == 0 else squared_distances(x, centers[c, :rnd]).min(axis=1)
+            u = uniform(h, start * 64 + rnd)
+            with np.errstate(divide="ignore"):
+                key = np.where(w > 0, -np.log(u) / w, np.inf)
+            centers[c, rnd] = x[np.lexsort((actors, key))[0]]
+    return centers
+
+
+def fit_market(x, h, actors, configs, max_iter: int = 300, tol: float = 1e-10):
+    """All k-means configurations of one market in memory: ``(centers, costs)``.
+
+    The same seeding and Lloyd steps as the distributed passes, for markets
+    small enough to sit in one task.
+    """
+    k_max = max(k for k, _ in configs)
+    centers = _seed_centers(x, h, actors, configs, k_max)
+    n_cfg = len(configs)
+    valid = ~np.isnan(centers[..., 0])
+    active = np.ones(n_cfg, dtype=bool)
+    cost = np.zeros(n_cfg)
+    for _ in range(max_iter):
+        safe = np.where(valid[..., None], centers, 0.0)
+        d2 = np.where(valid[None], squared_distances(x, safe), np.inf)
+        label = d2.argmin(axis=2)
+        cost = np.take_along_axis(d2, label[..., None], axis=2)[..., 0].sum(axis=0)
+        new = centers.copy()
+        for c in range(n_cfg):
+            for q in range(configs[c][0]):
+                members = label[:, c] == q
+                if members.any():
+                    new[c, q] = x[members].mean(axis=0)
+        shift = np.nansum((new - centers) ** 2, axis=(1, 2))
+        active &= shift > tol
+        centers = np.where(active[:, None, None], new, centers)
+        if not active.any():
+            break
+    return centers, cost
+
+
+def fit_markets_locally(pdf: pd.DataFrame, feature_cols, key_cols, configs_by_market, max_iter, tol):
+    """``applyInPandas`` body: fit one market and return labels and costs as rows.
+
+    Label rows carry ``actor``, ``k`` and ``cluster`` for the best start of each
+    k; cost rows carry ``k``, ``start`` and ``cost`` with a null actor.
+    """
+    m = int(pdf["_m"].iloc[0])
+    configs = configs_by_market[m]
+    pdf = pdf.sort_values("actor", kind="stable")
+    x = pdf[feature_cols].to_numpy(dtype=np.float64)
+    h = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)
+    actors = pdf["actor"].to_numpy()
+    centers, cost = fit_market(x, h, actors, configs, max_iter, tol)
+    keys = {c: pdf[c].iloc[0] for c in key_cols}
+    rows = []
+    best: dict[int, int] = {}
+    for c, (k, start) in enumerate(configs):
+        rows.append({**keys, "actor": None, "k": k, "start": start, "cluster": None, "cost": float(cost[c])})
+        if k not in best or cost[c] < cost[best[k]]:
+            best[k] = c
+    for k, c in best.items():
+        label = squared_distances(x, centers[c, :k]).argmin(axis=1)
+        rows.extend(
+            {**keys, "actor": a, "k": k, "start": None, "cluster": int(q), "cost": None}
+            for a, q in zip(actors, label)
+        )
+    out = pd.DataFrame(rows, columns=[*key_cols, "actor", "k", "start", "cluster", "cost"])
+    return out[[*key_cols, "actor", "k", "start", "cluster", "cost"]]

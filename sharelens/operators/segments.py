@@ -258,6 +258,11 @@ def _market_index(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list
     return spark.createDataFrame([(*m, i) for i, m in enumerate(markets)], schema), markets
 
 
+# A market with at most this many points is fitted inside one task; larger
+# markets run as distributed passes over all of their points.
+LOCAL_FIT_LIMIT = 50_000
+
+
 def kmeans(
     points: DataFrame,
     ks: Sequence[int] | dict,
@@ -267,12 +272,18 @@ def kmeans(
     columns: Sequence[str] = Z_COLUMNS,
     max_iter: int = 300,
     tol: float = 1e-10,
+    local_limit: int = LOCAL_FIT_LIMIT,
 ) -> KMeansFit:
     """Seeded k-means with ``n_init`` k-means++ starts for each k, in every market at once.
 
     ``ks`` is a list of k for every market, or a dict from market key tuple
     to its list. Lloyd steps run until every configuration's centres stop
     moving (squared shift at most ``tol``) or ``max_iter``.
+
+    Markets of at most ``local_limit`` points are each fitted in one task by
+    the same algorithm in NumPy, all markets in one parallel pass; larger
+    markets are fitted by distributed passes, so no task ever holds more than
+    ``local_limit`` points.
     """
     by = list(by)
     cols = list(columns)
@@ -284,18 +295,65 @@ def kmeans(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        return _fit(spark, pts, markets, ks, n_init, by, cols, max_iter, tol)
+        sizes = {r["_m"]: r["n"] for r in pts.groupBy("_m").agg(F.count("*").alias("n")).collect()}
+        small = [m for m, n in sizes.items() if n <= local_limit]
+        large = [m for m in sizes if m not in small]
+        fits = []
+        if small:
+            fits.append(_fit_local(spark, pts, markets, small, ks, n_init, by, cols, max_iter, tol))
+        if large or not small:
+            part = pts.where(F.col("_m").isin(large)) if small else pts
+            fits.append(_fit(spark, part, [m if i in large or not small else None for i, m in enumerate(markets)],
+                             ks, n_init, by, cols, max_iter, tol))
+        costs, labels = fits[0].costs, fits[0].labels
+        for f in fits[1:]:
+            costs, labels = costs.unionByName(f.costs), labels.unionByName(f.labels)
+        return KMeansFit(costs, labels)
     finally:
         pts.unpersist()
 
 
-def _fit(spark, pts, markets, ks, n_init, by, cols, max_iter, tol) -> KMeansFit:
-    d = len(cols)
+def _market_configs(markets, ks, n_init, chosen):
     configs = {}
-    for i, m in enumerate(markets):
+    for i in chosen:
+        m = markets[i]
         k_list = ks.get(m, []) if isinstance(ks, dict) else list(ks)
-        configs[i] = [(int(k), s) for k in k_list for s in range(n_init)]
-    configs = {m: c for m, c in configs.items() if c}
+        if k_list:
+            configs[i] = [(int(k), s) for k in k_list for s in range(n_init)]
+    return configs
+
+
+def _fit_local(spark, pts, markets, small, ks, n_init, by, cols, max_iter, tol) -> KMeansFit:
+    configs = _market_configs(markets, ks, n_init, small)
+    schema = T.StructType(
+        [pts.schema[c] for c in by]
+        + [
+            T.StructField("actor", T.StringType()),
+            T.StructField("k", T.IntegerType()),
+            T.StructField("start", T.IntegerType()),
+            T.StructField("cluster", T.IntegerType()),
+            T.StructField("cost", T.DoubleType()),
+        ]
+    )
+    bc = spark.sparkContext.broadcast(configs)
+
+    def fit_one(pdf):
+        return geometry.fit_markets_locally(pdf, cols, by, bc.value, max_iter, tol)
+
+    fitted = (
+        pts.where(F.col("_m").isin(list(configs)))
+        .groupBy("_m")
+        .applyInPandas(fit_one, schema)
+        .checkpoint(eager=True)
+    )
+    costs = fitted.where(F.col("actor").isNull()).select(*by, "k", "start", "cost")
+    raw = fitted.where(F.col("actor").isNotNull()).select(*by, "actor", "k", "cluster")
+    return KMeansFit(costs, renumber(raw, [*by, "k"]))
+
+
+def _fit(spark, pts, markets, ks, n_init, by, cols, max_iter, tol) -> KMeansFit:
+    d = len(cols)
+    configs = _market_configs(markets, ks, n_init, [i for i, m in enumerate(markets) if m is not None])
     if not configs:
         empty_costs = spark.createDataFrame([], T.StructType(
             [pts.schema[c] for c in by] + [T.StructField("k", T.IntegerType()),

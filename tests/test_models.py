@@ -32,6 +32,15 @@ def test_kmeans_is_a_local_optimum_near_the_best_start(points):
     assert list(sizes) == sorted(sizes, reverse=True)
 
 
+def test_distributed_passes_match_in_task_fit(points):
+    local = segments.kmeans(points, [2, 3], n_init=3, seed=0).labels.toPandas()
+    spread = segments.kmeans(points, [2, 3], n_init=3, seed=0, local_limit=0).labels.toPandas()
+    key = ["k", "actor"]
+    a = local.sort_values(key).reset_index(drop=True)
+    b = spread.sort_values(key).reset_index(drop=True)
+    assert a.equals(b[a.columns])
+
+
 def test_sampled_silhouette_is_close_to_exact(points):
     pdf = points.toPandas()
     lab = points.select("actor", (points.z_deceleration > 0).cast("int").alias("cluster"))
