@@ -107,6 +107,8 @@ def silhouette_values(
         F.transform("_l", lambda s: s["cluster"]).alias("_labels"),
         F.transform("_l", lambda s: s["labeling"]).alias("_labelings"),
     )
+    # Queries, references and counts all read the labelled points: write them once.
+    pts = pts.checkpoint(eager=True)
     if sample_size is not None:
         rank = Window.partitionBy(*by).orderBy(F.xxhash64("actor"), F.col("actor"))
         queries = pts.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= sample_size).drop("_r")

@@ -280,20 +280,22 @@ def shap_summary(spark, tables_dir):
 # Export workbooks
 
 
+def _decoded(spark, tables_dir):
+    files = table(spark, tables_dir, "export_workbooks")
+    return _workbooks.decode_workbooks(files, partitions=spark.sparkContext.defaultParallelism)
+
+
 def workbook_records(spark, tables_dir):
     """Decoded records of every export workbook, materialized once for reuse."""
-    files = table(spark, tables_dir, "export_workbooks")
-    return _workbooks.decode_workbooks(files).checkpoint(eager=True)
+    return _decoded(spark, tables_dir).checkpoint(eager=True)
 
 
 def read_workbooks(spark, tables_dir):
-    files = table(spark, tables_dir, "export_workbooks")
-    return _workbooks.read_workbooks(_workbooks.decode_workbooks(files))
+    return _workbooks.read_workbooks(_decoded(spark, tables_dir))
 
 
 def require_workbook_columns(spark, tables_dir):
-    files = table(spark, tables_dir, "export_workbooks")
-    return _workbooks.require_columns(_workbooks.decode_workbooks(files))
+    return _workbooks.require_columns(_decoded(spark, tables_dir))
 
 
 def workbook_validation(spark, tables_dir):

@@ -78,7 +78,8 @@ def analyze_workbooks(spark: SparkSession, files: DataFrame, out_dir: str, top:
     """
     out = out_dir.rstrip("/")
     by = ["path"]
-    records = workbooks.decode_workbooks(files).checkpoint(eager=True)
+    records = workbooks.decode_workbooks(files, partitions=spark.sparkContext.defaultParallelism)
+    records = records.checkpoint(eager=True)
     validation = workbooks.workbook_validation(records)
     rows = workbooks.workbook_panel_rows(records, validation).select("path", "actor", "quarter", "subscribers")
     keys = rows.groupBy("path", "actor", "quarter").agg(F.count("*").alias("_n"))

@@ -43,13 +43,22 @@ def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
 
 
-def decode_workbooks(files: DataFrame, sheet: str = "Data") -> DataFrame:
-    """Header and data-row records of every workbook's ``sheet``, decoded on executors."""
+def decode_workbooks(files: DataFrame, sheet: str = "Data", partitions: int | None = None) -> DataFrame:
+    """Header and data-row records of every workbook's ``sheet``, decoded on executors.
+
+    A folder listing already spreads files over many partitions. A table
+    that packs many workbooks into few files does not, so ``partitions``
+    hashes the workbooks by path over that many tasks first: decoding XML
+    costs far more than moving the bytes.
+    """
 
     def decode(batches):
         return xlsx.decode_batches(batches, sheet)
 
-    return files.select("path", "content").mapInPandas(decode, RECORD_SCHEMA)
+    selected = files.select("path", "content")
+    if partitions:
+        selected = selected.repartition(partitions, "path")
+    return selected.mapInPandas(decode, RECORD_SCHEMA)
 
 
 def read_workbooks(records: DataFrame) -> DataFrame:
