@@ -6,7 +6,7 @@ k-means
     and one job per Lloyd step. Each pass maps the Arrow batches of the
     persisted points through a NumPy kernel that emits per-cluster partial
     sums, which Spark aggregates; only centres (markets x configurations x k
-    rows) reach the driver. Random draws hash the actor and the seed, so the
+    rows) reach the Spark driver. Random draws hash the actor and the seed, so the
     result does not depend on the partitioning.
 
 Silhouette

@@ -53,7 +53,7 @@ def _missing_key():
 
 
 def reject_null_values(raw: DataFrame) -> DataFrame:
-    """Per delivered file: rows, missing values, missing keys and the verdict.
+    """Per delivered file: rows, missing values, missing keys and whether it is accepted.
 
     A file with any missing ``Kpi_value`` (null or NaN), ``Actor_label`` or
     ``Fact_date`` is rejected whole, as such a delivery is unusable.
