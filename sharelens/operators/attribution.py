@@ -93,8 +93,12 @@ def net_adds_ledger(
     if top < 0:
         raise ValueError("top must not be negative")
     by = list(by)
-    cohort = period_cohort(panel, start, end, by).select(
-        *by, "actor", (F.col("end_value") - F.col("start_value")).alias("net_adds")
+    # Gainers, decliners and every per-market total read the cohort: write it
+    # once (one row per surviving actor) instead of rescanning the panel.
+    cohort = (
+        period_cohort(panel, start, end, by)
+        .select(*by, "actor", (F.col("end_value") - F.col("start_value")).alias("net_adds"))
+        .checkpoint(eager=True)
     )
     delta = F.col("net_adds")
     order = (delta.desc(), F.col("actor").asc())
@@ -241,7 +245,7 @@ def share_shift(
     if top < 0:
         raise ValueError("top must not be negative")
     by = list(by)
-    cohort = period_cohort(panel, start, end, by)
+    cohort = period_cohort(panel, start, end, by).checkpoint(eager=True)
     totals = cohort.groupBy(*by).agg(
         F.sum("start_value").alias("_total_start"),
         F.sum("end_value").alias("_total_end"),
