@@ -57,6 +57,20 @@ def winsorize(
     )
 
 
+def clip_columns(
+    df: DataFrame, columns: Sequence[str], bounds: tuple[float, float] = GROWTH_BOUNDS
+) -> DataFrame:
+    """Drop rows with a missing or non-finite value in ``columns``, then clip them to ``bounds``.
+
+    The order matters: clipping first would turn a missing value into the
+    lower bound and NaN into the upper bound.
+    """
+    kept = df
+    for c in columns:
+        kept = kept.where(_finite(c))
+    return kept.select(*[clip(c, *bounds).alias(c) if c in columns else c for c in df.columns])
+
+
 def _finite(c: str):
     col = F.col(c)
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(float("inf")))

@@ -342,6 +342,23 @@ def analyze_workbooks(spark, tables_dir):
     return _analyze(spark, files, shared_dir(spark, "analyze-workbooks"), TOP)
 
 
+
+# Panels derived from order lines
+
+
+def supplier_panel(spark, tables_dir):
+    """Quantity shipped per supplier and quarter, from the order lines."""
+    from sharelens.sources.panel import to_panel
+
+    lines = table(spark, tables_dir, "lineitem")
+    return to_panel(lines, "l_suppkey", "l_shipdate", "l_quantity", aggregate=True)
+
+
+def supplier_market_and_concentration(spark, tables_dir):
+    panel = supplier_panel(spark, tables_dir)
+    return market.market_summary(panel).join(concentration.concentration(panel), "quarter", "inner")
+
+
 MARKET_AND_CONCENTRATION_SQL = f"""
 SELECT s.quarter, s.total_subscribers, s.active_actors, s.qoq_growth, s.yoy_growth, c.hhi, c.cr4, c.cr8
 FROM ({market.MARKET_SUMMARY_SQL}) s JOIN ({concentration.CONCENTRATION_SQL}) c ON s.quarter = c.quarter
@@ -463,3 +480,11 @@ SELECT country, kpi, actor, log_size,
        LEAST(GREATEST(gr, -1.0), 2.0) - LEAST(GREATEST(gp, -1.0), 2.0) AS deceleration
 FROM g WHERE gp IS NOT NULL AND gr IS NOT NULL
 """)
+
+
+SUPPLIER_MARKET_AND_CONCENTRATION_SQL = (
+    "WITH actor_panel AS (SELECT CAST(l_suppkey AS VARCHAR) AS actor, "
+    "CAST(year(l_shipdate) AS VARCHAR) || 'Q' || CAST(quarter(l_shipdate) AS VARCHAR) AS quarter, "
+    "CAST(trunc(SUM(l_quantity)) AS BIGINT) AS subscribers FROM lineitem GROUP BY ALL) "
+    + MARKET_AND_CONCENTRATION_SQL
+)

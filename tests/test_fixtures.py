@@ -204,3 +204,22 @@ def test_not_enough_actors(spark):
     points = features.standardize(features.actor_features(panel(spark, rows)))
     with pytest.raises(ValueError, match="Not enough actors to cluster."):
         segments.cluster_actors(points)
+
+
+def test_supplier_panel_anchors(spark, tables):
+    from sharelens.plans import jobs
+
+    rows = by_quarter(jobs.supplier_market_and_concentration(spark, tables))
+    q1, q8 = rows["1996Q1"], rows["1997Q4"]
+    assert (q1.total_subscribers, q1.active_actors) == (5400, 10)
+    assert q1.hhi == pytest.approx(1086.0117, abs=1e-4) and q1.cr4 == pytest.approx(0.498704, abs=1e-6)
+    assert q1.cr8 == pytest.approx(0.889815, abs=1e-6)
+    assert q8.total_subscribers == 5850 and q8.hhi == pytest.approx(1075.4124, abs=1e-4)
+
+
+def test_clip_columns_drops_before_clipping(spark):
+    df = spark.createDataFrame(
+        [("a", 3.0), ("b", None), ("c", float("nan")), ("d", -5.0), ("e", 0.5)], "actor string, g double"
+    )
+    out = {r.actor: r.g for r in features.clip_columns(df, ["g"]).collect()}
+    assert out == {"a": 2.0, "d": -1.0, "e": 0.5}

@@ -50,6 +50,9 @@ CASES = {
     "cluster_centers": (jobs.cluster_centers, segments.CLUSTER_CENTERS_SQL),
     "cluster_membership": (jobs.cluster_membership, segments.CLUSTER_MEMBERSHIP_SQL),
     "segment_points": (jobs.segment_points, segments.SEGMENT_POINTS_SQL),
+    "supplier_market_and_concentration": (
+        jobs.supplier_market_and_concentration, jobs.SUPPLIER_MARKET_AND_CONCENTRATION_SQL
+    ),
 }
 
 
