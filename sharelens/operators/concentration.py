@@ -58,24 +58,45 @@ def quarter_leaders(panel: DataFrame, by: Sequence[str] = (), top: int = 8) -> D
     )
 
 
+def quarter_sums(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per market and quarter: total, sum of squares (as doubles) and row count.
+
+    One aggregate feeds HHI, the concentration ratios and market growth, so
+    the panel is read once for all of them.
+    """
+    v = F.col("subscribers").cast("double")
+    return panel.groupBy(*by, "quarter").agg(
+        F.sum("subscribers").alias("_total"),
+        F.sum(v * v).alias("_squares"),
+        F.count("*").alias("_rows"),
+    )
+
+
+def _hhi(total: str = "_total", squares: str = "_squares"):
+    t = F.col(total).cast("double")
+    return F.when(F.col(total) > 0, F.lit(1e4) * F.col(squares) / (t * t))
+
+
 def hhi(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Herfindahl-Hirschman index per quarter, ``10000 * sum(share^2)``.
 
     Values are squared as doubles, so counts above 3 billion cannot overflow.
     Null when the quarter total is not positive.
     """
-    v = F.col("subscribers").cast("double")
-    sums = panel.groupBy(*by, "quarter").agg(
-        F.sum("subscribers").alias("_total"), F.sum(v * v).alias("_squares")
-    )
-    total = F.col("_total").cast("double")
-    return sums.select(
-        *by,
-        "quarter",
-        F.when(F.col("_total") > 0, F.lit(1e4) * F.col("_squares") / (total * total)).alias("hhi"),
+    return quarter_sums(panel, by).select(*by, "quarter", _hhi().alias("hhi"))
+
+
+def _top_sums(panel: DataFrame, by: Sequence[str], top_n: Sequence[int]) -> DataFrame:
+    leaders = _top_rows(panel, by, max(top_n))
+    return leaders.groupBy(*by, "quarter").agg(
+        *[F.sum(F.when(F.col("rank") <= n, F.col("subscribers"))).alias(f"_top{n}") for n in top_n]
     )
 
 
+def _ratio_cols(top_n: Sequence[int]):
+    return [F.when(F.col("_total") > 0, ratio(f"_top{n}", "_total")).alias(f"cr{n}") for n in top_n]
+
+
 def concentration_ratios(
     panel: DataFrame, by: Sequence[str] = (), top_n: Sequence[int] = (4, 8)
 ) -> DataFrame:
@@ -85,25 +106,22 @@ def concentration_ratios(
     null when the quarter total is not positive.
     """
     top_n = sorted(set(int(n) for n in top_n))
-    leaders = _top_rows(panel, by, max(top_n))
-    sums = leaders.groupBy(*by, "quarter").agg(
-        *[
-            F.sum(F.when(F.col("rank") <= n, F.col("subscribers"))).alias(f"_top{n}")
-            for n in top_n
-        ]
-    )
-    joined = sums.join(_quarter_totals(panel, by), [*by, "quarter"], "inner")
-    return joined.select(
-        *by,
-        "quarter",
-        *[F.when(F.col("_total") > 0, ratio(f"_top{n}", "_total")).alias(f"cr{n}") for n in top_n],
-    )
+    joined = quarter_sums(panel, by).join(_top_sums(panel, by, top_n), [*by, "quarter"], "inner")
+    return joined.select(*by, "quarter", *_ratio_cols(top_n))
 
 
 def concentration(panel: DataFrame, by: Sequence[str] = (), top_n: Sequence[int] = (4, 8)) -> DataFrame:
     """HHI with the top-N concentration ratios (CR4 and CR8 by default) per quarter."""
-    ratios = concentration_ratios(panel, by, top_n)
-    return hhi(panel, by).join(ratios, [*by, "quarter"], "inner")
+    return concentration_table(quarter_sums(panel, by), panel, by, top_n)
+
+
+def concentration_table(
+    sums: DataFrame, panel: DataFrame, by: Sequence[str] = (), top_n: Sequence[int] = (4, 8)
+) -> DataFrame:
+    """HHI and ratios from precomputed :func:`quarter_sums` and the panel's largest rows."""
+    top_n = sorted(set(int(n) for n in top_n))
+    joined = sums.join(_top_sums(panel, by, top_n), [*by, "quarter"], "inner")
+    return joined.select(*by, "quarter", _hhi().alias("hhi"), *_ratio_cols(top_n))
 
 
 MARKET_SHARES_SQL = """

@@ -32,7 +32,11 @@ def market_summary(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Growth against a missing row or a zero total is null.
     """
-    totals = market_totals(panel, by)
+    return growth_table(market_totals(panel, by), by)
+
+
+def growth_table(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Growth columns for a table of per-quarter ``total_subscribers`` and ``active_actors``."""
     w = Window.partitionBy(*by).orderBy("quarter")
     total = F.col("total_subscribers")
     return totals.select(

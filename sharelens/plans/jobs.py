@@ -10,6 +10,7 @@ merged from ``kpi_exports``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sharelens.operators import attribution, concentration, explain, features, market, quality, segments
 from sharelens.operators.merge import merge_export_revisions as _merge
@@ -94,9 +95,20 @@ def concentration_by_market(spark, tables_dir):
     return concentration.concentration(store_panel(spark, tables_dir), by=MARKET)
 
 
+def market_growth_and_concentration(panel, by=()):
+    """Market summary and concentration per quarter, from one aggregate of the panel."""
+    by = list(by)
+    sums = concentration.quarter_sums(panel, by)
+    totals = sums.select(
+        *by, "quarter", F.col("_total").alias("total_subscribers"), F.col("_rows").alias("active_actors")
+    )
+    growth = market.growth_table(totals, by)
+    conc = concentration.concentration_table(sums, panel, by)
+    return growth.join(conc, [*by, "quarter"], "inner")
+
+
 def market_and_concentration(spark, tables_dir):
-    panel = actor_panel(spark, tables_dir)
-    return market.market_summary(panel).join(concentration.concentration(panel), "quarter", "inner")
+    return market_growth_and_concentration(actor_panel(spark, tables_dir))
 
 
 # Attribution
@@ -355,8 +367,7 @@ def supplier_panel(spark, tables_dir):
 
 
 def supplier_market_and_concentration(spark, tables_dir):
-    panel = supplier_panel(spark, tables_dir)
-    return market.market_summary(panel).join(concentration.concentration(panel), "quarter", "inner")
+    return market_growth_and_concentration(supplier_panel(spark, tables_dir))
 
 
 MARKET_AND_CONCENTRATION_SQL = f"""
