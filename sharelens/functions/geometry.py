@@ -223,14 +223,31 @@ def fit_market(x, h, actors, configs, max_iter: int = 300, tol: float = 1e-10):
     return centers, cost
 
 
-def fit_markets_locally(pdf: pd.DataFrame, feature_cols, key_cols, configs_by_market, max_iter, tol):
+def candidate_ks(spec, market: tuple, n: int) -> list[int]:
+    """Candidate k for a market from a plain rule ``(kind, value)``.
+
+    ``("bounds", (k_min, k_max))`` gives ``k_min..min(k_max, n - 1)``,
+    ``("list", ks)`` the same list everywhere, ``("dict", {market: ks})`` a
+    list per market key tuple.
+    """
+    kind, value = spec
+    if kind == "bounds":
+        return list(range(value[0], min(value[1], n - 1) + 1))
+    if kind == "dict":
+        return list(value.get(market, []))
+    return list(value)
+
+
+def fit_markets_locally(pdf: pd.DataFrame, feature_cols, key_cols, configs, max_iter, tol):
     """``applyInPandas`` body: fit one market and return labels and costs as rows.
 
-    Label rows carry ``actor``, ``k`` and ``cluster`` for the best start of each
-    k; cost rows carry ``k``, ``start`` and ``cost`` with a null actor.
+    ``configs`` lists the ``(k, start)`` pairs to fit. Label rows carry
+    ``actor``, ``k`` and ``cluster`` for the best start of each k; cost rows
+    carry ``k``, ``start`` and ``cost`` with a null actor.
     """
-    m = int(pdf["_m"].iloc[0])
-    configs = configs_by_market[m]
+    columns = [*key_cols, "actor", "k", "start", "cluster", "cost"]
+    if not configs or pdf.empty:
+        return pd.DataFrame(columns=columns)
     pdf = pdf.sort_values("actor", kind="stable")
     x = pdf[feature_cols].to_numpy(dtype=np.float64)
     h = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)

@@ -251,13 +251,25 @@ class KMeansFit:
     labels: DataFrame
 
 
-def _market_index(points: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[tuple]]:
-    spark = points.sparkSession
-    if not by:
-        return spark.createDataFrame([(0,)], "_m int"), [()]
-    markets = [tuple(r) for r in points.select(*by).distinct().orderBy(*by).collect()]
-    schema = T.StructType([points.schema[c] for c in by] + [T.StructField("_m", T.IntegerType())])
-    return spark.createDataFrame([(*m, i) for i, m in enumerate(markets)], schema), markets
+class KRule:
+    """Candidate numbers of clusters for a market, from its key and point count.
+
+    Built from a list (the same k everywhere), a dict from market key tuple
+    to its list, or ``(k_min, k_max)`` bounds applied as ``k_min..min(k_max, n - 1)``.
+    Only the bounds form carries no per-market state, which is what lets
+    every small market decide its candidates inside its own task.
+    """
+
+    def __init__(self, ks=None, bounds: tuple[int, int] | None = None):
+        if bounds is not None:
+            self.spec = ("bounds", tuple(bounds))
+        elif isinstance(ks, dict):
+            self.spec = ("dict", dict(ks))
+        else:
+            self.spec = ("list", list(ks))
+
+    def __call__(self, market: tuple, n: int) -> list[int]:
+        return geometry.candidate_ks(self.spec, market, n)
 
 
 # A market with at most this many points is fitted inside one task; larger
@@ -267,7 +279,7 @@ LOCAL_FIT_LIMIT = 50_000
 
 def kmeans(
     points: DataFrame,
-    ks: Sequence[int] | dict,
+    ks: Sequence[int] | dict | KRule,
     n_init: int = 10,
     seed: int = 0,
     by: Sequence[str] = (),
@@ -278,35 +290,38 @@ def kmeans(
 ) -> KMeansFit:
     """Seeded k-means with ``n_init`` k-means++ starts for each k, in every market at once.
 
-    ``ks`` is a list of k for every market, or a dict from market key tuple
-    to its list. Lloyd steps run until every configuration's centres stop
-    moving (squared shift at most ``tol``) or ``max_iter``.
+    ``ks`` gives the candidate k: a list for every market, a dict from market
+    key tuple to its list, or a :class:`KRule`. Lloyd steps run until every
+    configuration's centres stop moving (squared shift at most ``tol``) or
+    ``max_iter``.
 
     Markets of at most ``local_limit`` points are each fitted in one task by
-    the same algorithm in NumPy, all markets in one parallel pass; larger
-    markets are fitted by distributed passes, so no task ever holds more than
-    ``local_limit`` points.
+    the same algorithm in NumPy, all markets in one parallel pass, with no
+    per-market state on the driver; larger markets are fitted by distributed
+    passes, so no task ever holds more than ``local_limit`` points.
     """
     by = list(by)
     cols = list(columns)
+    rule = ks if isinstance(ks, KRule) else KRule(ks)
     spark = points.sparkSession
-    index_df, markets = _market_index(points, by)
-    pts = (
-        (points.join(index_df, by, "inner") if by else points.withColumn("_m", F.lit(0)))
-        .select("_m", *by, "actor", *cols, F.xxhash64("actor", F.lit(seed)).alias("_h"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    hashed = points.select(*by, "actor", *cols, F.xxhash64("actor", F.lit(seed)).alias("_h"))
+    sizes = hashed.groupBy(*by).agg(F.count("*").alias("_n"))
+    pts = attach(hashed, sizes, by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sizes = {r["_m"]: r["n"] for r in pts.groupBy("_m").agg(F.count("*").alias("n")).collect()}
-        small = [m for m, n in sizes.items() if n <= local_limit]
-        large = [m for m in sizes if m not in small]
-        fits = []
-        if small:
-            fits.append(_fit_local(spark, pts, markets, small, ks, n_init, by, cols, max_iter, tol))
-        if large or not small:
-            part = pts.where(F.col("_m").isin(large)) if small else pts
-            fits.append(_fit(spark, part, [m if i in large or not small else None for i, m in enumerate(markets)],
-                             ks, n_init, by, cols, max_iter, tol))
+        fits = [_fit_local(spark, pts.where(F.col("_n") <= local_limit), rule, n_init, by, cols, max_iter, tol)]
+        large = [
+            (tuple(r[c] for c in by), r["_n"])
+            for r in pts.where(F.col("_n") > local_limit).select(*by, "_n").distinct().collect()
+        ]
+        if large:
+            markets = [m for m, _ in large]
+            schema = T.StructType([pts.schema[c] for c in by] + [T.StructField("_m", T.IntegerType())])
+            index = spark.createDataFrame([(*m, i) for i, m in enumerate(markets)], schema)
+            big = pts.join(index, by, "inner") if by else pts.withColumn("_m", F.lit(0))
+            configs = {
+                i: [(int(k), s) for k in rule(m, n) for s in range(n_init)] for i, (m, n) in enumerate(large)
+            }
+            fits.append(_fit(spark, big, markets, configs, by, cols, max_iter, tol))
         costs, labels = fits[0].costs, fits[0].labels
         for f in fits[1:]:
             costs, labels = costs.unionByName(f.costs), labels.unionByName(f.labels)
@@ -315,18 +330,7 @@ def kmeans(
         pts.unpersist()
 
 
-def _market_configs(markets, ks, n_init, chosen):
-    configs = {}
-    for i in chosen:
-        m = markets[i]
-        k_list = ks.get(m, []) if isinstance(ks, dict) else list(ks)
-        if k_list:
-            configs[i] = [(int(k), s) for k in k_list for s in range(n_init)]
-    return configs
-
-
-def _fit_local(spark, pts, markets, small, ks, n_init, by, cols, max_iter, tol) -> KMeansFit:
-    configs = _market_configs(markets, ks, n_init, small)
+def _fit_local(spark, pts, rule, n_init, by, cols, max_iter, tol) -> KMeansFit:
     schema = T.StructType(
         [pts.schema[c] for c in by]
         + [
@@ -337,25 +341,25 @@ def _fit_local(spark, pts, markets, small, ks, n_init, by, cols, max_iter, tol)
             T.StructField("cost", T.DoubleType()),
         ]
     )
-    bc = spark.sparkContext.broadcast(configs)
+
+    spec = rule.spec
 
     def fit_one(pdf):
-        return geometry.fit_markets_locally(pdf, cols, by, bc.value, max_iter, tol)
+        market = tuple(pdf[c].iloc[0] for c in by)
+        ks = geometry.candidate_ks(spec, market, len(pdf))
+        configs = [(int(k), s) for k in ks for s in range(n_init)]
+        return geometry.fit_markets_locally(pdf, cols, by, configs, max_iter, tol)
 
-    fitted = (
-        pts.where(F.col("_m").isin(list(configs)))
-        .groupBy("_m")
-        .applyInPandas(fit_one, schema)
-        .checkpoint(eager=True)
-    )
+    groups = by if by else [F.lit(0).alias("_all")]
+    fitted = pts.groupBy(*groups).applyInPandas(fit_one, schema).checkpoint(eager=True)
     costs = fitted.where(F.col("actor").isNull()).select(*by, "k", "start", "cost")
     raw = fitted.where(F.col("actor").isNotNull()).select(*by, "actor", "k", "cluster")
     return KMeansFit(costs, renumber(raw, [*by, "k"]))
 
 
-def _fit(spark, pts, markets, ks, n_init, by, cols, max_iter, tol) -> KMeansFit:
+def _fit(spark, pts, markets, configs, by, cols, max_iter, tol) -> KMeansFit:
     d = len(cols)
-    configs = _market_configs(markets, ks, n_init, [i for i, m in enumerate(markets) if m is not None])
+    configs = {m: c for m, c in configs.items() if c}
     if not configs:
         empty_costs = spark.createDataFrame([], T.StructType(
             [pts.schema[c] for c in by] + [T.StructField("k", T.IntegerType()),
@@ -518,11 +522,9 @@ def cluster_actors(
     by = list(by)
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = points.groupBy(*by).agg(F.count("*").alias("n")).collect()
-        ks = {tuple(r[c] for c in by): candidate_ks(r["n"], k_min, k_max) for r in counts}
-        if not by and not any(ks.values()):
+        if not by and not candidate_ks(points.count(), k_min, k_max):
             raise ValueError("Not enough actors to cluster.")
-        fit = kmeans(points, ks, n_init, seed, by, columns)
+        fit = kmeans(points, KRule(bounds=(k_min, k_max)), n_init, seed, by, columns)
         # Both results below read the labels; materialize them once.
         all_labels = fit.labels.checkpoint(eager=True)
         scores = silhouette(points, all_labels.withColumnRenamed("k", "labeling"), by, columns)
