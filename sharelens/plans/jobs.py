@@ -363,7 +363,7 @@ def supplier_panel(spark, tables_dir):
     from sharelens.sources.panel import to_panel
 
     lines = table(spark, tables_dir, "lineitem")
-    return to_panel(lines, "l_suppkey", "l_shipdate", "l_quantity", aggregate=True)
+    return to_panel(lines, "l_suppkey", "l_shipdate", "l_quantity", aggregate=True, null_keys="drop")
 
 
 def supplier_market_and_concentration(spark, tables_dir):
@@ -496,6 +496,7 @@ FROM g WHERE gp IS NOT NULL AND gr IS NOT NULL
 SUPPLIER_MARKET_AND_CONCENTRATION_SQL = (
     "WITH actor_panel AS (SELECT CAST(l_suppkey AS VARCHAR) AS actor, "
     "CAST(year(l_shipdate) AS VARCHAR) || 'Q' || CAST(quarter(l_shipdate) AS VARCHAR) AS quarter, "
-    "CAST(trunc(SUM(l_quantity)) AS BIGINT) AS subscribers FROM lineitem GROUP BY ALL) "
+    "CAST(trunc(SUM(l_quantity)) AS BIGINT) AS subscribers FROM lineitem "
+    "WHERE l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL GROUP BY ALL) "
     + MARKET_AND_CONCENTRATION_SQL
 )

@@ -15,7 +15,7 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     Models, staged tables and other intermediate files go there, so that every
     executor sees them and they survive the loss of any one machine.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("spark.checkpoint.dir must name a shared folder for intermediate files")
     return f"{base.rstrip('/')}/sharelens/{name}-{uuid.uuid4().hex}"

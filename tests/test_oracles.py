@@ -63,14 +63,8 @@ def test_matches_sql_on_smallest_tables(spark, tables, name):
     assert_same_rows(got, duckdb_on(tables).execute(sql).df())
 
 
-# The odd tables repeat keys in actor_panel, which the panel jobs reject by
-# design, so only the jobs that accept or count repeated keys run on them.
-ODD = [
-    "market_totals", "market_summary", "hhi", "concentration", "market_shares", "qc_report",
-    "actor_coverage", "balanced_panel", "reject_null_values", "load_panel", "duplicate_keys",
-    "qc_by_market", "merge_export_revisions", "market_summary_by_market", "concentration_by_market",
-    "coverage_by_market", "net_adds_by_market", "share_shift_by_market", "actor_features_by_market",
-]
+# The odd tables hold nulls, repeated rows and repeated keys.
+ODD = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", ODD)
