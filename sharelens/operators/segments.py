@@ -73,10 +73,6 @@ def segment_points(features: DataFrame, labels: DataFrame, by: Sequence[str] = (
 # Silhouette
 
 
-def _block_count(n: int, block_size: int) -> int:
-    return max(1, math.ceil(n / block_size))
-
-
 def silhouette_values(
     points: DataFrame,
     labels: DataFrame,
@@ -117,11 +113,16 @@ def silhouette_values(
     n_ref = pts.groupBy(*by).agg(F.count("*").alias("_n_ref"))
     n_query = queries.groupBy(*by).agg(F.count("*").alias("_n_query"))
     sizes = n_ref.join(n_query, by, "inner") if by else attach(n_ref, n_query, ())
-    blocks = sizes.select(
-        *by,
-        F.greatest(F.lit(1), F.ceil(F.col("_n_query") / block_size)).cast("int").alias("_bq"),
-        F.greatest(F.lit(1), F.ceil(F.col("_n_ref") / block_size)).cast("int").alias("_br"),
-    )
+    # Blocks hold at most block_size points. A market big enough (256 points
+    # per block or more) also gets about sqrt(parallelism) blocks per side, so
+    # a single large market still spreads over every core.
+    spread = max(1, math.ceil(math.sqrt(points.sparkSession.sparkContext.defaultParallelism)))
+
+    def n_blocks(n):
+        wanted = F.least(F.lit(spread), F.ceil(n / 256))
+        return F.greatest(F.lit(1), F.ceil(n / block_size), wanted).cast("int")
+
+    blocks = sizes.select(*by, n_blocks(F.col("_n_query")).alias("_bq"), n_blocks(F.col("_n_ref")).alias("_br"))
     q = attach(queries, blocks, by).select(
         *by, "actor", *cols, "_labels", "_labelings",
         F.pmod(F.xxhash64("actor"), F.col("_bq")).cast("int").alias("_qb"),
