@@ -150,8 +150,16 @@ def silhouette_values(
     def block_sums(pdf):
         return geometry.silhouette_block_sums(pdf, cols, by)
 
+    # A tile's work grows with the square of its points but its shuffle bytes
+    # only linearly, so adaptive coalescing by bytes would pack many tiles
+    # into one task. An explicit count (about 16 tiles per task, at least one
+    # task per core) keeps them spread; the grouping below reuses it.
+    n_tiles = blocks.select(F.sum(F.col("_bq") * F.col("_br"))).first()[0] or 1
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    n_parts = int(min(n_tiles, max(parallelism, math.ceil(n_tiles / 16))))
     sums = (
         q.unionByName(r)
+        .repartition(n_parts, *by, "_qb", "_rb")
         .groupBy(*by, "_qb", "_rb")
         .applyInPandas(block_sums, out_schema)
         .groupBy(*by, "labeling", "actor", "cluster", "ref_cluster")
