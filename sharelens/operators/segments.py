@@ -360,6 +360,17 @@ def _fit_local(spark, pts, rule, n_init, by, cols, max_iter, tol) -> KMeansFit:
         return geometry.fit_markets_locally(pdf, cols, by, configs, max_iter, tol)
 
     groups = by if by else [F.lit(0).alias("_all")]
+    if by:
+        # Fitting costs far more than the points weigh in the shuffle, so
+        # byte-based coalescing would stack many markets in one task. Spread
+        # them over about one local limit of points per task instead.
+        stats = pts.groupBy(*by).agg(F.count("*").alias("_c")).agg(
+            F.count("*").alias("markets"), F.sum("_c").alias("points")
+        ).first()
+        if stats["markets"]:
+            parallelism = spark.sparkContext.defaultParallelism
+            wanted = max(parallelism, math.ceil(stats["points"] / LOCAL_FIT_LIMIT))
+            pts = pts.repartition(int(min(stats["markets"], wanted)), *by)
     fitted = pts.groupBy(*groups).applyInPandas(fit_one, schema).checkpoint(eager=True)
     costs = fitted.where(F.col("actor").isNull()).select(*by, "k", "start", "cost")
     raw = fitted.where(F.col("actor").isNotNull()).select(*by, "actor", "k", "cluster")
