@@ -120,7 +120,11 @@ def shap_values(surrogate: Surrogate, features: DataFrame) -> DataFrame:
     def score(batches, bc=bc):
         return trees.shap_rows(batches, bc.value, cols, ["actor"])
 
-    return features.select("actor", *cols).mapInPandas(score, schema)
+    # Scoring costs far more per row than the row weighs, so the features are
+    # spread over twice the cores by actor rather than left in the few
+    # partitions that byte-based coalescing gives a small table.
+    parts = 2 * spark.sparkContext.defaultParallelism
+    return features.select("actor", *cols).repartition(parts, "actor").mapInPandas(score, schema)
 
 
 def shap_summary(values: DataFrame) -> DataFrame:
