@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sharelens.functions import geometry
+from sharelens.operators import ordering
 from sharelens.operators.features import FEATURES
 from sharelens.session import attach
 
@@ -106,8 +107,12 @@ def silhouette_values(
     # Queries, references and counts all read the labelled points: write them once.
     pts = pts.checkpoint(eager=True)
     if sample_size is not None:
-        rank = Window.partitionBy(*by).orderBy(F.xxhash64("actor"), F.col("actor"))
-        queries = pts.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= sample_size).drop("_r")
+        # The sample is larger than Spark's limit for pushing a top-k below
+        # a window, so a plain window would sort a whole market in one task;
+        # the two-level sequence ranks it across range slices instead.
+        order = [F.xxhash64("actor"), F.col("actor")]
+        ranked = ordering.sequence(pts, by, order, position="_r")
+        queries = ranked.where(F.col("_r") <= sample_size).drop("_r")
     else:
         queries = pts
     n_ref = pts.groupBy(*by).agg(F.count("*").alias("_n_ref"))
