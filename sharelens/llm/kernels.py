@@ -52,21 +52,46 @@ def random_words(count: int, seed: int, dtype=np.uint64) -> np.ndarray:
 
 
 def window_hashes(data: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """A 64-bit hash of each ``width`` bytes of ``data``, one for every start.
+    """A 64-bit hash of each ``width`` bytes of ``data`` (8 at least), one for every start.
 
-    Hashes of windows of twice the size are made from two neighbours until
-    ``width`` is reached; the last step lets the two overlap.
+    Eight bytes are read as one number. Hashes of larger windows are made from
+    two smaller ones until ``width`` is reached; the last step lets them overlap.
     """
     if len(data) < width:
         return np.empty(0, np.uint64)
-    h, size = random_words(256, seed)[data], 1
+    data = np.ascontiguousarray(data)
+    h = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
+    h ^= random_words(1, seed)
+    size = 8
     while size < width:
         step = min(size, width - size)
-        left, right = h[:-step], h[step:]
-        left = (left ^ (left >> np.uint64(32))) * _MIX_A
-        right = (right ^ (right >> np.uint64(29))) * _MIX_B
-        h, size = left + right, size + step
-    return h ^ (h >> np.uint64(32))
+        h *= _MIX_A
+        h ^= h >> np.uint64(32)
+        h, size = h[:-step] - (h[step:] >> np.uint64(1)), size + step
+    h *= _MIX_B
+    h ^= h >> np.uint64(32)
+    return h
+
+
+def window_slabs(offsets: np.ndarray, width: int, size: int = 1 << 16) -> Iterator[tuple[int, np.ndarray]]:
+    """Pieces of a text buffer and the windows to look at in each.
+
+    Yields where a piece begins and the starts, counted from there, of all
+    windows of ``width`` bytes that lie within one document. Every window of the
+    buffer comes once; a piece holds many short documents or part of a long one.
+    """
+    for first, last in slabs(offsets, size):
+        stops = offsets[first + 1 : last + 1] - width + 1
+        begins = np.minimum(offsets[first:last], stops)
+        begins, stops = begins[stops > begins], stops[stops > begins]
+        if not len(begins):
+            continue
+        for low in range(int(begins[0]), int(stops[-1]), size if last - first == 1 else 1 << 62):
+            high = min(int(stops[-1]), low + size) if last - first == 1 else int(stops[-1])
+            turns = np.zeros(high - low + 1, np.int8)
+            turns[np.maximum(begins - low, 0)] += 1
+            turns[np.minimum(stops, high) - low] -= 1
+            yield low, np.flatnonzero(np.cumsum(turns[:-1], dtype=np.int8))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharelens.llm import chunk_dedup, mixing, suffix_dedup
+from sharelens.llm import chunk_dedup, jaccard_join, mixing, suffix_dedup
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,3 +50,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     ).checkpoint()
     return mixing.mix_sources(sized, source_weights(sized)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of near-duplicates of every document."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))

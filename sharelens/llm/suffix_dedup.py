@@ -30,30 +30,31 @@ from sharelens.llm import kernels
 from sharelens.llm.rows import join_counted, neighbours, row_key
 from sharelens.llm.spans import cut_spans
 
-#: Anchor positions are packed beside 40 bits of their hash, which bounds a piece of text.
+#: The place of an anchor in its piece of text is packed below the upper bits of its hash.
 _PLACE_BITS = 24
 
 
-def _anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor hash of each run of windows that share an anchor."""
+def _anchor_runs(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and anchor of each run of ``windows`` that share an anchor."""
     piece = length // 2
-    hashes = kernels.window_hashes(data, piece, seed=3)
-    least = (hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | np.arange(len(hashes), dtype=np.uint64)
+    least = kernels.window_hashes(data, piece, seed=3).view(np.int64)
+    least &= -(1 << _PLACE_BITS)
+    least |= np.arange(len(least))
     size, span = 1, length - piece + 1
     while size < span:
         step = min(size, span - size)
         least, size = np.minimum(least[:-step], least[step:]), size + step
-    anchor = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-    first = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1])
-    return first, np.diff(np.append(first, len(anchor))), hashes[anchor[first]]
+    anchor = least[windows] & ((1 << _PLACE_BITS) - 1)
+    changed = np.ones(len(windows), bool)
+    changed[1:] = (anchor[1:] != anchor[:-1]) | (windows[1:] != windows[:-1] + 1)
+    first = np.flatnonzero(changed)
+    return windows[first], np.diff(np.append(first, len(windows))), anchor[first]
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, length: int, size: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Document number, offset and bytes of pieces that overlap by ``length - 1``."""
-    for i in np.flatnonzero(np.diff(offsets) >= length):
-        text = data[offsets[i] : offsets[i + 1]]
-        for start in range(0, len(text) - length + 1, size):
-            yield i, start, text[start : start + size + length - 1]
+def _digests(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, size: int) -> np.ndarray:
+    view, stops = memoryview(data), (starts + sizes).tolist()
+    digests = b"".join([blake2b(view[a:b], digest_size=size).digest() for a, b in zip(starts.tolist(), stops, strict=True)])
+    return np.frombuffer(digests, np.int64)
 
 
 def _anchor_suffixes(docs: DataFrame, length: int) -> DataFrame:
@@ -62,14 +63,12 @@ def _anchor_suffixes(docs: DataFrame, length: int) -> DataFrame:
             data, offsets = kernels.utf8(batch.column("text"))
             document = batch.column("document").to_numpy()
             out: list[tuple] = []
-            for i, start, text in _pieces(data, offsets, length):
-                first, count, anchor = _anchor_runs(text, length)
-                view = memoryview(text)
-                digests = b"".join(
-                    blake2b(view[a : a + n + length - 1], digest_size=16).digest() for a, n in zip(first.tolist(), count.tolist(), strict=True)
-                )
-                digests = np.frombuffer(digests, np.int64).reshape(-1, 2)
-                out.append((anchor.view(np.int64), digests[:, 0], digests[:, 1], np.full(len(first), document[i]), first + start, count))
+            for low, windows in kernels.window_slabs(offsets, length):
+                text = data[low : low + int(windows[-1]) + length]
+                first, count, anchor = _anchor_runs(text, windows, length)
+                body = _digests(text, first, count + length - 1, 16)
+                owner = np.searchsorted(offsets, first + low, side="right") - 1
+                out.append((_digests(text, anchor, length // 2, 8), body[::2], body[1::2], document[owner], first + low - offsets[owner], count))
             if out:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
                 yield from pa.Table.from_arrays(columns, ["anchor", "body_a", "body_b", "document", "start", "windows"]).to_batches(1 << 16)
@@ -83,18 +82,20 @@ def _window_suffixes(docs: DataFrame, length: int) -> DataFrame:
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = kernels.utf8(batch.column("text"))
-            document, runs = batch.column("document").to_numpy(), batch.column("runs").to_pylist()
-            out: list[tuple] = []
-            for i, of_row in enumerate(runs):
-                text = data[offsets[i] : offsets[i + 1]]
-                for run in of_row:
-                    piece = text[run["start"] : run["start"] + run["windows"] + length - 1]
-                    a, b = (kernels.window_hashes(piece, length, seed).view(np.int64) for seed in (4, 5))
-                    out.append((a, b, np.full(len(a), document[i]), np.arange(len(a)) + run["start"]))
-                if len(out) > 4096 or (out and i == len(runs) - 1):
-                    columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
-                    out = []
-                    yield from pa.Table.from_arrays(columns, ["token_a", "token_b", "document", "start"]).to_batches(1 << 16)
+            runs = batch.column("runs")
+            owner = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+            start, windows = (runs.flatten().field(f).to_numpy() for f in ("start", "windows"))
+            pieces = np.concatenate([[0], np.cumsum(windows + length - 1)])
+            document = batch.column("document").to_numpy()
+            for first, last in kernels.slabs(pieces):
+                begins = offsets[owner[first:last]] + start[first:last]
+                sizes = windows[first:last] + length - 1
+                text = np.concatenate([data[a:b] for a, b in zip(begins.tolist(), (begins + sizes).tolist(), strict=True)])
+                within = np.arange(int(windows[first:last].sum())) - np.repeat(np.cumsum(windows[first:last]) - windows[first:last], windows[first:last])
+                at = np.repeat(pieces[first:last] - pieces[first], windows[first:last]) + within
+                tokens = [kernels.window_hashes(text, length, seed)[at].view(np.int64) for seed in (4, 5)]
+                columns = [*tokens, np.repeat(document[owner[first:last]], windows[first:last]), np.repeat(start[first:last], windows[first:last]) + within]
+                yield from pa.Table.from_arrays([pa.array(c) for c in columns], ["token_a", "token_b", "document", "start"]).to_batches(1 << 16)
 
     return docs.mapInArrow(suffixes, "token_a long, token_b long, document long, start long")
 
