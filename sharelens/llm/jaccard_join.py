@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.llm import kernels
-from sharelens.llm.rows import components, join_counted, plain_words, text_key, whole_groups
+from sharelens.llm.rows import components, join_counted, plain_words, staged, text_key, whole_groups
 
 #: 32 bands of 4 values: a pair at similarity 0.8 meets in none of them once in 20 million.
 BANDS, BAND_VALUES = 32, 4
@@ -62,6 +62,18 @@ def _roots(parent: dict, a: int) -> int:
     return a
 
 
+def _link(parent: dict, keys: np.ndarray, a: int, b: int) -> None:
+    """Join two trees under the root with the lesser key, so that other tiles name the same root."""
+    a, b = _roots(parent, a), _roots(parent, b)
+    if a != b:
+        a, b = (a, b) if keys[a] < keys[b] else (b, a)
+        parent[b] = a
+
+
+def _forest(parent: dict, keys: np.ndarray) -> list[tuple[int, int]]:
+    return [(keys[_roots(parent, i)], keys[i]) for i in parent if parent[i] != i]
+
+
 def _still_likely(values: np.ndarray, i: int, others: np.ndarray, rules: list[tuple[int, int]]) -> np.ndarray:
     matches, done = np.zeros(len(others), np.int64), 0
     for compared, least in rules:
@@ -123,10 +135,8 @@ def _meet(rules: list[tuple[int, int]]):
                     same = bands[others] == bands[i]
                     others = others[same.any(1) & (same.argmax(1) == band[start])]
                     for j in _still_likely(values, i, others, rules).tolist():
-                        a, b = _roots(parent, i), _roots(parent, j)
-                        if a != b:
-                            parent[b] = a
-                            edges.append((keys[i], keys[j]))
+                        _link(parent, keys, i, j)
+                edges += _forest(parent, keys)
             if edges:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*edges, strict=True)], ["a", "b"])
 
@@ -188,10 +198,8 @@ def _verify(threshold: float, rules: list[tuple[int, int]]):
                     links[i] += copies[start + others].sum()
                     links[others] += copies[start + i]
                     for j in others.tolist():
-                        a, b = _roots(parent, i), _roots(parent, j)
-                        if a != b:
-                            parent[b] = a
-                            found.append((keys[start + i], keys[start + j], 0))
+                        _link(parent, keys[start:stop], i, j)
+                found += [(a, b, 0) for a, b in _forest(parent, keys[start:stop])]
                 found += [(keys[start + i], keys[start + i], int(links[i])) for i in np.flatnonzero(links).tolist()]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["a", "b", "links"])
@@ -212,22 +220,22 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", n
     """
     rules = least_matches(threshold, tolerance)
     keyed = docs.select(F.col(id), text_key(text).alias("text_key"))
-    texts = keyed.groupBy("text_key").agg(F.count("*").alias("copies"), F.min(id).alias("first")).checkpoint()
+    texts = staged(keyed.groupBy("text_key").agg(F.count("*").alias("copies"), F.min(id).alias("first")))
     words = docs.select(F.col(id), text_key(text).alias("text_key"), F.col(text).alias("text"))
 
-    signed = (
+    signed = (staged(
         words.select("text_key", plain_words("text").alias("words")).where("words <> ''")
         .mapInArrow(_sign(n), "text_key long, signature binary")
-        .groupBy("text_key").agg(F.max("signature").alias("signature")).checkpoint()
+        .groupBy("text_key").agg(F.max("signature").alias("signature")))
     )
     values = [F.substring("signature", 1 + 2 * BAND_VALUES * b, 2 * BAND_VALUES) for b in range(BANDS)]
     bands = signed.select("text_key", F.posexplode(F.array(*values)).alias("band", "value")).select(
         "text_key", "band", F.xxhash64("band", "value").alias("bucket")
     )
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").withColumn(
+    shared = staged(bands.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").withColumn(
         "blocks", F.ceil(F.col("texts") / BLOCK_TEXTS)
-    ).checkpoint()
-    met = join_counted(bands, shared, "bucket").checkpoint()
+    ))
+    met = staged(join_counted(bands, shared, "bucket"))
     tiles = _blocks(met.join(signed, "text_key"), "blocks", "text_key")
     likely = (
         tiles.select("bucket", "low", "high", "block", "band", "text_key", "signature")
@@ -236,22 +244,22 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", n
     )
     clusters = components(likely)
 
-    members = clusters.join(texts, clusters["node"] == texts["text_key"]).select(
+    members = staged(clusters.join(texts, clusters["node"] == texts["text_key"]).select(
         F.col("component").alias("cluster"), "text_key", "copies", F.col("first").alias(id)
-    ).checkpoint()
+    ))
     on = [words["text_key"] == members["text_key"], words[id].eqNullSafe(members[id])]
-    sets = (
+    sets = (staged(
         join_counted(words, members, reduce(lambda a, b: a & b, on))
         .select(members["cluster"], members["text_key"], members["copies"], plain_words(words["text"]).alias("words"))
         .mapInArrow(_sets(n), "cluster long, text_key long, copies long, shingles array<long>")
-        .dropDuplicates(["text_key"]).checkpoint()
+        .dropDuplicates(["text_key"]))
     )
     sizes = sets.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
-    verified = (
+    verified = (staged(
         _blocks(sets.join(sizes, "cluster"), "blocks", "text_key")
         .select("cluster", "low", "high", "block", "text_key", "copies", "shingles")
         .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
-        .mapInArrow(_verify(threshold, rules), "a long, b long, links long").checkpoint()
+        .mapInArrow(_verify(threshold, rules), "a long, b long, links long"))
     )
     linked = verified.groupBy(F.col("a").alias("text_key")).agg(F.sum("links").alias("others"))
     classes = components(verified.where("a <> b").select("a", "b"))
@@ -260,11 +268,11 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", n
         .groupBy("component").agg(F.min("first").alias("class_id"))
     )
     classes = classes.join(first, "component").select(F.col("node").alias("text_key"), "class_id")
-    told = texts.join(linked, "text_key", "left").join(classes, "text_key", "left").select(
+    told = staged(texts.join(linked, "text_key", "left").join(classes, "text_key", "left").select(
         "text_key",
         F.coalesce("class_id", "first").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"),
-    ).where("links > 0").checkpoint()
+    ).where("links > 0"))
     return join_counted(keyed, told, "text_key", "left").select(
         id, F.coalesce("class_id", id).alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
@@ -277,5 +285,5 @@ def one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", **optio
     a null id that are like no other; a null id that is like others goes.
     """
     classes = similar_documents(docs, id, text, **options).where("links > 0")
-    gone = classes.where(F.col(id).isNull() | (F.col(id) != F.col("class_id"))).select(F.col(id).alias("_gone")).distinct().checkpoint()
+    gone = staged(classes.where(F.col(id).isNull() | (F.col(id) != F.col("class_id"))).select(F.col(id).alias("_gone")).distinct())
     return join_counted(docs, gone, docs[id].eqNullSafe(gone["_gone"]), "left_anti")

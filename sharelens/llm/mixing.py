@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharelens.llm.rows import join_counted
+from sharelens.llm.rows import join_counted, staged
 
 #: Shares of a source that its documents are first dealt into; only the share at the cut is sorted.
 SHARES = 4096
@@ -60,17 +60,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
     """
     docs = docs.withColumn("_order", F.xxhash64(F.lit(seed), F.col(id), F.col("size")))
     docs = docs.withColumn("_share", F.pmod("_order", F.lit(SHARES)))
-    shares = docs.groupBy(F.col(source).alias("_source"), "_share").agg(F.sum("size").alias("size")).checkpoint()
+    shares = staged(docs.groupBy(F.col(source).alias("_source"), "_share").agg(F.sum("size").alias("size")))
     sources = shares.groupBy("_source").agg(F.sum("size").alias("source_size"))
     weights = weights.select(F.col(source).alias("_of"), "weight")
-    sources = sources.join(weights, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of").fillna(0, ["weight"]).checkpoint()
+    sources = staged(sources.join(weights, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of").fillna(0, ["weight"]))
     total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     sources = water_fill(sources, total, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = sources.select(
+    sources = staged(sources.select(
         "_source", "source_size", "target", whole.alias("_whole"),
         F.round(F.col("target") - whole * F.col("source_size")).cast("long").alias("_rest"),
-    ).checkpoint()
+    ))
 
     upto = Window.partitionBy("_source").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
         .where((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("size") >= F.col("_rest")))
         .select("_source", F.col("_share").alias("_cut"), "_before")
     )
-    plan = sources.join(cuts.withColumnRenamed("_source", "_of"), F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of").checkpoint()
+    plan = staged(sources.join(cuts.withColumnRenamed("_source", "_of"), F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of"))
     dealt = join_counted(docs, plan, docs[source].eqNullSafe(plan["_source"]))
 
     columns = [c for c in docs.columns if not c.startswith("_")] + ["source_size", "target"]

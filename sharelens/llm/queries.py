@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharelens.llm import chunk_dedup, jaccard_join, mixing, suffix_dedup
+from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, mixing, suffix_dedup
+from sharelens.llm.rows import staged
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,12 +47,18 @@ def source_weights(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document in a mix of 150% of the corpus, at most two epochs a source."""
     docs = _table(spark, tables_dir, "documents")
-    sized = docs.select(
+    sized = staged(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    ).checkpoint()
+    ))
     return mixing.mix_sources(sized, source_weights(sized)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of near-duplicates of every document."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, and how much of it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return decontaminate.benchmark_leaks(docs, _table(spark, tables_dir, "benchmark")).select("doc_id", "item_id", "score")

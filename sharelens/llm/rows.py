@@ -11,11 +11,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharelens.llm import kernels
+from sharelens.session import shared_dir
 
 #: A side of a join is broadcast up to this many rows, counted first; above it both sides are shuffled.
 BROADCAST_ROWS = 200_000
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write a table to the shared folder of ``spark.checkpoint.dir`` and read it back.
+
+    This cuts lineage: an executor that is lost costs no more than reading files again.
+    The files stay until the folder is cleared.
+    """
+    path = shared_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_key(text: str | Column) -> Column:
     """A 64-bit key of a whole text; null counts as empty."""
     return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
@@ -33,7 +45,7 @@ def plain_words(text: str | Column) -> Column:
 
 
 def join_counted(left: DataFrame, right: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a checkpointed table, broadcasting it only if it has at most ``limit`` rows."""
+    """Join a staged table, broadcasting it only if it has at most ``limit`` rows."""
     return left.join(F.broadcast(right) if right.count() <= limit else right, on, how)
 
 
@@ -94,7 +106,7 @@ def neighbours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         names = [*keys, "before", "after", "bucket", "head", "tail"]
         yield from pa.Table.from_arrays(out, names).to_batches(max_chunksize=1 << 16)
 
-    compared = rows.select(*keys).repartitionByRange(*keys).mapInArrow(compare, schema).checkpoint()
+    compared = staged(rows.select(*keys).repartitionByRange(*keys).mapInArrow(compare, schema))
     # Two rows a bucket at most, so one task is enough for them.
     beside = Window.orderBy("bucket", F.col("tail").cast("int"))
 
@@ -125,17 +137,17 @@ def components(edges: DataFrame) -> DataFrame:
     Each round gives a node the least label around it and then that label's own
     label, so that long chains halve. ``component`` is the least node reached.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
+    both = staged(edges.select("a", "b").union(edges.select(F.col("b"), F.col("a"))).distinct())
+    labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
         "node", F.least("node", "least").alias("component")
-    ).checkpoint()
+    ))
     while True:
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        nearer = labels.join(around, labels["node"] == around["a"]).select(
+        nearer = staged(labels.join(around, labels["node"] == around["a"]).select(
             "node", F.col("component").alias("old"), F.least("component", "near").alias("next")
-        ).checkpoint()
+        ))
         hop = nearer.select(F.col("node").alias("next"), F.col("next").alias("hop"))
-        moved = nearer.join(hop, "next").select("node", "old", F.least("next", "hop").alias("component")).checkpoint()
+        moved = staged(nearer.join(hop, "next").select("node", "old", F.least("next", "hop").alias("component")))
         labels = moved.select("node", "component")
         if moved.where("component <> old").isEmpty():
             return labels
@@ -147,8 +159,8 @@ def labelled_sample(docs: DataFrame, id: str, label: str, per_label: int) -> Dat
     The choice reads ids and labels only; texts are fetched for chosen rows.
     """
     place = Window.partitionBy(label).orderBy(F.xxhash64(id), id)
-    chosen = (
+    chosen = staged((
         docs.select(id, label).where(F.col(label).isNotNull() & F.col(id).isNotNull()).distinct()
         .withColumn("_place", F.row_number().over(place)).where(F.col("_place") <= per_label).drop("_place")
-    ).checkpoint()
+    ))
     return join_counted(docs, chosen, [id, label])

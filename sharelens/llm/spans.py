@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.llm import kernels
-from sharelens.llm.rows import join_counted, row_key
+from sharelens.llm.rows import join_counted, row_key, staged
 
 CUT = "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>"
 
@@ -42,6 +42,6 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id: str, text: str) -> DataFram
     names = ["kept", "n_bytes", "n_removed", "n_spans"]
     own = [docs[c] for c in docs.columns if c not in names]
     keyed = docs.select(*own, row_key(id, text).alias("_document"))
-    spans = spans.select(F.col("document").alias("_document"), F.col("spans").alias("_spans")).checkpoint()
+    spans = staged(spans.select(F.col("document").alias("_document"), F.col("spans").alias("_spans")))
     cut = join_counted(keyed, spans, "_document", "left").withColumn("_cut", _cut(F.col(text), F.col("_spans")))
     return cut.select(*[c for c in docs.columns if c not in names], *[F.col(f"_cut.{n}").alias(n) for n in names])

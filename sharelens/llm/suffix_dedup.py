@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.llm import kernels
-from sharelens.llm.rows import join_counted, neighbours, row_key
+from sharelens.llm.rows import join_counted, neighbours, row_key, staged
 from sharelens.llm.spans import cut_spans
 
 #: The place of an anchor in its piece of text is packed below the upper bits of its hash.
@@ -109,16 +109,16 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     long_enough = keyed.where(F.octet_length("text") >= length)
     packed = F.col("start") * (1 << 12) + F.col("windows")
     suffixes = _anchor_suffixes(long_enough, length).withColumn("run", packed)
-    sorted_runs = neighbours(suffixes, ["anchor", "body_a", "body_b", "document", "run"]).select(
+    sorted_runs = staged(neighbours(suffixes, ["anchor", "body_a", "body_b", "document", "run"]).select(
         "document",
         F.shiftright("run", 12).alias("start"),
         F.col("run").bitwiseAND((1 << 12) - 1).alias("windows"),
         ((F.col("before") >= 3) | (F.col("after") >= 3)).alias("repeated"),
         (F.col("before").between(1, 2) | F.col("after").between(1, 2)).alias("border"),
-    ).checkpoint()
-    partly = (
+    ))
+    partly = (staged(
         sorted_runs.where("border").groupBy("document")
-        .agg(F.collect_set(F.struct("start", "windows")).alias("runs")).checkpoint()
+        .agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
     )
     windows = neighbours(
         _window_suffixes(join_counted(long_enough, partly, "document"), length), ["token_a", "token_b", "document", "start"]
