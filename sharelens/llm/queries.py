@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, mixing, suffix_dedup
+from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, language_id, mixing, suffix_dedup
 from sharelens.llm.rows import staged
 
 #: A word is a run of anything but ASCII white space.
@@ -62,3 +62,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, and how much of it."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return decontaminate.benchmark_leaks(docs, _table(spark, tables_dir, "benchmark")).select("doc_id", "item_id", "score")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by a network that has not seen a third of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    net = language_id.fit_languages(docs.where(~held_out))
+    told = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(net, "text").alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score")
