@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sharelens.llm import kernels
 from sharelens.llm.rows import labelled_sample
 
-WIDTHS, FILTERS, WINDOW = (2, 3, 4, 5), 8, 256
+WIDTHS, FILTERS, WINDOW = (2, 3, 4), 8, 256
 UNKNOWN = "und"
 
 
@@ -35,18 +35,19 @@ class ByteNetwork:
     weights: np.ndarray
     bias: np.ndarray
 
-    def pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The largest response of each filter in each window of bytes, and where it was."""
-        top, places = [], []
+    def responses(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """Responses ``(place, window, filter)`` of the filters of each width."""
+        rows = windows.T.astype(np.intp)
         for table in self.tables:
-            span = windows.shape[1] - len(table) + 1
-            response = table[0][windows[:, :span]]
+            span = len(rows) - len(table) + 1
+            response = np.take(table[0], rows[:span], axis=0)
             for j in range(1, len(table)):
-                response += table[j][windows[:, j : j + span]]
-            place = response.argmax(1)
-            places.append(place)
-            top.append(np.take_along_axis(response, place[:, None], 1)[:, 0])
-        return np.concatenate(top, 1), np.concatenate(places, 1)
+                response += np.take(table[j], rows[j : j + span], axis=0)
+            yield response
+
+    def pooled(self, windows: np.ndarray) -> np.ndarray:
+        """The largest response of each filter in each window of bytes."""
+        return np.concatenate([r.max(0) for r in self.responses(windows)], 1)
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
         scores = np.maximum(pooled, 0) @ self.weights + self.bias
@@ -81,7 +82,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, windows_per_text
     net = ByteNetwork(languages, parts[:-2], parts[-2], parts[-1])
     for _ in range(epochs):
         for batch in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 64)):
-            pooled, places = net.pooled(windows[batch])
+            responses = list(net.responses(windows[batch]))
+            pooled, places = (np.concatenate(x, 1) for x in ([r.max(0) for r in responses], [r.argmax(0) for r in responses]))
             error = net.probabilities(pooled)
             error[np.arange(len(batch)), target[batch]] -= 1
             error /= max(len(batch), 1)
@@ -130,7 +132,7 @@ def language_of(net: ByteNetwork | None, text: str | Column) -> Column:
                 for low in range(int(offsets[first]), int(offsets[last]), step):
                     bounds = offsets[first : last + 1] if step > 1 << 61 else np.array([low, min(low + step, offsets[last])])
                     windows, owner = text_windows(data, bounds)
-                    np.add.at(sums, owner, net.probabilities(net.pooled(windows)[0]))
+                    np.add.at(sums, owner, net.probabilities(net.pooled(windows)))
                     windows_seen += np.bincount(owner, minlength=last - first)
                 means = sums / np.maximum(windows_seen, 1)[:, None]
                 names[first:last], scores[first:last] = np.array(net.languages, object)[means.argmax(1)], means.max(1)
@@ -140,7 +142,7 @@ def language_of(net: ByteNetwork | None, text: str | Column) -> Column:
     return identify(F.lower(text))
 
 
-def with_known_language(docs: DataFrame, net: ByteNetwork | None, text: str = "text", min_score: float = 0.5) -> DataFrame:
+def with_known_language(docs: DataFrame, net: ByteNetwork | None, text: str = "text", min_score: float = 0.3) -> DataFrame:
     """``docs`` without texts whose language is unknown or has a score below ``min_score``."""
     told = docs.withColumn("_language", language_of(net, text))
     return told.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= min_score)).drop("_language")

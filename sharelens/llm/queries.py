@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, language_id, mixing, suffix_dedup
+from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, language_id, main_text, mixing, suffix_dedup, token_counts, toxicity
 from sharelens.llm.rows import staged
 
 #: A word is a run of anything but ASCII white space.
@@ -71,3 +73,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = language_id.fit_languages(docs.where(~held_out))
     told = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(net, "text").alias("told"))
     return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that has not seen the labels of a fifth of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", main_text.extract_main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, in the vocabulary that ``TOKENIZER_DIR`` holds."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.count_section_tokens(_table(spark, tables_dir, "documents"), ranks)

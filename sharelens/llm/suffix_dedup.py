@@ -139,3 +139,9 @@ def remove_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "te
     text that comes twice is removed from both.
     """
     return cut_spans(docs, repeated_spans(docs, id, text, length), id, text)
+
+
+@F.arrow_udf("string")
+def decoded(kept: pa.Array) -> pa.Array:
+    """Text of the bytes that are left; characters that a cut went through are dropped."""
+    return pa.array([b.as_py().decode("utf-8", "ignore") for b in kept], pa.string())
