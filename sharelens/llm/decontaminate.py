@@ -127,7 +127,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     rare = spread.withColumn("rank", rarer).where("rank <= 0.5").groupBy("item").agg(F.collect_list("seed").alias("rare"))
     wanted = staged(hashed.join(rare, "item"))
     scored = (staged(
-        join_counted(hits, wanted, "item").where(F.arrays_overlap("seeds", "rare"))
+        join_counted(hits, wanted, "item", weight="size(item_words)").where(F.arrays_overlap("seeds", "rare"))
         .select("document", "item", _score("passage", "item_words").alias("score")).where(F.col("score") >= min_score)
         .groupBy("document", "item").agg(F.max("score").alias("score")).join(named.select("item", F.col("_item").alias(item)), "item")
         .select("document", item, "score"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sharelens.llm import kernels
 from sharelens.session import shared_dir
 
-#: A side of a join is broadcast up to this many rows, counted first; above it both sides are shuffled.
+#: A side of a join is broadcast up to this many rows or array items, counted first; above it both sides are shuffled.
 BROADCAST_ROWS = 200_000
 
 
@@ -44,9 +44,14 @@ def plain_words(text: str | Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def join_counted(left: DataFrame, right: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a staged table, broadcasting it only if it has at most ``limit`` rows."""
-    return left.join(F.broadcast(right) if right.count() <= limit else right, on, how)
+def join_counted(left: DataFrame, right: DataFrame, on, how: str = "inner", weight: str = "1", limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a staged table, broadcasting it only if it is small.
+
+    ``weight`` is an SQL expression for the size of a row, such as that of an array in it; the
+    sum over all rows must not exceed ``limit``.
+    """
+    small = (right.agg(F.sum(F.expr(weight))).first()[0] or 0) <= limit
+    return left.join(F.broadcast(right) if small else right, on, how)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

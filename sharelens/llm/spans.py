@@ -33,6 +33,20 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
+@F.arrow_udf("array<struct<start: long, stop: long>>")
+def merged(spans: pa.Array) -> pa.Array:
+    """The same ranges with those that touch or overlap made one."""
+    out = []
+    for ranges in spans:
+        start, stop = (ranges.values.field(f).to_numpy() for f in ("start", "stop"))
+        order = np.argsort(start, kind="stable")
+        start, reach = start[order], np.maximum.accumulate(stop[order])
+        new = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+        ends = reach[np.append(new[1:] - 1, len(start) - 1)]
+        out.append([{"start": a, "stop": b} for a, b in zip(start[new].tolist(), ends.tolist(), strict=True)])
+    return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame, id: str, text: str) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -42,6 +56,6 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id: str, text: str) -> DataFram
     names = ["kept", "n_bytes", "n_removed", "n_spans"]
     own = [docs[c] for c in docs.columns if c not in names]
     keyed = docs.select(*own, row_key(id, text).alias("_document"))
-    spans = staged(spans.select(F.col("document").alias("_document"), F.col("spans").alias("_spans")))
-    cut = join_counted(keyed, spans, "_document", "left").withColumn("_cut", _cut(F.col(text), F.col("_spans")))
+    spans = staged(spans.select(F.col("document").alias("_document"), merged("spans").alias("_spans")))
+    cut = join_counted(keyed, spans, "_document", "left", weight="size(_spans)").withColumn("_cut", _cut(F.col(text), F.col("_spans")))
     return cut.select(*[c for c in docs.columns if c not in names], *[F.col(f"_cut.{n}").alias(n) for n in names])

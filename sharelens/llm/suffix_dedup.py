@@ -121,7 +121,7 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
         .agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
     )
     windows = neighbours(
-        _window_suffixes(join_counted(long_enough, partly, "document"), length), ["token_a", "token_b", "document", "start"]
+        _window_suffixes(join_counted(long_enough, partly, "document", weight="size(runs)"), length), ["token_a", "token_b", "document", "start"]
     )
     found = sorted_runs.where("repeated").select("document", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
     found = found.union(
