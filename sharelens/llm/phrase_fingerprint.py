@@ -42,7 +42,7 @@ def fingerprint_texts(texts: list[str | None]) -> list[str]:
     out = []
     for text in texts:
         tokens = TOKEN.findall(text or "")
-        new = list(set(tokens) - numbers.keys())
+        new = [t for t in set(tokens) if t not in numbers]
         if new:
             if len(numbers) > 300_000:
                 numbers.clear()
