@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sharelens.llm import kernels
 from sharelens.llm.rows import join_counted, plain_words, row_key, staged
@@ -94,7 +95,7 @@ def align(passage: np.ndarray, item: np.ndarray) -> float:
     return best / max(len(item), 1)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _score(passage: pa.Array, item: pa.Array) -> pa.Array:
     return pa.array([align(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(passage, item, strict=True)], pa.float64())
 

@@ -14,6 +14,7 @@ from html import unescape
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: A comment, a whole script or style element, a tag, or text.
 TOKEN = re.compile(
@@ -97,7 +98,7 @@ def main_text(html: str | None, window: int = WINDOW) -> str:
     return " ".join(kept)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def extract_main_text(html: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Main text of a column of pages; null counts as an empty page."""
     for pages in html:

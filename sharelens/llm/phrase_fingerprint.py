@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sharelens.llm import kernels
 
@@ -40,29 +41,28 @@ def fingerprint_texts(texts: list[str | None]) -> list[str]:
     factors = kernels.random_words(VALUES, 9, np.uint32) | np.uint32(1)
     shifts = kernels.random_words(VALUES, 10, np.uint32)
     out = []
-    for text in texts:
-        tokens = TOKEN.findall(text or "")
-        new = [t for t in set(tokens) if t not in numbers]
+    for first in range(0, len(texts), 256):
+        parsed = [TOKEN.findall(text or "") for text in texts[first : first + 256]]
+        if len(numbers) > 300_000:
+            numbers.clear()
+        new = [t for t in set().union(*parsed) if t not in numbers]
         if new:
-            if len(numbers) > 300_000:
-                numbers.clear()
-                new = list(set(tokens))
             data, offsets = kernels.utf8(pa.array(new, pa.string()))
-            hashes, _ = kernels.word_hashes(data, offsets)
-            numbers.update(zip(new, hashes.tolist(), strict=True))
-        found = phrases([numbers[t] for t in tokens])
-        if not len(found):
-            out.append("")
-            continue
-        narrow = (kernels.mix(found) >> np.uint64(32)).astype(np.uint32)
-        least = np.empty(VALUES, np.uint32)
-        for k in range(0, VALUES, 8):
-            least[k : k + 8] = ((narrow ^ shifts[k : k + 8, None]) * factors[k : k + 8, None]).min(1)
-        out.append(((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2").tobytes().hex())
+            numbers.update(zip(new, kernels.word_hashes(data, offsets)[0].tolist(), strict=True))
+        for tokens in parsed:
+            found = phrases([numbers[t] for t in tokens])
+            if not len(found):
+                out.append("")
+                continue
+            narrow = (kernels.mix(found) >> np.uint64(32)).astype(np.uint32)
+            least, step = np.empty(VALUES, np.uint32), VALUES if len(found) < 10_000 else 1
+            for k in range(0, VALUES, step):
+                least[k : k + step] = ((narrow ^ shifts[k : k + step, None]) * factors[k : k + step, None]).min(1)
+            out.append(((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2").tobytes().hex())
     return out
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(text: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of a text column. Equal texts have equal ones; null counts as empty."""
     for column in text:

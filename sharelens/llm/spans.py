@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sharelens.llm import kernels
 from sharelens.llm.rows import join_counted, row_key, staged
 
-CUT = "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>"
+CUT = T.StructType().add("kept", T.BinaryType()).add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
+SPANS = T.ArrayType(T.StructType().add("start", T.LongType()).add("stop", T.LongType()))
 
 
 @F.arrow_udf(CUT)
@@ -33,7 +35,7 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf("array<struct<start: long, stop: long>>")
+@F.arrow_udf(SPANS)
 def merged(spans: pa.Array) -> pa.Array:
     """The same ranges with those that touch or overlap made one."""
     out = []

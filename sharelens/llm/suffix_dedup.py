@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sharelens.llm import kernels
 from sharelens.llm.rows import join_counted, neighbours, row_key, staged
@@ -141,7 +142,7 @@ def remove_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "te
     return cut_spans(docs, repeated_spans(docs, id, text, length), id, text)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def decoded(kept: pa.Array) -> pa.Array:
     """Text of the bytes that are left; characters that a cut went through are dropped."""
     return pa.array([b.as_py().decode("utf-8", "ignore") for b in kept], pa.string())
