@@ -43,15 +43,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text(element) -> str:
-    # Concatenate every <t> below a string item (plain or rich-text runs),
-    # skipping phonetic hints.
-    parts = []
-    for node in element.iter():
-        if node.tag == _M + "rPh":
-            continue
-        if node.tag == _M + "t" and node.text:
-            parts.append(node.text)
-    return "".join(parts)
+    # A string item holds plain text or rich-text runs; the <t> of phonetic hints is no part of it.
+    parts = [*element.findall("m:t", _NS), *element.findall("m:r/m:t", _NS)]
+    return "".join(part.text or "" for part in parts)
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:

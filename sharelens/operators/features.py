@@ -120,7 +120,7 @@ def actor_features(
         F.log10(F.col("_last").cast("double") + F.lit(1.0)).alias("log_size"),
         growth_rate("_mid", "_first").alias("_prior"),
         growth_rate("_last", "_mid").alias("_recent"),
-    ).where(_finite("_prior") & _finite("_recent"))
+    ).where(_finite("log_size") & _finite("_prior") & _finite("_recent"))
     prior, recent = clip("_prior", *bounds), clip("_recent", *bounds)
     return raw.select(
         *by,

@@ -237,13 +237,14 @@ def silhouette_sampled(
     """
     by = list(by)
     values = silhouette_values(points, labels, by, columns, sample_size, block_size)
-    means = _mean_silhouette(values, by)
-    totals = labels.groupBy(*by).agg(F.count("*").alias("n_total"))
+    means = values.groupBy(*by, "labeling").agg(F.count("*").alias("n_points"), F.avg("s").alias("silhouette"))
+    # The sample may miss a small cluster, so clusters are counted among all labels.
+    totals = labels.groupBy(*by).agg(F.count("*").alias("n_total"), F.count_distinct("cluster").alias("_k"))
     joined = means.join(totals, by, "inner") if by else attach(means, totals, ())
     return joined.select(
         *by,
         *(["labeling"] if "labeling" in labels.columns else []),
-        "silhouette",
+        F.when(F.col("_k") >= 2, F.col("silhouette")).alias("silhouette"),
         "n_points",
         "n_total",
         (F.col("n_total") > sample_size).alias("sampled"),
