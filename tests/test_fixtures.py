@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,22 +15,22 @@ from sharelens.operators import attribution, concentration, features, market, qu
 from helpers import panel
 
 QUARTERS = ["2021Q1", "2021Q2", "2021Q3", "2021Q4", "2022Q1", "2022Q2", "2022Q3", "2022Q4"]
-# A made-up seven-actor panel in thousands; "Partial" enters in 2022Q2.
+# Invented for these tests; "Late" enters in 2022Q2. Totals: 900, 930, 960, 990, 1039, 1081, 1102, 1152.
 SERIES = {
-    "Giant A": [60000, 61000, 62000, 63000, 62500, 62000, 61500, 61000],
-    "Giant B": [40000, 41000, 42000, 43000, 43500, 44000, 44500, 45000],
-    "Challenger A": [5000, 6000, 7500, 9000, 11000, 13500, 16000, 19000],
-    "Challenger B": [3000, 3600, 4400, 5400, 6600, 8000, 9700, 11500],
-    "Niche A": [200, 201, 202, 203, 203.5, 204, 204.5, 205],
-    "Niche B": [150, 149, 148, 147, 146, 145, 144, 143],
-    "Partial": [None, None, None, None, None, 10, 20, 40],
+    "Orbit": [400, 410, 420, 430, 430, 420, 390, 380],
+    "Lumen": [300, 300, 300, 300, 310, 320, 330, 340],
+    "Kestrel": [100, 110, 120, 130, 150, 170, 190, 220],
+    "Tidal": [50, 60, 70, 80, 100, 120, 140, 160],
+    "Mosaic": [40, 40, 40, 40, 39, 38, 37, 36],
+    "Fern": [10, 10, 10, 10, 10, 11, 11, 12],
+    "Late": [None, None, None, None, None, 2, 4, 4],
 }
 
 
 @pytest.fixture(scope="module")
 def main_panel(spark):
     rows = [
-        (a, q, int(v * 1000))
+        (a, q, v)
         for a, vals in SERIES.items()
         for q, v in zip(QUARTERS, vals)
         if v is not None
@@ -45,25 +47,25 @@ def test_qc_counts(main_panel):
     assert (r.n_rows, r.n_actors, r.duplicates, r.nulls) == (51, 7, 0, 0)
     assert r.quarters == QUARTERS
     cov = {x.actor: (x.observations, x.status) for x in quality.actor_coverage(main_panel).collect()}
-    assert cov["Partial"] == (3, "partial") and cov["Giant A"] == (8, "full")
+    assert cov["Late"] == (3, "partial") and cov["Orbit"] == (8, "full")
 
 
 def test_market_summary_and_momentum(main_panel):
     rows = by_quarter(market.momentum(main_panel))
-    assert rows["2021Q1"].total_subscribers == 108350000 and rows["2022Q2"].active_actors == 7
+    assert rows["2021Q1"].total_subscribers == 900 and rows["2022Q2"].active_actors == 7
     assert rows["2021Q1"].qoq_growth is None and rows["2021Q4"].yoy_growth is None
-    assert rows["2021Q2"].qoq_growth == pytest.approx(0.033226, abs=1e-6)
-    assert rows["2022Q1"].yoy_growth == pytest.approx(0.143973, abs=1e-6)
+    assert rows["2021Q2"].qoq_growth == pytest.approx(30 / 900)
+    assert rows["2022Q1"].yoy_growth == pytest.approx(139 / 900)
     assert rows["2021Q2"].qoq_acceleration is None
-    assert rows["2021Q3"].qoq_acceleration == pytest.approx(0.005184, abs=1e-6)
+    assert rows["2021Q3"].qoq_acceleration == pytest.approx(30 / 930 - 30 / 900)
     steep = market.steepest_deceleration(main_panel).collect()
-    assert [(r.quarter, round(r.yoy_change, 6)) for r in steep] == [("2022Q3", -0.006035)]
+    assert [(r.quarter, round(r.yoy_change, 6)) for r in steep] == [("2022Q3", round(142 / 960 - 151 / 930, 6))]
 
 
 def test_concentration_values(main_panel):
     rows = by_quarter(concentration.concentration(main_panel))
-    assert rows["2021Q1"].hhi == pytest.approx(4458.4210, abs=1e-4)
-    assert rows["2022Q4"].cr4 == pytest.approx(0.997166, abs=1e-6)
+    assert rows["2021Q1"].hhi == pytest.approx(10_000 * 264_200 / 900**2)
+    assert rows["2022Q4"].cr4 == pytest.approx(1100 / 1152)
     assert all(r.cr8 == 1.0 for r in rows.values())
 
 
@@ -97,22 +99,23 @@ def test_short_series_has_no_steepest_deceleration(spark):
 
 def test_features_of_main_panel(main_panel):
     rows = {r.actor: r for r in features.actor_features(main_panel).collect()}
-    assert "Partial" not in rows and len(rows) == 6
-    assert rows["Challenger A"].log_size == pytest.approx(7.278754, abs=1e-6)
-    assert rows["Giant A"].growth_recent == pytest.approx(-0.031746, abs=1e-6)
-    assert rows["Niche B"].deceleration == pytest.approx(-0.007211, abs=1e-6)
+    assert "Late" not in rows and len(rows) == 6
+    assert rows["Kestrel"].log_size == pytest.approx(math.log10(221))
+    assert rows["Orbit"].growth_recent == pytest.approx(-50 / 430)
+    assert rows["Mosaic"].deceleration == pytest.approx(-0.1)
 
 
 def test_clipping_and_zero_base(spark):
-    rocket = [100, 200, 400, 1000, 800, 500, 200, 100]
-    zero = [0, 10, 20, 30, 40, 50, 60, 70]
-    other = [5, 6, 7, 8, 9, 10, 11, 12]
-    rows = [(n, q, v) for n, vals in (("Rocket", rocket), ("ZeroStart", zero), ("Other", other))
-            for q, v in zip(QUARTERS, vals)]
+    series = {
+        "Comet": [50, 90, 160, 300, 250, 150, 60, 15],
+        "From nothing": [0, 3, 6, 9, 12, 15, 18, 21],
+        "Steady": [20, 21, 22, 23, 24, 25, 26, 27],
+    }
+    rows = [(actor, q, v) for actor, values in series.items() for q, v in zip(QUARTERS, values)]
     out = {r.actor: r for r in features.actor_features(panel(spark, rows)).collect()}
-    assert "ZeroStart" not in out
-    assert out["Rocket"].growth_prior == 2.0 and out["Rocket"].growth_recent == pytest.approx(-0.9)
-    assert out["Rocket"].deceleration == pytest.approx(-2.9)
+    assert sorted(out) == ["Comet", "Steady"]
+    assert out["Comet"].growth_prior == 2.0 and out["Comet"].growth_recent == pytest.approx(-0.95)
+    assert out["Comet"].deceleration == pytest.approx(-2.95)
 
 
 def test_features_fail_on_repeated_key_of_full_actor(spark):
@@ -130,31 +133,31 @@ def test_standardize_constant_feature(spark):
 
 def test_net_adds_ledger(main_panel):
     rows = attribution.net_adds(main_panel, top=3).orderBy("position").collect()
-    assert [r.actor for r in rows] == ["Challenger A", "Challenger B", "Giant B", "Niche B", "Giant A", "Others"]
-    assert rows[-1].is_residual and rows[-1].net_adds == 2000
-    assert sum(r.net_adds for r in rows) == 16098000
+    assert [r.actor for r in rows] == ["Kestrel", "Tidal", "Lumen", "Mosaic", "Orbit", "Others"]
+    assert rows[-1].is_residual and rows[-1].net_adds == 2
+    assert sum(r.net_adds for r in rows) == 158
     water = attribution.net_adds_waterfall(main_panel, top=3).orderBy("position").collect()
-    assert water[0].level_before == 0 and water[-1].level_after == 16098000
+    assert water[0].level_before == 0 and water[-1].level_after == 158
     assert all(a.level_after == b.level_before for a, b in zip(water, water[1:]))
     movers = {r.kind: (r.actor, r.net_adds) for r in attribution.extreme_movers(main_panel, top=3).collect()}
-    assert movers == {"gain": ("Challenger A", 10000000), "loss": ("Giant A", -2000000)}
+    assert movers == {"gain": ("Kestrel", 90), "loss": ("Orbit", -50)}
 
 
 def test_decliners_are_not_capped(main_panel):
     rows = attribution.net_adds(main_panel, top=0).orderBy("position").collect()
-    assert [r.actor for r in rows] == ["Niche B", "Giant A", "Others"]
+    assert [r.actor for r in rows] == ["Mosaic", "Orbit", "Others"]
 
 
 def test_share_shift_sums(main_panel):
     rows = attribution.share_shift(main_panel, top=3).orderBy("position").collect()
-    assert [r.actor for r in rows] == ["Giant A", "Giant B", "Challenger A", "Others"]
+    assert [r.actor for r in rows] == ["Orbit", "Lumen", "Kestrel", "Others"]
     assert sum(r.share_start for r in rows) == pytest.approx(1.0)
     assert sum(r.share_end for r in rows) == pytest.approx(1.0)
     assert sum(r.share_delta for r in rows) == pytest.approx(0.0, abs=1e-12)
     full = attribution.share_shift(main_panel, top=12).orderBy("position").collect()
     assert full[-1].actor == "Others" and full[-1].share_end == 0.0
     tiles = attribution.share_tiles(main_panel, top=3).collect()
-    assert {t.actor for t in tiles} == {"Giant A", "Giant B", "Challenger A"}
+    assert {t.actor for t in tiles} == {"Orbit", "Lumen", "Kestrel"}
 
 
 def test_tie_at_cut_and_real_others(spark):
@@ -187,16 +190,33 @@ def test_silhouette_of_two_clusters(spark):
     assert segments.silhouette(pts, one, columns=["x"]).first().silhouette is None
 
 
-def test_cluster_actors_on_main_panel(main_panel):
+def best_partition(x, k):
+    """The least k-means cost over all ways to split the rows of ``x`` in ``k``, and its labels."""
+    costs = {}
+    for labels in itertools.product(range(k), repeat=len(x)):
+        if len(set(labels)) == k:
+            groups = [x[np.equal(labels, c)] for c in range(k)]
+            costs[labels] = sum(((g - g.mean(0)) ** 2).sum() for g in groups)
+    labels = min(costs, key=costs.get)
+    return costs[labels], labels
+
+
+def test_cluster_actors_finds_the_best_partition(main_panel):
     points = features.standardize(features.actor_features(main_panel))
+    rows = points.orderBy("actor").collect()
+    x = np.array([[r[c] for c in segments.Z_COLUMNS] for r in rows])
     seg = segments.cluster_actors(points)
-    sel = {r.k: r for r in seg.selection.collect()}
-    assert sorted(sel) == [2, 3, 4, 5]
-    assert [k for k, r in sel.items() if r.chosen] == [3]
-    assert sel[3].silhouette == pytest.approx(0.898676, abs=1e-6)
-    assert sel[3].cost == pytest.approx(0.116837, abs=1e-6)
+    selection = {r.k: r for r in seg.selection.collect()}
+    assert sorted(selection) == [2, 3, 4, 5]
+    best = {k: best_partition(x, k) for k in selection}
+    for k, (cost, _) in best.items():
+        assert selection[k].cost == pytest.approx(cost, abs=1e-9)
+    chosen = [k for k, r in selection.items() if r.chosen]
+    assert chosen == [max(selection, key=lambda k: selection[k].silhouette)]
     labels = {r.actor: r.cluster for r in seg.labels.collect()}
-    assert labels["Challenger A"] == labels["Challenger B"] != labels["Niche B"]
+    expected = best[chosen[0]][1]
+    for (i, a), (j, b) in itertools.combinations(enumerate(r.actor for r in rows), 2):
+        assert (labels[a] == labels[b]) == (expected[i] == expected[j])
 
 
 def test_not_enough_actors(spark):
