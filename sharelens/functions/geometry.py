@@ -33,50 +33,37 @@ def squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.einsum("...d,...d->...", diff, diff)
 
 
-def kmeans_partial_sums(
-    batches, feature_cols, centers_by_market, k_by_market, chunk: int = 2048
-):
+def kmeans_partial_sums(batches, feature_cols, centers_by_market, chunk: int = 2048):
     """One Lloyd step for every configuration of every market in the batches.
 
     ``centers_by_market[m]`` is ``(configs, k_max, d)`` with NaN rows where a
-    configuration has fewer centres; points go to their nearest valid centre
-    (the lowest index on a tie). Yields per (market, config, cluster) counts,
-    coordinate sums and the squared-distance cost.
+    configuration has fewer centres or needs no step; points go to their nearest
+    centre (the lowest index on a tie). Yields counts, coordinate sums and
+    squared-distance costs per (market, config, cluster).
     """
     for pdf in batches:
-        if pdf.empty:
-            continue
-        rows = []
         for m, part in pdf.groupby("_m", sort=False):
             centers = centers_by_market[int(m)]
-            n_cfg, k_max, d = centers.shape
-            valid = ~np.isnan(centers[..., 0])
-            safe = np.where(valid[..., None], centers, 0.0)
+            live = np.flatnonzero(~np.isnan(centers[:, 0, 0]))
+            if not len(live):
+                continue
+            centers = np.where(np.isnan(centers[live]), np.inf, centers[live])
+            cells = centers.shape[0] * centers.shape[1]
             x_all = part[feature_cols].to_numpy(dtype=np.float64)
-            counts = np.zeros((n_cfg, k_max))
-            sums = np.zeros((n_cfg, k_max, d))
-            cost = np.zeros(n_cfg)
+            totals = np.zeros((2 + x_all.shape[1], cells))
             for lo in range(0, len(x_all), chunk):
                 x = x_all[lo : lo + chunk]
-                d2 = squared_distances(x, safe)
-                d2 = np.where(valid[None], d2, np.inf)
+                d2 = squared_distances(x, centers)
                 label = d2.argmin(axis=2)
-                best = np.take_along_axis(d2, label[..., None], axis=2)[..., 0]
-                cost += best.sum(axis=0)
-                flat = (np.arange(n_cfg)[None, :] * k_max + label).ravel()
-                counts += np.bincount(flat, minlength=n_cfg * k_max).reshape(n_cfg, k_max)
-                xs = np.repeat(x, n_cfg, axis=0)
-                for j in range(d):
-                    sums[..., j] += np.bincount(flat, weights=xs[:, j], minlength=n_cfg * k_max).reshape(
-                        n_cfg, k_max
-                    )
-            for c in range(n_cfg):
-                for q in range(k_max):
-                    if counts[c, q] > 0 or q == 0:
-                        rows.append((int(m), c, q, float(counts[c, q]), *sums[c, q], cost[c] if q == 0 else 0.0))
-        if rows:
-            cols = ["_m", "cfg", "cluster", "n"] + [f"s{j}" for j in range(len(feature_cols))] + ["cost"]
-            yield pd.DataFrame(rows, columns=cols)
+                cell = (np.arange(len(live)) * centers.shape[1] + label).ravel()
+                weights = [np.ones(len(cell)), np.take_along_axis(d2, label[..., None], axis=2).ravel()]
+                weights += [np.repeat(column, len(live)) for column in x.T]
+                totals += [np.bincount(cell, w, cells) for w in weights]
+            used = np.flatnonzero(totals[0])
+            config, cluster = np.divmod(used, centers.shape[1])
+            columns = {"_m": np.full(len(used), m, np.int32), "cfg": live[config].astype(np.int32), "cluster": cluster.astype(np.int32)}
+            names = ["n", "cost", *(f"s{j}" for j in range(x_all.shape[1]))]
+            yield pd.DataFrame(columns | dict(zip(names, totals[:, used])))
 
 
 def kmeanspp_candidates(batches, feature_cols, chosen_by_market, streams_by_market, round_no):
@@ -176,53 +163,6 @@ def silhouette_block_sums(pdf: pd.DataFrame, feature_cols, key_cols, chunk: int
     return res[[*key_cols, "actor", "labeling", "cluster", "ref_cluster", "dist_sum"]]
 
 
-def _seed_centers(x, h, actors, configs, k_max):
-    """k-means++ starts for every ``(k, start)`` configuration of one market."""
-    n_cfg, d = len(configs), x.shape[1]
-    centers = np.full((n_cfg, k_max, d), np.nan)
-    for rnd in range(k_max):
-        for c, (k, start) in enumerate(configs):
-            if k <= rnd:
-                continue
-            w = np.ones(len(x)) if rnd == 0 else squared_distances(x, centers[c, :rnd]).min(axis=1)
-            u = uniform(h, start * 64 + rnd)
-            with np.errstate(divide="ignore"):
-                key = np.where(w > 0, -np.log(u) / w, np.inf)
-            centers[c, rnd] = x[np.lexsort((actors, key))[0]]
-    return centers
-
-
-def fit_market(x, h, actors, configs, max_iter: int = 300, tol: float = 1e-10):
-    """All k-means configurations of one market in memory: ``(centers, costs)``.
-
-    The same seeding and Lloyd steps as the distributed passes, for markets
-    small enough to sit in one task.
-    """
-    k_max = max(k for k, _ in configs)
-    centers = _seed_centers(x, h, actors, configs, k_max)
-    n_cfg = len(configs)
-    valid = ~np.isnan(centers[..., 0])
-    active = np.ones(n_cfg, dtype=bool)
-    cost = np.zeros(n_cfg)
-    for _ in range(max_iter):
-        safe = np.where(valid[..., None], centers, 0.0)
-        d2 = np.where(valid[None], squared_distances(x, safe), np.inf)
-        label = d2.argmin(axis=2)
-        cost = np.take_along_axis(d2, label[..., None], axis=2)[..., 0].sum(axis=0)
-        new = centers.copy()
-        for c in range(n_cfg):
-            for q in range(configs[c][0]):
-                members = label[:, c] == q
-                if members.any():
-                    new[c, q] = x[members].mean(axis=0)
-        shift = np.nansum((new - centers) ** 2, axis=(1, 2))
-        active &= shift > tol
-        centers = np.where(active[:, None, None], new, centers)
-        if not active.any():
-            break
-    return centers, cost
-
-
 def candidate_ks(spec, market: tuple, n: int) -> list[int]:
     """Candidate k for a market from a plain rule ``(kind, value)``.
 
@@ -236,35 +176,3 @@ def candidate_ks(spec, market: tuple, n: int) -> list[int]:
     if kind == "dict":
         return list(value.get(market, []))
     return list(value)
-
-
-def fit_markets_locally(pdf: pd.DataFrame, feature_cols, key_cols, configs, max_iter, tol):
-    """``applyInPandas`` body: fit one market and return labels and costs as rows.
-
-    ``configs`` lists the ``(k, start)`` pairs to fit. Label rows carry
-    ``actor``, ``k`` and ``cluster`` for the best start of each k; cost rows
-    carry ``k``, ``start`` and ``cost`` with a null actor.
-    """
-    columns = [*key_cols, "actor", "k", "start", "cluster", "cost"]
-    if not configs or pdf.empty:
-        return pd.DataFrame(columns=columns)
-    pdf = pdf.sort_values("actor", kind="stable")
-    x = pdf[feature_cols].to_numpy(dtype=np.float64)
-    h = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)
-    actors = pdf["actor"].to_numpy()
-    centers, cost = fit_market(x, h, actors, configs, max_iter, tol)
-    keys = {c: pdf[c].iloc[0] for c in key_cols}
-    rows = []
-    best: dict[int, int] = {}
-    for c, (k, start) in enumerate(configs):
-        rows.append({**keys, "actor": None, "k": k, "start": start, "cluster": None, "cost": float(cost[c])})
-        if k not in best or cost[c] < cost[best[k]]:
-            best[k] = c
-    for k, c in best.items():
-        label = squared_distances(x, centers[c, :k]).argmin(axis=1)
-        rows.extend(
-            {**keys, "actor": a, "k": k, "start": None, "cluster": int(q), "cost": None}
-            for a, q in zip(actors, label)
-        )
-    out = pd.DataFrame(rows, columns=[*key_cols, "actor", "k", "start", "cluster", "cost"])
-    return out[[*key_cols, "actor", "k", "start", "cluster", "cost"]]

@@ -2,8 +2,8 @@
 
 k-means
     Every (market, k, start) configuration is fitted in the same passes over
-    the points: one job per seeding round (k-means++ by an exponential race)
-    and one job per Lloyd step. Each pass maps the Arrow batches of the
+    the points, whatever the size of a market: one job per seeding round
+    (k-means++ by an exponential race) and one job per Lloyd step. Each pass maps the Arrow batches of the
     persisted points through a NumPy kernel that emits per-cluster partial
     sums, which Spark aggregates; only centres (markets x configurations x k
     rows) reach the Spark driver. Random draws hash the actor and the seed, so the
@@ -287,9 +287,9 @@ class KRule:
         return geometry.candidate_ks(self.spec, market, n)
 
 
-# A market with at most this many points is fitted inside one task; larger
-# markets run as distributed passes over all of their points.
-LOCAL_FIT_LIMIT = 50_000
+# A centre that moves by less than this squared distance has not moved: it is above
+# rounding errors and below what one point does to the mean of 10 billion others.
+SETTLED = 1e-24
 
 
 def kmeans(
@@ -299,202 +299,107 @@ def kmeans(
     seed: int = 0,
     by: Sequence[str] = (),
     columns: Sequence[str] = Z_COLUMNS,
-    max_iter: int = 300,
-    tol: float = 1e-10,
-    local_limit: int = LOCAL_FIT_LIMIT,
 ) -> KMeansFit:
     """Seeded k-means with ``n_init`` k-means++ starts for each k, in every market at once.
 
     ``ks`` gives the candidate k: a list for every market, a dict from market
-    key tuple to its list, or a :class:`KRule`. Lloyd steps run until every
-    configuration's centres stop moving (squared shift at most ``tol``) or
-    ``max_iter``.
-
-    Markets of at most ``local_limit`` points are each fitted in one task by
-    the same algorithm in NumPy, all markets in one parallel pass, with no
-    per-market state on the driver; larger markets are fitted by distributed
-    passes, so no task ever holds more than ``local_limit`` points.
+    key tuple to its list, or a :class:`KRule`. Lloyd steps run until no centre
+    moves, so that every point is nearest to the mean of its own cluster.
+
+    Markets of any size are fitted by the same passes over all points. The Spark
+    driver holds the centres: ``markets x configurations x k`` rows, whatever the number of points.
     """
-    by = list(by)
-    cols = list(columns)
+    by, cols = list(by), list(columns)
     rule = ks if isinstance(ks, KRule) else KRule(ks)
-    spark = points.sparkSession
     hashed = points.select(*by, "actor", *cols, F.xxhash64("actor", F.lit(seed)).alias("_h"))
-    sizes = hashed.groupBy(*by).agg(F.count("*").alias("_n"))
-    pts = attach(hashed, sizes, by).persist(StorageLevel.MEMORY_AND_DISK)
+    hashed = hashed.dropna(subset=by) if by else hashed
+    sizes = hashed.groupBy(*by).agg(F.count("*").alias("_n")).collect()
+    markets = [tuple(r[c] for c in by) for r in sizes]
+    candidates = [set(rule(m, r["_n"])) for m, r in zip(markets, sizes)]
+    configs = [(k, start) for k in sorted(set().union(*candidates)) for start in range(n_init)]
+    wanted = np.array([[k in found for k, _ in configs] for found in candidates], bool).reshape(len(markets), len(configs))
+
+    key_fields = [points.schema[c] for c in by]
+    index = points.sparkSession.createDataFrame(
+        [(*m, i) for i, m in enumerate(markets)], T.StructType([*key_fields, T.StructField("_m", T.IntegerType())])
+    )
+    # Ranges of (market, hash) keep a market's points together and split large markets.
+    indexed = hashed.join(index, by) if by else hashed.withColumn("_m", F.lit(0))
+    pts = indexed.repartitionByRange("_m", "_h").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = [_fit_local(spark, pts.where(F.col("_n") <= local_limit), rule, n_init, by, cols, max_iter, tol)]
-        large = [
-            (tuple(r[c] for c in by), r["_n"])
-            for r in pts.where(F.col("_n") > local_limit).select(*by, "_n").distinct().collect()
-        ]
-        if large:
-            markets = [m for m, _ in large]
-            schema = T.StructType([pts.schema[c] for c in by] + [T.StructField("_m", T.IntegerType())])
-            index = spark.createDataFrame([(*m, i) for i, m in enumerate(markets)], schema)
-            big = pts.join(index, by, "inner") if by else pts.withColumn("_m", F.lit(0))
-            configs = {
-                i: [(int(k), s) for k in rule(m, n) for s in range(n_init)] for i, (m, n) in enumerate(large)
-            }
-            fits.append(_fit(spark, big, markets, configs, by, cols, max_iter, tol))
-        costs, labels = fits[0].costs, fits[0].labels
-        for f in fits[1:]:
-            costs, labels = costs.unionByName(f.costs), labels.unionByName(f.labels)
-        return KMeansFit(costs, labels)
+        centers, cost = _settle(pts, _seed_centers(pts, configs, wanted, cols), wanted, cols)
     finally:
         pts.unpersist()
 
-
-def _fit_local(spark, pts, rule, n_init, by, cols, max_iter, tol) -> KMeansFit:
-    schema = T.StructType(
-        [pts.schema[c] for c in by]
-        + [
-            T.StructField("actor", T.StringType()),
-            T.StructField("k", T.IntegerType()),
-            T.StructField("start", T.IntegerType()),
-            T.StructField("cluster", T.IntegerType()),
-            T.StructField("cost", T.DoubleType()),
-        ]
-    )
-
-    spec = rule.spec
-
-    def fit_one(pdf):
-        market = tuple(pdf[c].iloc[0] for c in by)
-        ks = geometry.candidate_ks(spec, market, len(pdf))
-        configs = [(int(k), s) for k in ks for s in range(n_init)]
-        return geometry.fit_markets_locally(pdf, cols, by, configs, max_iter, tol)
-
-    groups = by if by else [F.lit(0).alias("_all")]
-    if by:
-        # Fitting costs far more than the points weigh in the shuffle, so
-        # byte-based coalescing would stack many markets in one task. Spread
-        # them over about one local limit of points per task instead.
-        stats = pts.groupBy(*by).agg(F.count("*").alias("_c")).agg(
-            F.count("*").alias("markets"), F.sum("_c").alias("points")
-        ).first()
-        if stats["markets"]:
-            parallelism = spark.sparkContext.defaultParallelism
-            wanted = max(parallelism, math.ceil(stats["points"] / LOCAL_FIT_LIMIT))
-            pts = pts.repartition(int(min(stats["markets"], wanted)), *by)
-    fitted = pts.groupBy(*groups).applyInPandas(fit_one, schema).checkpoint(eager=True)
-    costs = fitted.where(F.col("actor").isNull()).select(*by, "k", "start", "cost")
-    raw = fitted.where(F.col("actor").isNotNull()).select(*by, "actor", "k", "cluster")
-    return KMeansFit(costs, renumber(raw, [*by, "k"]))
-
-
-def _fit(spark, pts, markets, configs, by, cols, max_iter, tol) -> KMeansFit:
-    d = len(cols)
-    configs = {m: c for m, c in configs.items() if c}
-    if not configs:
-        empty_costs = spark.createDataFrame([], T.StructType(
-            [pts.schema[c] for c in by] + [T.StructField("k", T.IntegerType()),
-             T.StructField("start", T.IntegerType()), T.StructField("cost", T.DoubleType())]))
-        empty_labels = pts.limit(0).select(*by, "actor", F.lit(0).alias("k"), F.lit(0).alias("cluster"))
-        return KMeansFit(empty_costs, empty_labels)
-    pts = pts.where(F.col("_m").isin(list(configs)))
-    k_max = max(k for c in configs.values() for k, _ in c)
-    centers = {m: np.full((len(c), k_max, d), np.nan) for m, c in configs.items()}
-
-    cand_schema = T.StructType(
-        [T.StructField("_m", T.IntegerType()), T.StructField("cfg", T.IntegerType()),
-         T.StructField("key", T.DoubleType()), T.StructField("actor", T.StringType())]
-        + [T.StructField(f"x{j}", T.DoubleType()) for j in range(d)]
-    )
-    for rnd in range(k_max):
-        streams = {
-            m: [s if k > rnd else None for k, s in c] for m, c in configs.items()
-        }
-        bc = spark.sparkContext.broadcast((centers, streams))
-
-        def seed_round(batches, bc=bc, rnd=rnd):
-            chosen, st = bc.value
-            return geometry.kmeanspp_candidates(batches, cols, chosen, st, rnd)
+    cost_rows, chosen = [], {}
+    for m, c in np.argwhere(wanted).tolist():
+        k, start = configs[c]
+        cost_rows.append((*markets[m], k, start, float(cost[m, c])))
+        best = chosen.setdefault(m, {})
+        if k not in best or cost[m, c] < cost[m, best[k]]:
+            best[k] = c
+    costs = points.sparkSession.createDataFrame(cost_rows, T.StructType([
+        *key_fields, T.StructField("k", T.IntegerType()), T.StructField("start", T.IntegerType()), T.StructField("cost", T.DoubleType())
+    ]))
+    nearest = {m: {k: centers[m, c, :k] for k, c in best.items()} for m, best in chosen.items()}
+    shared = points.sparkSession.sparkContext.broadcast(nearest)
+
+    def assign(batches):
+        return geometry.kmeans_assign(batches, cols, [*by, "actor"], shared.value)
+
+    labels = indexed.where(F.col("_m").isin(list(nearest))).select("_m", *by, "actor", *cols).mapInPandas(assign, T.StructType([
+        *key_fields, T.StructField("actor", T.StringType()), T.StructField("k", T.IntegerType()), T.StructField("cluster", T.IntegerType())
+    ]))
+    return KMeansFit(costs, renumber(labels, [*by, "k"]))
+
+
+def _seed_centers(pts: DataFrame, configs: list[tuple[int, int]], wanted: np.ndarray, cols: list[str]) -> np.ndarray:
+    """k-means++ starts ``(market, configuration, k, coordinate)``, NaN where there is no centre."""
+    k_max = max((k for k, _ in configs), default=0)
+    centers = np.full((*wanted.shape, k_max, len(cols)), np.nan)
+    schema = "_m int, cfg int, key double, actor string, " + ", ".join(f"x{j} double" for j in range(len(cols)))
+    for place in range(k_max):
+        streams = [[start if on and k > place else None for on, (k, start) in zip(row, configs)] for row in wanted]
+        shared = pts.sparkSession.sparkContext.broadcast((centers, streams))
+
+        def candidates(batches, shared=shared, place=place):
+            return geometry.kmeanspp_candidates(batches, cols, *shared.value, place)
 
         picked = (
-            pts.select("_m", "actor", "_h", *cols)
-            .mapInPandas(seed_round, cand_schema)
-            .groupBy("_m", "cfg")
-            .agg(F.min_by(F.struct(*[f"x{j}" for j in range(d)]), F.struct("key", "actor")).alias("x"))
+            pts.select("_m", "actor", "_h", *cols).mapInPandas(candidates, schema).groupBy("_m", "cfg")
+            .agg(F.min_by(F.array(*[f"x{j}" for j in range(len(cols))]), F.struct("key", "actor")).alias("x"))
             .collect()
         )
-        bc.destroy()
+        shared.destroy()
         for row in picked:
-            centers[row["_m"]][row["cfg"], rnd] = list(row["x"])
+            centers[row["_m"], row["cfg"], place] = row["x"]
+    return centers
 
-    step_schema = T.StructType(
-        [T.StructField("_m", T.IntegerType()), T.StructField("cfg", T.IntegerType()),
-         T.StructField("cluster", T.IntegerType()), T.StructField("n", T.DoubleType())]
-        + [T.StructField(f"s{j}", T.DoubleType()) for j in range(d)]
-        + [T.StructField("cost", T.DoubleType())]
-    )
-    cost = {m: np.zeros(len(c)) for m, c in configs.items()}
-    active = {m: np.ones(len(c), dtype=bool) for m, c in configs.items()}
-    for _ in range(max_iter):
-        bc = spark.sparkContext.broadcast((centers, None))
 
-        def step(batches, bc=bc):
-            ctr, _ = bc.value
-            return geometry.kmeans_partial_sums(batches, cols, ctr, None)
+def _settle(pts: DataFrame, centers: np.ndarray, wanted: np.ndarray, cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd steps until no centre moves: centres and the cost of every configuration."""
+    moving, cost = wanted.copy(), np.zeros(wanted.shape)
+    sums = [f"s{j}" for j in range(len(cols))]
+    schema = "_m int, cfg int, cluster int, " + ", ".join(f"{c} double" for c in ["n", "cost", *sums])
+    while moving.any():
+        shared = pts.sparkSession.sparkContext.broadcast(np.where(moving[..., None, None], centers, np.nan))
+
+        def step(batches, shared=shared):
+            return geometry.kmeans_partial_sums(batches, cols, shared.value)
 
         stats = (
-            pts.select("_m", *cols)
-            .mapInPandas(step, step_schema)
-            .groupBy("_m", "cfg", "cluster")
-            .agg(F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)],
-                 F.sum("cost").alias("cost"))
-            .collect()
+            pts.select("_m", *cols).mapInPandas(step, schema).groupBy("_m", "cfg", "cluster")
+            .agg(*[F.sum(c).alias(c) for c in ["n", "cost", *sums]]).toArrow()
         )
-        bc.destroy()
-        new = {m: c.copy() for m, c in centers.items()}
-        for row in stats:
-            m, c, q = row["_m"], row["cfg"], row["cluster"]
-            if q == 0:
-                cost[m][c] = row["cost"]
-            if row["n"] > 0:
-                new[m][c, q] = [row[f"s{j}"] / row["n"] for j in range(d)]
-        moved = False
-        for m in centers:
-            shift = np.nansum((new[m] - centers[m]) ** 2, axis=(1, 2))
-            still = shift > tol
-            active[m] &= still
-            centers[m] = np.where(active[m][:, None, None], new[m], centers[m])
-            moved |= bool(still.any())
-        if not moved:
-            break
-
-    best = {}
-    cost_rows = []
-    for m, cfgs in configs.items():
-        for (k, s), cst in zip(cfgs, cost[m]):
-            cost_rows.append((*markets[m], k, s, float(cst)))
-            if (m, k) not in best or cst < best[(m, k)][0]:
-                best[(m, k)] = (cst, centers[m][cfgs.index((k, s)), :k].copy())
-    cost_schema = T.StructType(
-        [pts.schema[c] for c in by]
-        + [T.StructField("k", T.IntegerType()), T.StructField("start", T.IntegerType()),
-           T.StructField("cost", T.DoubleType())]
-    )
-    costs = spark.createDataFrame(cost_rows, cost_schema)
-
-    chosen = {}
-    for (m, k), (_, ctr) in best.items():
-        chosen.setdefault(m, {})[k] = ctr
-    bc = spark.sparkContext.broadcast(chosen)
-    out_cols = [*by, "actor"]
-
-    def assign(batches, bc=bc):
-        return geometry.kmeans_assign(batches, cols, out_cols, bc.value)
-
-    label_schema = T.StructType(
-        [pts.schema[c] for c in by]
-        + [T.StructField("actor", T.StringType()), T.StructField("k", T.LongType()),
-           T.StructField("cluster", T.IntegerType())]
-    )
-    raw = pts.select("_m", *by, "actor", *cols).mapInPandas(assign, label_schema).withColumn(
-        "k", F.col("k").cast("int")
-    )
-    return KMeansFit(costs, renumber(raw, [*by, "k"]))
+        shared.destroy()
+        m, c, q, n, part, *total = (stats.column(name).to_numpy() for name in stats.column_names)
+        moved = centers.copy()
+        moved[m, c, q] = np.stack(total, 1) / n[:, None]
+        cost[moving] = 0
+        np.add.at(cost, (m, c), part)
+        moving &= np.nansum((moved - centers) ** 2, axis=(2, 3)) > SETTLED
+        centers = np.where(moving[..., None, None], moved, centers)
+    return centers, cost
 
 
 def renumber(labels: DataFrame, group: Sequence[str]) -> DataFrame:

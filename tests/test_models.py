@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from sharelens.operators import explain, features, segments
 from sharelens.plans import jobs
@@ -32,12 +34,23 @@ def test_kmeans_is_a_local_optimum_near_the_best_start(points):
     assert list(sizes) == sorted(sizes, reverse=True)
 
 
-def test_distributed_passes_match_in_task_fit(points):
-    local = segments.kmeans(points, [2, 3], n_init=3, seed=0).labels.toPandas()
-    spread = segments.kmeans(points, [2, 3], n_init=3, seed=0, local_limit=0).labels.toPandas()
+def test_every_point_of_a_large_panel_is_nearest_to_its_own_mean(spark):
+    x = np.random.default_rng(5).normal(size=(100_000, 2))
+    points = spark.createDataFrame(pd.DataFrame({"actor": np.arange(len(x)).astype(str), "a": x[:, 0], "b": x[:, 1]}))
+    labels = segments.kmeans(points, [3], n_init=1, columns=["a", "b"]).labels.toPandas()
+    label = labels.set_index(labels.actor.astype(int)).cluster.sort_index().to_numpy()
+    means = np.stack([x[label == c].mean(0) for c in range(3)])
+    assert (((x[:, None] - means) ** 2).sum(-1).argmin(1) == label).all()
+
+
+def test_a_market_is_segmented_as_if_it_were_alone(points):
+    both = points.withColumn("market", F.lit("whole")).union(
+        points.where("actor < 'N'").withColumn("market", F.lit("part"))
+    )
+    together = segments.kmeans(both, [2, 3], n_init=3, by=["market"]).labels.where("market = 'whole'").drop("market").toPandas()
+    alone = segments.kmeans(points, [2, 3], n_init=3).labels.toPandas()
     key = ["k", "actor"]
-    a = local.sort_values(key).reset_index(drop=True)
-    b = spread.sort_values(key).reset_index(drop=True)
+    a, b = (df.sort_values(key).reset_index(drop=True) for df in (together, alone))
     assert a.equals(b[a.columns])
 
 
