@@ -105,7 +105,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, windows_per_text
 
 
 def fit_languages(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 600) -> ByteNetwork | None:
-    """Train on up to ``per_language`` documents of each language; None if no row has a text and a language."""
+    """Train on about ``per_language`` documents of each language; None if no row has a text and a language."""
     sample = labelled_sample(labelled.select(id, text, lang).where(F.length(text) > 0), id, lang, per_language).toPandas()
     sample = sample.sort_values([id, text])
     return train(sample[text].tolist(), sample[lang].tolist()) if len(sample) else None

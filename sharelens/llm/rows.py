@@ -159,13 +159,13 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, id: str, label: str, per_label: int) -> DataFrame:
-    """Up to ``per_label`` rows of each label, chosen by a hash of their id, the same on every run.
+    """All rows of labels with up to ``per_label`` ids, and about ``per_label`` of every other label.
 
-    The choice reads ids and labels only; texts are fetched for chosen rows.
+    Ids are chosen by a hash, the same on every run: those below the share of the label's ids
+    that is wanted. The choice reads ids and labels only; texts are fetched for chosen rows.
     """
-    place = Window.partitionBy(label).orderBy(F.xxhash64(id), id)
-    chosen = staged((
-        docs.select(id, label).where(F.col(label).isNotNull() & F.col(id).isNotNull()).distinct()
-        .withColumn("_place", F.row_number().over(place)).where(F.col("_place") <= per_label).drop("_place")
-    ))
+    known = docs.select(id, label).where(F.col(label).isNotNull() & F.col(id).isNotNull()).distinct()
+    sizes = staged(known.groupBy(label).agg(F.count("*").alias("_ids")))
+    place = F.pmod(F.xxhash64(id), F.lit(1 << 30)) / F.lit(1 << 30)
+    chosen = staged(join_counted(known, sizes, label).where(place * F.col("_ids") < per_label).select(id, label))
     return join_counted(docs, chosen, [id, label])

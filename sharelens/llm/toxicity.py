@@ -206,7 +206,7 @@ def _misspelled(word: str, model: ToxicityModel) -> str:
 
 
 def fit_toxicity(labelled: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic", per_label: int = 1500) -> ToxicityModel:
-    """Train on up to ``per_label`` documents of each label; without both labels every score is that of a clean text."""
+    """Train on about ``per_label`` documents of each label; without both labels every score is that of a clean text."""
     sample = labelled_sample(labelled.select(id, text, toxic).where(F.col(text).isNotNull()), id, toxic, per_label).toPandas()
     sample = sample.sort_values([id, text])
     return train(sample[text].tolist(), sample[toxic].astype(int).tolist()) if sample[toxic].nunique() == 2 else ToxicityModel({})
