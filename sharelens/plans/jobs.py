@@ -91,6 +91,14 @@ def concentration_top_n(spark, tables_dir):
     return concentration.concentration_ratios(actor_panel(spark, tables_dir), top_n=(1, 20, 100))
 
 
+def market_shares_by_market(spark, tables_dir):
+    return concentration.market_shares(store_panel(spark, tables_dir), by=MARKET)
+
+
+def quarter_leaders_by_market(spark, tables_dir):
+    return concentration.quarter_leaders(store_panel(spark, tables_dir), by=MARKET)
+
+
 def concentration_by_market(spark, tables_dir):
     return concentration.concentration(store_panel(spark, tables_dir), by=MARKET)
 
@@ -395,6 +403,17 @@ SELECT *, qoq_growth - LAG(qoq_growth) OVER (PARTITION BY country, kpi ORDER BY
 FROM g
 """)
 
+MARKET_SHARES_BY_MARKET_SQL = _store_sql("""
+SELECT country, kpi, actor, quarter, subscribers,
+  CASE WHEN SUM(subscribers) OVER q > 0 THEN subscribers::DOUBLE / SUM(subscribers) OVER q END AS share,
+  ROW_NUMBER() OVER (PARTITION BY country, kpi, quarter ORDER BY subscribers DESC, actor)::INTEGER AS rank
+FROM store WINDOW q AS (PARTITION BY country, kpi, quarter)
+""")
+
+QUARTER_LEADERS_BY_MARKET_SQL = f"""
+SELECT country, kpi, quarter, rank, actor, subscribers, share FROM ({MARKET_SHARES_BY_MARKET_SQL}) WHERE rank <= 8
+"""
+
 CONCENTRATION_BY_MARKET_SQL = _store_sql("""
 , r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY country, kpi, quarter ORDER BY subscribers DESC, actor) AS rn
         FROM store)

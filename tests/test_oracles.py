@@ -40,6 +40,8 @@ CASES = {
     "qc_by_market": (jobs.qc_by_market, exports.QC_BY_MARKET_SQL),
     "merge_export_revisions": (jobs.merge_export_revisions, merge.MERGE_EXPORT_REVISIONS_SQL),
     "market_summary_by_market": (jobs.market_summary_by_market, jobs.MARKET_SUMMARY_BY_MARKET_SQL),
+    "market_shares_by_market": (jobs.market_shares_by_market, jobs.MARKET_SHARES_BY_MARKET_SQL),
+    "quarter_leaders_by_market": (jobs.quarter_leaders_by_market, jobs.QUARTER_LEADERS_BY_MARKET_SQL),
     "concentration_by_market": (jobs.concentration_by_market, jobs.CONCENTRATION_BY_MARKET_SQL),
     "coverage_by_market": (jobs.coverage_by_market, jobs.COVERAGE_BY_MARKET_SQL),
     "net_adds_by_market": (jobs.net_adds_by_market, jobs.NET_ADDS_BY_MARKET_SQL),
