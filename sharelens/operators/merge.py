@@ -24,7 +24,6 @@ from sharelens.sources.exports import REQUIRED_COLUMNS, require_columns
 
 STORE_KEY = ("country", "kpi", "actor", "quarter")
 STORE_COLUMNS = (*STORE_KEY, "subscribers", "fact_date", "export_file", "exported_at")
-STORE_BUCKETS = 64
 
 
 def _incomplete():
@@ -86,50 +85,65 @@ def merged_panel(raw: DataFrame) -> DataFrame:
     return merge_export_revisions(raw).select(*STORE_KEY, "subscribers")
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(*[F.col(c) for c in STORE_KEY]), F.lit(STORE_BUCKETS)).cast("int")
+def upsert_store(winners: DataFrame, path: str) -> None:
+    """Add a batch's per-key winners to the store at ``path``.
+
+    The store is a log: a batch appends its own winners and no file is ever
+    rewritten or removed, so a crash cannot lose rows of earlier batches, and
+    a small batch costs no more than its own size. A batch that failed half
+    way or is applied again only repeats rows that :func:`read_store` merges.
+    """
+    winners.select(*STORE_COLUMNS, "sheet_row").write.mode("append").parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a panel store written by :func:`upsert_store`, in store columns."""
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
+    """The store's rows, one per key: the winner among all applied batches."""
+    return pick_winners(spark.read.parquet(path)).select(*STORE_COLUMNS)
+
+
+def compact_store(spark: SparkSession, path: str, target: str) -> None:
+    """Write the store at ``path`` to the new folder ``target`` with one row per key.
+
+    Later batches go to ``target``; the old folder stays for readers that
+    still use it.
+    """
+    pick_winners(spark.read.parquet(path)).write.mode("errorifexists").parquet(target)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def save_export_revisions(raw: DataFrame, store_dir: str) -> None:
+    """Upsert export rows into ``<store_dir>/store`` and add the rows left out to ``<store_dir>/quarantine``."""
+    out = store_dir.rstrip("/")
+    quarantined_rows(raw).write.mode("append").parquet(f"{out}/quarantine")
+    upsert_store(pick_winners(store_candidates(raw)), f"{out}/store")
 
 
-def upsert_store(spark: SparkSession, winners: DataFrame, path: str) -> None:
-    """Merge per-key winners into the store at ``path``, rewriting only touched buckets.
+def store_changes(raw: DataFrame, arrivals: DataFrame, cutoff: str) -> DataFrame:
+    """What the deliveries from ``cutoff`` on changed in the store of the earlier ones.
 
-    The store is partitioned by a hash bucket of the key. The batch's buckets
-    are read, merged with the batch by the same maximum, cut from their
-    lineage with a reliable checkpoint (the write replaces what was read), and
-    written back with dynamic partition overwrite. Keys whose winner did not
-    change keep their row; replaying a batch changes nothing.
+    ``arrivals`` gives ``arrived_at`` per ``export_file``; a file it lacks
+    arrived late. One row per key whose winning row is new (``new``) or
+    another than before (``restated``, even with an equal value). Both stores
+    come from one aggregate: the old winner is the maximum over early files.
     """
-    batch = winners.withColumn("bucket", _bucket())
-    if _path_exists(spark, path):
-        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        combined = pick_winners(
-            current.select(*STORE_COLUMNS, "sheet_row").unionByName(
-                batch.select(*STORE_COLUMNS, "sheet_row")
-            )
-        ).withColumn("bucket", _bucket())
-    else:
-        combined = batch
-    staged = combined.checkpoint(eager=True)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
+    early = (
+        arrivals.where(F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        .select("export_file", F.lit(True).alias("_early"))
+        .distinct()
+    )
+    row = F.struct("exported_at", "fact_date", "export_file", "sheet_row", "subscribers")
+    winners = (
+        store_candidates(raw)
+        .join(early, "export_file", "left")
+        .groupBy(*STORE_KEY)
+        .agg(F.max(row).alias("new"), F.max(F.when(F.col("_early"), row)).alias("old"))
+    )
+    return winners.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        *STORE_KEY,
+        F.when(F.col("old").isNull(), "new").otherwise("restated").alias("change"),
+        F.col("old.subscribers").alias("old_subscribers"),
+        F.col("new.subscribers").alias("new_subscribers"),
+        F.col("old.export_file").alias("old_export_file"),
+        F.col("new.export_file").alias("new_export_file"),
     )
 
 
@@ -151,3 +165,27 @@ WITH c AS (
 SELECT country, kpi, actor, quarter, subscribers, fact_date, export_file, exported_at
 FROM r WHERE rn = 1
 """
+
+
+def _winners_sql(rows: str) -> str:
+    return (
+        "SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY country, kpi, actor, quarter "
+        "ORDER BY exported_at DESC, fact_date DESC, export_file DESC, sheet_row DESC) AS rn "
+        f"FROM {rows}) WHERE rn = 1"
+    )
+
+
+_CANDIDATES_SQL = MERGE_EXPORT_REVISIONS_SQL[: MERGE_EXPORT_REVISIONS_SQL.index(", r AS (")]
+
+STORE_CHANGES_SQL = f"""
+{_CANDIDATES_SQL},
+e AS (SELECT * FROM c WHERE export_file IN
+      (SELECT export_file FROM export_arrivals WHERE arrived_at < TIMESTAMP '2023-01-01')),
+o AS ({_winners_sql("e")}),
+n AS ({_winners_sql("c")})
+SELECT n.country, n.kpi, n.actor, n.quarter, CASE WHEN o.actor IS NULL THEN 'new' ELSE 'restated' END AS change,
+       o.subscribers AS old_subscribers, n.subscribers AS new_subscribers,
+       o.export_file AS old_export_file, n.export_file AS new_export_file
+FROM n LEFT JOIN o USING (country, kpi, actor, quarter)
+WHERE o.actor IS NULL OR o.export_file <> n.export_file OR o.sheet_row <> n.sheet_row
+"""

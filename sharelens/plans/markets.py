@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sharelens.operators import features
 from sharelens.operators.merge import (
     STORE_KEY,
-    merge_export_revisions,
     pick_winners,
     quarantined_rows,
     read_store,
@@ -45,7 +44,7 @@ def analyze_exports(spark: SparkSession, raw: DataFrame, out_dir: str, top: int
     """
     out = out_dir.rstrip("/")
     quarantined_rows(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    upsert_store(spark, pick_winners(store_candidates(raw)), f"{out}/store")
+    upsert_store(pick_winners(store_candidates(raw)), f"{out}/store")
     panel = read_store(spark, f"{out}/store").select(*STORE_KEY, "subscribers")
     report = build_report(panel, FIRST, MID, LAST, MID, LAST, top, by=MARKET)
     presence = _period_presence(panel, MARKET, (FIRST, MID, LAST))
@@ -121,8 +120,3 @@ def analyze_workbooks(spark: SparkSession, files: DataFrame, out_dir: str, top:
     status.write.mode("overwrite").parquet(f"{out}/status")
     write_metrics(report, f"{out}/metrics", by, markets=status.where(F.col("status") == "ok"))
     return status
-
-
-def merged_store(raw: DataFrame) -> DataFrame:
-    """The merged panel store of export rows (see :mod:`sharelens.operators.merge`)."""
-    return merge_export_revisions(raw)

@@ -3,7 +3,7 @@
 A file stream over the delivery folder hands each micro-batch to
 ``foreachBatch``: rows with nulls go to ``quarantine/batch_id=<n>``
 (overwritten on replay), and the batch's per-key winners are upserted into
-the bucketed store by :func:`sharelens.operators.merge.upsert_store`. The
+the store by :func:`sharelens.operators.merge.upsert_store`. The
 winner is a maximum under a total order, so applying batches in any order,
 any number of times, converges to the merge of all deliveries; the stream's
 checkpoint makes a restart resume without skipping a file.
@@ -38,7 +38,7 @@ def start_export_ingest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
         quarantined_rows(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        upsert_store(spark, pick_winners(store_candidates(batch)), f"{out}/store")
+        upsert_store(pick_winners(store_candidates(batch)), f"{out}/store")
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import contextlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from sharelens.operators import concentration, merge
@@ -60,6 +61,26 @@ def test_merge_ignores_order_and_replays(spark, odd_tables):
     path = shared_dir(spark, "store-test")
     halves = raw.randomSplit([0.5, 0.5], seed=3)
     for part in (halves[1], halves[0], halves[1]):
-        merge.upsert_store(spark, merge.pick_winners(merge.store_candidates(part)), path)
+        merge.upsert_store(merge.pick_winners(merge.store_candidates(part)), path)
     stored = merge.read_store(spark, path)
     assert stored.exceptAll(once).count() == 0 and once.exceptAll(stored).count() == 0
+    compact = shared_dir(spark, "store-compact")
+    merge.compact_store(spark, path, compact)
+    assert spark.read.parquet(compact).count() == once.count()
+    assert merge.read_store(spark, compact).exceptAll(once).count() == 0
+
+
+def test_store_keeps_earlier_batches_when_a_batch_fails(spark, odd_tables):
+    raw = spark.read.parquet(f"{odd_tables}/kpi_exports.parquet")
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    path = shared_dir(spark, "store-crash")
+    merge.upsert_store(merge.pick_winners(merge.store_candidates(first)), path)
+    winners = merge.pick_winners(merge.store_candidates(second))
+    crash = F.when(F.xxhash64("actor") % 5 == 0, F.raise_error(F.lit("worker lost"))).otherwise(F.col("actor"))
+    with pytest.raises(Exception, match="worker lost"):
+        merge.upsert_store(winners.withColumn("actor", crash), path)
+    expected = merge.merge_export_revisions(first)
+    assert merge.read_store(spark, path).exceptAll(expected).count() == 0
+    merge.upsert_store(winners, path)
+    stored, once = merge.read_store(spark, path), merge.merge_export_revisions(raw)
+    assert stored.exceptAll(once).count() == 0 and once.exceptAll(stored).count() == 0
