@@ -18,70 +18,67 @@ import numpy as np
 import pandas as pd
 
 
-def forest_arrays(nodes: list[dict]) -> list[dict]:
-    """Per-tree NumPy arrays from node records ``(tree, id, left, right, feature, threshold, stats)``.
+def forest_leaves(nodes: list[dict], n_features: int) -> dict[str, np.ndarray]:
+    """All leaves of a forest as arrays, from node records ``(tree, id, left, right, feature, threshold, stats)``.
 
-    Node ids are renumbered so that a parent always precedes its children.
+    A leaf is a box: per feature an interval ``(low, high]``, infinite where
+    its path never splits on the feature. ``share`` is the part of the
+    training cover that its path keeps at the splits on each feature, and
+    ``value`` the leaf's class probabilities divided by the number of trees.
     """
-    trees: dict[int, dict[int, dict]] = {}
-    for n in nodes:
-        trees.setdefault(int(n["tree"]), {})[int(n["id"])] = n
-    out = []
-    for tree_id in sorted(trees):
-        by_id = trees[tree_id]
-        children = {c for n in by_id.values() for c in (n["left"], n["right"]) if c >= 0}
-        root = next(i for i in by_id if i not in children)
-        order, stack = [], [root]
-        while stack:
-            i = stack.pop()
-            order.append(i)
-            n = by_id[i]
-            if n["left"] >= 0:
-                stack.extend([n["right"], n["left"]])
-        pos = {i: p for p, i in enumerate(order)}
-        stats = np.array([by_id[i]["stats"] for i in order], dtype=np.float64)
-        cover = stats.sum(axis=1)
-        out.append(
-            {
-                "left": np.array([pos.get(by_id[i]["left"], -1) for i in order]),
-                "right": np.array([pos.get(by_id[i]["right"], -1) for i in order]),
-                "feature": np.array([by_id[i]["feature"] for i in order]),
-                "threshold": np.array([by_id[i]["threshold"] for i in order], dtype=np.float64),
-                "cover": cover,
-                "value": stats / np.where(cover > 0, cover, 1.0)[:, None],
-            }
-        )
-    return out
+    by_id = {(int(n["tree"]), int(n["id"])): n for n in nodes}
+    children = {(t, c) for (t, _), n in by_id.items() for c in (n["left"], n["right"]) if c >= 0}
+    roots = [key for key in by_id if key not in children]
+    low, high, share, value = [], [], [], []
+    stack = [
+        (key, np.full(n_features, -np.inf), np.full(n_features, np.inf), np.ones(n_features)) for key in roots
+    ]
+    while stack:
+        (tree, i), lo, hi, kept = stack.pop()
+        node = by_id[tree, i]
+        cover = float(sum(node["stats"]))
+        if node["left"] < 0:
+            low.append(lo)
+            high.append(hi)
+            share.append(kept)
+            value.append(np.asarray(node["stats"], dtype=np.float64) / (cover or 1.0))
+            continue
+        f, cut = node["feature"], node["threshold"]
+        part = sum(by_id[tree, node["left"]]["stats"]) / cover if cover else 0.5
+        for child, ratio in ((node["left"], part), (node["right"], 1.0 - part)):
+            c_lo, c_hi, c_kept = lo.copy(), hi.copy(), kept.copy()
+            if child == node["left"]:
+                c_hi[f] = min(hi[f], cut)
+            else:
+                c_lo[f] = max(lo[f], cut)
+            c_kept[f] *= ratio
+            stack.append(((tree, child), c_lo, c_hi, c_kept))
+    return {
+        "low": np.array(low),
+        "high": np.array(high),
+        "share": np.array(share),
+        "value": np.array(value) / len(roots),
+    }
 
 
-def coalition_values(forest: list[dict], x: np.ndarray) -> np.ndarray:
+def coalition_values(forest: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """Mean over trees of the expected class probabilities, ``(n, 2^m, classes)``.
 
-    Coalition ``s`` is a bit mask over the ``m`` features.
+    Coalition ``s`` is a bit mask over the ``m`` features. A leaf's weight is
+    a product over the features: whether the point lies in its interval where
+    the feature is known, its cover share where it is not.
     """
     n, m = x.shape
-    n_sets = 1 << m
-    masks = (np.arange(n_sets)[:, None] >> np.arange(m)[None, :]) & 1
-    n_classes = forest[0]["value"].shape[1]
-    total = np.zeros((n, n_sets, n_classes))
-    for tree in forest:
-        weights = [None] * len(tree["cover"])
-        weights[0] = np.ones((n, n_sets))
-        for i in range(len(weights)):
-            w = weights[i]
-            left, right = tree["left"][i], tree["right"][i]
-            if left < 0:
-                total += w[:, :, None] * tree["value"][i][None, None, :]
-                continue
-            f = tree["feature"][i]
-            goes_left = (x[:, f] <= tree["threshold"][i])[:, None]
-            known = masks[:, f][None, :].astype(bool)
-            cover = tree["cover"][i]
-            share_left = tree["cover"][left] / cover if cover > 0 else 0.5
-            weights[left] = w * np.where(known, goes_left, share_left)
-            weights[right] = w * np.where(known, ~goes_left, 1.0 - share_left)
-            weights[i] = None
-    return total / len(forest)
+    inside = [
+        ((x[:, [f]] > forest["low"][:, f]) & (x[:, [f]] <= forest["high"][:, f])).astype(np.float64) for f in range(m)
+    ]
+    out = np.empty((n, 1 << m, forest["value"].shape[1]))
+    for s in range(1 << m):
+        weight = np.ones((n, len(forest["value"])))
+        for f in range(m):
+            weight *= inside[f] if s >> f & 1 else forest["share"][:, f]
+        out[:, s] = weight @ forest["value"]
+    return out
 
 
 def shapley_from_values(values: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 The forest is MLlib's ``RandomForestClassifier``, fit on the unscaled
 features. Its trees are read back from the saved model (a Parquet table of
 nodes in the shared checkpoint folder), turned into NumPy arrays of bounded
-size (trees x nodes, fixed by ``num_trees`` and ``max_depth``) and broadcast;
+size (one row per leaf, fixed by ``num_trees`` and ``max_depth``) and broadcast;
 a ``mapInPandas`` kernel then scores every actor's Shapley values where the
 actor's rows already are.
 """
@@ -105,9 +105,8 @@ def shap_values(surrogate: Surrogate, features: DataFrame) -> DataFrame:
         )
         .collect()
     )
-    forest = trees.forest_arrays([r.asDict() for r in nodes])
-    bc = spark.sparkContext.broadcast(forest)
     cols = list(surrogate.columns)
+    bc = spark.sparkContext.broadcast(trees.forest_leaves([r.asDict() for r in nodes], len(cols)))
     schema = T.StructType(
         [
             T.StructField("actor", T.StringType()),

@@ -60,7 +60,7 @@ def test_sampled_silhouette_is_close_to_exact(points):
     exact = segments.silhouette(points, lab).first().silhouette
     sampled = segments.silhouette_sampled(points, lab, sample_size=len(pdf) // 2).first()
     assert sampled.sampled and sampled.n_points == len(pdf) // 2
-    assert abs(sampled.silhouette - exact) < 0.05
+    assert abs(sampled.silhouette - exact) < 0.02
     full = segments.silhouette_sampled(points, lab, sample_size=len(pdf)).first()
     assert full.silhouette == pytest.approx(exact) and not full.sampled
 
@@ -93,8 +93,60 @@ def test_unused_feature_scores_zero():
         {"tree": 0, "id": 1, "left": -1, "right": -1, "feature": -1, "threshold": 0.0, "stats": [3.0, 0.0]},
         {"tree": 0, "id": 2, "left": -1, "right": -1, "feature": -1, "threshold": 0.0, "stats": [0.0, 1.0]},
     ]
-    forest = trees.forest_arrays(nodes)
+    forest = trees.forest_leaves(nodes, 2)
     x = np.array([[0.0, 5.0], [1.0, -5.0]])
     phi = trees.shapley_from_values(trees.coalition_values(forest, x))
     assert np.allclose(phi[:, 1, :], 0.0)
     assert np.allclose(phi[0, 0], [0.25, -0.25]) and np.allclose(phi[1, 0], [-0.75, 0.75])
+
+
+def _walk(nodes, i, x, known):
+    """Expected class probabilities below node ``i`` when only ``known`` features are given."""
+    n = nodes[i]
+    if n["left"] < 0:
+        return np.array(n["stats"]) / sum(n["stats"])
+    sides = [_walk(nodes, c, x, known) for c in (n["left"], n["right"])]
+    if n["feature"] in known:
+        return sides[0] if x[n["feature"]] <= n["threshold"] else sides[1]
+    part = sum(nodes[n["left"]]["stats"]) / sum(n["stats"])
+    return part * sides[0] + (1 - part) * sides[1]
+
+
+def test_coalition_values_equal_a_walk_of_every_tree():
+    from sharelens.functions import trees
+
+    rng = np.random.default_rng(3)
+    forest = []
+    for tree in range(5):
+        # A random full tree of depth 4 over three features, some split on twice along a path.
+        nodes = {}
+        for i in reversed(range(31)):
+            inner = i < 15
+            stats = [a + b for a, b in zip(nodes[2 * i + 1]["stats"], nodes[2 * i + 2]["stats"])] if inner else list(
+                rng.integers(1, 9, 2).astype(float))
+            nodes[i] = {"tree": tree, "id": i, "left": 2 * i + 1 if inner else -1, "right": 2 * i + 2 if inner else -1,
+                        "feature": int(rng.integers(3)) if inner else -1, "threshold": float(rng.integers(-2, 3)),
+                        "stats": stats}
+        forest.append(nodes)
+    x = rng.integers(-3, 4, (20, 3)).astype(float)
+    got = trees.coalition_values(trees.forest_leaves([n for t in forest for n in t.values()], 3), x)
+    for s in range(8):
+        known = {f for f in range(3) if s >> f & 1}
+        expected = [np.mean([_walk(t, 0, row, known) for t in forest], axis=0) for row in x]
+        assert np.allclose(got[:, s], expected)
+
+
+def test_sampled_silhouette_is_defined_when_the_sample_misses_a_cluster(spark):
+    x = np.r_[np.zeros(400), 50.0] + np.arange(401) * 1e-4
+    points = spark.createDataFrame(pd.DataFrame({"actor": np.arange(401).astype(str), "z": x}))
+    labels = points.select("actor", (points.z > 40).cast("int").alias("cluster"))
+    got = segments.silhouette_sampled(points, labels, sample_size=5, columns=["z"]).first()
+    assert got.n_points == 5 and got.silhouette > 0.7
+
+
+def test_actor_without_a_finite_size_has_no_features(spark):
+    # Made-up panel: a last value of -1 is a placeholder, and log10(0) is undefined.
+    quarters = ("2021Q1", "2021Q4", "2022Q4")
+    rows = [("A", q, v) for q, v in zip(quarters, (10, 20, 30))] + [("B", q, v) for q, v in zip(quarters, (10, 20, -1))]
+    panel = spark.createDataFrame(rows, "actor string, quarter string, subscribers long")
+    assert [r.actor for r in features.actor_features(panel).collect()] == ["A"]
