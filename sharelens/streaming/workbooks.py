@@ -37,15 +37,18 @@ def start_workbook_ingest(
     available_now: bool = True,
     pattern: str = "*.xlsx",
     recursive: bool = True,
+    fmt: str = "binaryFile",
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the inbox is drained.
 
     With ``recursive`` (the default) workbooks in subfolders of the inbox, such
-    as one folder per year, are found too.
+    as one folder per year, are found too. With ``fmt="parquet"`` the inbox
+    holds tables in the layout of a binary file listing instead, each file
+    packing many workbooks.
     """
-    reader = (
-        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
-    )
+    reader = spark.readStream.format(fmt).schema(BINARY_FILE_SCHEMA)
+    if fmt == "binaryFile":
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if recursive:
