@@ -206,7 +206,18 @@ def extreme_movers(
     ``loss`` is the smallest net adds even when that is a gain. Ties go to the
     smaller actor. Nothing is returned when only the residual row exists.
     """
-    rows = net_adds(panel, start, end, top, by).where(~F.col("is_residual"))
+    if top < 0:
+        raise ValueError("top must not be negative")
+    # The listed rows without their ledger positions, which would order every decliner.
+    delta = F.col("net_adds")
+    cohort = (
+        period_cohort(panel, start, end, by)
+        .select(*by, "actor", (F.col("end_value") - F.col("start_value")).alias("net_adds"))
+        .checkpoint(eager=True)
+    )
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(delta.desc(), F.col("actor").asc()))
+    gainers = cohort.where(delta > 0).withColumn("_rank", rank).where(F.col("_rank") <= top).drop("_rank")
+    rows = gainers.unionByName(cohort.where(delta < 0))
     item = F.struct("actor", "net_adds")
     best = rows.groupBy(*by).agg(
         F.min_by(item, F.struct((-F.col("net_adds")).alias("k"), F.col("actor"))).alias("gain"),

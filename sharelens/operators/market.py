@@ -83,6 +83,46 @@ def steepest_deceleration(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def market_bridge(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Why the total changed from the quarter before: gains, losses, entrants, leavers.
+
+    The quarter before is the market's previous one in the panel, even across
+    a calendar gap; an actor back after a gap is an entrant. Each actor's
+    neighbouring rows tell whether it stayed, so the panel needs one shuffle
+    on its actors; the rest works on one row per market and quarter.
+    """
+    by = list(by)
+    v = F.col("subscribers")
+    order = Window.partitionBy(*by).orderBy("quarter")
+    quarters = panel.select(*by, "quarter").distinct().withColumn("_pos", F.row_number().over(order))
+    own = Window.partitionBy(*by, "actor").orderBy("_pos")
+    stayed = F.lag("_pos").over(own).eqNullSafe(F.col("_pos") - 1)
+    stays = F.lead("_pos").over(own).eqNullSafe(F.col("_pos") + 1)
+    rows = panel.join(quarters, [*by, "quarter"]).select(
+        *by, "quarter", "subscribers", stayed.alias("stayed"), stays.alias("stays"), (v - F.lag(v).over(own)).alias("d")
+    )
+    stayed, stays, d = F.col("stayed"), F.col("stays"), F.col("d")
+
+    def total(condition, value):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0).cast("long"))
+
+    sums = rows.groupBy(*by, "quarter").agg(
+        F.sum(v).alias("closing"),
+        total(stayed & (d > 0), d).alias("gains"),
+        total(stayed & (d <= 0), d).alias("losses"),
+        total(~stayed, v).alias("entrants"),
+        F.count_if(~stayed).alias("n_entrants"),
+        total(~stays, -v).alias("_leaving"),
+        F.count_if(~stays).alias("_n_leaving"),
+    )
+    bridge = sums.select(
+        *by, "quarter", F.lag("closing").over(order).alias("opening"), "gains", "losses", "entrants",
+        F.lag("_leaving").over(order).alias("leavers"), "closing", "n_entrants",
+        F.lag("_n_leaving").over(order).alias("n_leavers"),
+    )
+    return bridge.where(F.col("opening").isNotNull())
+
+
 def market_overview(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Market summary with the steepest-deceleration quarter flagged, for charts."""
     summary = market_summary(panel, by)

@@ -12,9 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.operators import attribution, concentration, explain, features, market, quality, segments
-from sharelens.operators.merge import merge_export_revisions as _merge
+from sharelens.operators import (
+    attribution,
+    concentration,
+    explain,
+    features,
+    labels,
+    market,
+    merge,
+    quality,
+    segments,
+)
 from sharelens.operators.merge import merged_panel
+from sharelens.session import shared_dir
 from sharelens.sources import exports as _exports
 from sharelens.sources import workbooks as _workbooks
 
@@ -115,6 +125,70 @@ def market_growth_and_concentration(panel, by=()):
     return growth.join(conc, [*by, "quarter"], "inner")
 
 
+def _fell_each_quarter(value: str, periods):
+    """Whether ``value`` fell from each of ``periods`` to the next; null if one is missing.
+
+    Expects one column ``<value>_<period>`` each. A relative difference up to
+    1e-9 is rounding, not a fall.
+    """
+    cols = [F.col(f"{value}_{p}") for p in periods]
+    fell = F.lit(True)
+    for before, after in zip(cols, cols[1:]):
+        fell = fell & (before - after > F.lit(1e-9) * F.greatest(F.abs(before), F.abs(after)))
+    known = F.lit(True)
+    for c in cols:
+        known = known & c.isNotNull()
+    return F.when(known, fell)
+
+
+def headlines(panel, first=FIRST, last=LAST, start=START, end=END, top=TOP, by=MARKET):
+    """One row per market: size, slowdown, concentration, and who gained and lost most.
+
+    Growth is judged over the four quarters up to ``last``, concentration over
+    every quarter from ``first`` to ``last``.
+    """
+    by = list(by)
+    panel = panel.checkpoint(eager=True)
+    year, quarter = int(first[:4]), int(first[5:])
+    periods = [first]
+    while periods[-1] < last:
+        year, quarter = (year, quarter + 1) if quarter < 4 else (year + 1, 1)
+        periods.append(f"{year}Q{quarter}")
+    table = market_growth_and_concentration(panel, by)
+    wide = table.groupBy(*by).agg(*[
+        F.max(F.when(F.col("quarter") == p, F.col(c))).alias(f"{c}_{p}")
+        for c in ("total_subscribers", "yoy_growth", "hhi", "cr4") for p in periods
+    ])
+    kind = F.col("kind")
+    movers = attribution.extreme_movers(panel, start, end, top, by).groupBy(*by).agg(
+        F.max(F.when(kind == "gain", F.col("actor"))).alias("top_gainer"),
+        F.max(F.when(kind == "gain", F.col("net_adds"))).alias("top_gain"),
+        F.max(F.when(kind == "loss", F.col("actor"))).alias("top_loser"),
+        F.max(F.when(kind == "loss", F.col("net_adds"))).alias("top_loss"),
+    )
+    return wide.join(movers, by, "left").select(
+        *by,
+        F.col(f"total_subscribers_{first}").alias("total_start"),
+        F.col(f"total_subscribers_{last}").alias("total_end"),
+        F.col(f"yoy_growth_{last}").alias("yoy_end"),
+        _fell_each_quarter("yoy_growth", periods[-4:]).alias("slowed_each_quarter"),
+        F.col(f"hhi_{first}").alias("hhi_start"),
+        F.col(f"hhi_{last}").alias("hhi_end"),
+        F.col(f"cr4_{first}").alias("cr4_start"),
+        F.col(f"cr4_{last}").alias("cr4_end"),
+        _fell_each_quarter("hhi", periods).alias("deconcentrated_each_quarter"),
+        "top_gainer", "top_gain", "top_loser", "top_loss",
+    )
+
+
+def market_headlines(spark, tables_dir):
+    return headlines(store_panel(spark, tables_dir))
+
+
+def market_bridge(spark, tables_dir):
+    return market.market_bridge(store_panel(spark, tables_dir), by=MARKET)
+
+
 def market_and_concentration(spark, tables_dir):
     return market_growth_and_concentration(actor_panel(spark, tables_dir))
 
@@ -206,7 +280,10 @@ def coverage_by_market(spark, tables_dir):
 
 
 def reject_null_values(spark, tables_dir):
-    return _exports.reject_null_values(kpi_exports(spark, tables_dir))
+    """Check every delivered file, and list the rejected ones in a quarantine table."""
+    files = _exports.reject_null_values(kpi_exports(spark, tables_dir)).checkpoint(eager=True)
+    _exports.rejected_files(files).write.parquet(shared_dir(spark, "rejected-files"))
+    return files
 
 
 def load_panel(spark, tables_dir):
@@ -214,7 +291,25 @@ def load_panel(spark, tables_dir):
 
 
 def merge_export_revisions(spark, tables_dir):
-    return _merge(kpi_exports(spark, tables_dir))
+    """Write the panel store and its quarantine, and read the store back."""
+    out = shared_dir(spark, "panel-store")
+    merge.save_export_revisions(kpi_exports(spark, tables_dir), out)
+    return merge.read_store(spark, f"{out}/store")
+
+
+def store_changes(spark, tables_dir):
+    """What the deliveries since the start of 2023 changed in the panel store."""
+    arrivals = table(spark, tables_dir, "export_arrivals")
+    return merge.store_changes(kpi_exports(spark, tables_dir), arrivals, "2023-01-01 00:00:00")
+
+
+def harmonize_panel(spark, tables_dir):
+    """Write the panel with one spelling per name and the list of replaced labels; read the panel back."""
+    out = shared_dir(spark, "harmonized")
+    harmonized = labels.harmonize_panel(kpi_exports(spark, tables_dir))
+    harmonized.panel.write.parquet(f"{out}/panel")
+    harmonized.replaced.write.parquet(f"{out}/replaced")
+    return spark.read.parquet(f"{out}/panel")
 
 
 
@@ -227,13 +322,13 @@ def _points_and_rule_labels(spark, tables_dir):
 
 
 def silhouette(spark, tables_dir):
-    points, labels = _points_and_rule_labels(spark, tables_dir)
-    return segments.silhouette(points, labels)
+    points, clusters = _points_and_rule_labels(spark, tables_dir)
+    return segments.silhouette(points, clusters)
 
 
 def silhouette_sampled(spark, tables_dir):
-    points, labels = _points_and_rule_labels(spark, tables_dir)
-    return segments.silhouette_sampled(points, labels, sample_size=20000)
+    points, clusters = _points_and_rule_labels(spark, tables_dir)
+    return segments.silhouette_sampled(points, clusters, sample_size=20000)
 
 
 def cluster_centers(spark, tables_dir):
@@ -277,13 +372,13 @@ def segments_by_market(spark, tables_dir):
 def _surrogate(spark, tables_dir):
     # The features feed the segmentation, the forest and the scoring.
     feats = actor_features(spark, tables_dir).checkpoint(eager=True)
-    labels = segments.cluster_actors(features.standardize(feats)).labels
-    return feats, labels, explain.fit_surrogate(feats, labels, num_trees=200, seed=0)
+    clusters = segments.cluster_actors(features.standardize(feats)).labels
+    return feats, clusters, explain.fit_surrogate(feats, clusters, num_trees=200, seed=0)
 
 
 def fit_surrogate(spark, tables_dir):
-    feats, labels, model = _surrogate(spark, tables_dir)
-    return explain.surrogate_predictions(model, feats, labels)
+    feats, clusters, model = _surrogate(spark, tables_dir)
+    return explain.surrogate_predictions(model, feats, clusters)
 
 
 def shap_values(spark, tables_dir):
@@ -323,40 +418,43 @@ def workbook_validation(spark, tables_dir):
 
 
 def load_workbooks_panel(spark, tables_dir):
-    panel, _ = _workbooks.load_workbooks_panel(workbook_records(spark, tables_dir))
-    return panel
+    """Write the panel rows and the quarantine of the workbooks, and read the rows back."""
+    out = shared_dir(spark, "workbooks-panel")
+    _workbooks.save_workbooks_panel(workbook_records(spark, tables_dir), f"{out}/panel", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/panel")
 
 
 
 # Reports and whole-delivery analyses
 
 
-def build_report(spark, tables_dir):
-    from sharelens.plans.report import build_report as _build
+def _written_report(spark, tables_dir):
+    from sharelens.plans import report
 
-    return _build(actor_panel(spark, tables_dir), FIRST, MID, LAST, START, END, TOP).summary
+    path = shared_dir(spark, "metrics")
+    built = report.build_report(actor_panel(spark, tables_dir), FIRST, MID, LAST, START, END, TOP)
+    report.write_metrics(built, path)
+    return built, report.read_metrics(spark, path)
 
 
-def write_metrics(spark, tables_dir):
-    from sharelens.plans.report import build_report as _build
-    from sharelens.plans.report import read_metrics, write_metrics as _write
-    from sharelens.session import shared_dir
+def build_report(spark, tables_dir):
+    """Run every analysis, write the metrics document and return the summary."""
+    return _written_report(spark, tables_dir)[0].summary
 
-    path = shared_dir(spark, "metrics")
-    _write(_build(actor_panel(spark, tables_dir), FIRST, MID, LAST, START, END, TOP), path)
-    return read_metrics(spark, path)
+
+def write_metrics(spark, tables_dir):
+    """The metrics document of the full report, read back."""
+    return _written_report(spark, tables_dir)[1]
 
 
 def analyze_exports(spark, tables_dir):
     from sharelens.plans.markets import analyze_exports as _analyze
-    from sharelens.session import shared_dir
 
     return _analyze(spark, kpi_exports(spark, tables_dir), shared_dir(spark, "analyze-exports"), TOP)
 
 
 def analyze_workbooks(spark, tables_dir):
     from sharelens.plans.markets import analyze_workbooks as _analyze
-    from sharelens.session import shared_dir
 
     files = table(spark, tables_dir, "export_workbooks")
     return _analyze(spark, files, shared_dir(spark, "analyze-workbooks"), TOP)
@@ -512,6 +610,58 @@ FROM g WHERE gp IS NOT NULL AND gr IS NOT NULL
 """)
 
 
+def _fell_sql(value: str, periods) -> str:
+    v = {p: f"MAX({value}) FILTER (WHERE quarter = '{p}')" for p in periods}
+    falls = " AND ".join(
+        f"{v[a]} - {v[b]} > 1e-9 * GREATEST(ABS({v[a]}), ABS({v[b]}))" for a, b in zip(periods, periods[1:])
+    )
+    return f"CASE WHEN COUNT({value}) FILTER (WHERE quarter IN {tuple(periods)}) = {len(periods)} THEN {falls} END"
+
+
+_HEADLINE_QUARTERS = [f"{y}Q{q}" for y in (2021, 2022) for q in (1, 2, 3, 4)]
+
+MARKET_HEADLINES_SQL = f"""
+WITH t AS (SELECT * FROM ({MARKET_SUMMARY_BY_MARKET_SQL}) JOIN ({CONCENTRATION_BY_MARKET_SQL})
+           USING (country, kpi, quarter)),
+l AS (SELECT * FROM ({NET_ADDS_BY_MARKET_SQL}) WHERE NOT is_residual),
+g AS (SELECT country, kpi, actor, net_adds FROM l
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY country, kpi ORDER BY net_adds DESC, actor) = 1),
+d AS (SELECT country, kpi, actor, net_adds FROM l
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY country, kpi ORDER BY net_adds, actor) = 1),
+w AS (SELECT country, kpi,
+  MAX(total_subscribers) FILTER (WHERE quarter = '2021Q1') AS total_start,
+  MAX(total_subscribers) FILTER (WHERE quarter = '2022Q4') AS total_end,
+  MAX(yoy_growth) FILTER (WHERE quarter = '2022Q4') AS yoy_end,
+  {_fell_sql("yoy_growth", _HEADLINE_QUARTERS[4:])} AS slowed_each_quarter,
+  MAX(hhi) FILTER (WHERE quarter = '2021Q1') AS hhi_start,
+  MAX(hhi) FILTER (WHERE quarter = '2022Q4') AS hhi_end,
+  MAX(cr4) FILTER (WHERE quarter = '2021Q1') AS cr4_start,
+  MAX(cr4) FILTER (WHERE quarter = '2022Q4') AS cr4_end,
+  {_fell_sql("hhi", _HEADLINE_QUARTERS)} AS deconcentrated_each_quarter
+  FROM t GROUP BY country, kpi)
+SELECT w.*, g.actor AS top_gainer, g.net_adds AS top_gain, d.actor AS top_loser, d.net_adds AS top_loss
+FROM w LEFT JOIN g USING (country, kpi) LEFT JOIN d USING (country, kpi)
+"""
+
+MARKET_BRIDGE_SQL = _store_sql("""
+, q AS (SELECT country, kpi, quarter, LAG(quarter) OVER (PARTITION BY country, kpi ORDER BY quarter) AS prev
+        FROM (SELECT DISTINCT country, kpi, quarter FROM store)),
+now AS (SELECT s.*, q.prev FROM store s JOIN q USING (country, kpi, quarter) WHERE prev IS NOT NULL),
+before AS (SELECT s.country, s.kpi, s.actor, q.quarter, s.subscribers
+           FROM store s JOIN q ON s.country = q.country AND s.kpi = q.kpi AND s.quarter = q.prev),
+b AS (SELECT country, kpi, quarter, before.subscribers AS o, now.subscribers AS c
+      FROM now FULL JOIN before USING (country, kpi, quarter, actor))
+SELECT country, kpi, quarter, SUM(o)::BIGINT AS opening,
+  COALESCE(SUM(c - o) FILTER (WHERE c > o), 0)::BIGINT AS gains,
+  COALESCE(SUM(c - o) FILTER (WHERE c <= o), 0)::BIGINT AS losses,
+  COALESCE(SUM(c) FILTER (WHERE o IS NULL), 0)::BIGINT AS entrants,
+  COALESCE(-SUM(o) FILTER (WHERE c IS NULL), 0)::BIGINT AS leavers,
+  SUM(c)::BIGINT AS closing,
+  COUNT(*) FILTER (WHERE o IS NULL) AS n_entrants, COUNT(*) FILTER (WHERE c IS NULL) AS n_leavers
+FROM b GROUP BY country, kpi, quarter
+""")
+
+
 SUPPLIER_MARKET_AND_CONCENTRATION_SQL = (
     "WITH actor_panel AS (SELECT CAST(l_suppkey AS VARCHAR) AS actor, "
     "CAST(year(l_shipdate) AS VARCHAR) || 'Q' || CAST(quarter(l_shipdate) AS VARCHAR) AS quarter, "

@@ -69,9 +69,9 @@ def reject_null_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(raw: DataFrame) -> DataFrame:
-    """The quarantine list: rejected files with their counts."""
-    return reject_null_values(raw).where(~F.col("accepted"))
+def rejected_files(files: DataFrame) -> DataFrame:
+    """The quarantine list of :func:`reject_null_values`: rejected files with their counts."""
+    return files.where(~F.col("accepted"))
 
 
 def count_missing_values(df: DataFrame, column: str = "Kpi_value") -> int:
@@ -91,17 +91,13 @@ def load_panel(raw: DataFrame) -> DataFrame:
     """Panel rows of the accepted export files, one per input row, nothing summed.
 
     Repeated rows and monthly dates are kept, so (country, kpi, actor,
-    quarter) may repeat. The value is truncated toward zero. A null value in
-    an accepted file cannot happen unless the input changed under the job;
-    the guard then fails the job instead of loading a wrong panel.
+    quarter) may repeat. The value is truncated toward zero. An accepted file
+    has no missing value unless the input changed under the job; the job then
+    fails with their number instead of loading a wrong panel.
     """
     require_columns(raw, ("export_file", "sheet_row", *REQUIRED_COLUMNS))
-    accepted = reject_null_values(raw).where(F.col("accepted")).select("export_file")
-    rows = raw.join(accepted, "export_file", "left_semi")
-    value = F.when(
-        _missing_value(),
-        F.raise_error(F.concat(F.lit("Accepted export file has a missing Kpi_value: "), F.col("export_file"))),
-    ).otherwise(truncated_count("Kpi_value"))
+    accepted = reject_null_values(raw).where(F.col("accepted")).select("export_file").checkpoint(eager=True)
+    rows = assert_no_missing_values(raw.join(accepted, "export_file", "left_semi"))
     return rows.select(
         "export_file",
         "sheet_row",
@@ -109,7 +105,7 @@ def load_panel(raw: DataFrame) -> DataFrame:
         F.col("Kpi_label_corporate").alias("kpi"),
         F.col("Actor_label").alias("actor"),
         quarter_label("Fact_date").alias("quarter"),
-        value.cast("long").alias("subscribers"),
+        truncated_count("Kpi_value").alias("subscribers"),
     )
 
 

@@ -80,9 +80,16 @@ def require_columns(records: DataFrame) -> DataFrame:
     return records.where(F.col("is_header")).select("path", _missing(F.col("header")).alias("missing_columns"))
 
 
-def missing_columns_message(missing: list[str]) -> str:
-    """The error text for a workbook rejected for missing columns."""
-    return f"Missing required columns: {', '.join(sorted(missing))}"
+def rejection_message():
+    """Why a workbook was rejected, from its validation columns, as a reader of the quarantine needs it."""
+    return (
+        F.when(
+            F.col("status") == "missing_columns",
+            F.concat(F.lit("Missing required columns: "), F.array_join("missing_columns", ", ")),
+        )
+        .when(F.col("status") == "null_values", F.format_string("%d rows with missing Kpi_value", "null_values"))
+        .when(F.col("status") == "bad_values", F.format_string("%d rows with text in Kpi_value", "bad_values"))
+    )
 
 
 def workbook_validation(records: DataFrame) -> DataFrame:
@@ -138,8 +145,8 @@ def workbook_panel_rows(records: DataFrame, validation: DataFrame) -> DataFrame:
 
 
 def quarantine(validation: DataFrame) -> DataFrame:
-    """Rejected workbooks with their status and counts."""
-    return validation.where(F.col("status") != "ok")
+    """Rejected workbooks with their status, counts and error message."""
+    return validation.where(F.col("status") != "ok").withColumn("message", rejection_message())
 
 
 def load_workbooks_panel(records: DataFrame) -> tuple[DataFrame, DataFrame]:

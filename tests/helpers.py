@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pandas as pd
 
-TABLES = ("actor_panel", "kpi_exports", "export_workbooks", "lineitem")
+TABLES = ("actor_panel", "kpi_exports", "export_workbooks", "export_arrivals", "lineitem")
 
 
 def duckdb_on(folder: str) -> duckdb.DuckDBPyConnection:

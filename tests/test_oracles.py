@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sharelens.operators import attribution, concentration, features, market, merge, quality, segments
+from sharelens.operators import attribution, concentration, features, labels, market, merge, quality, segments
 from sharelens.plans import jobs
 from sharelens.sources import exports
 
@@ -39,6 +39,10 @@ CASES = {
     "duplicate_keys": (jobs.duplicate_keys, exports.DUPLICATE_KEYS_SQL),
     "qc_by_market": (jobs.qc_by_market, exports.QC_BY_MARKET_SQL),
     "merge_export_revisions": (jobs.merge_export_revisions, merge.MERGE_EXPORT_REVISIONS_SQL),
+    "store_changes": (jobs.store_changes, merge.STORE_CHANGES_SQL),
+    "harmonize_panel": (jobs.harmonize_panel, labels.HARMONIZE_PANEL_SQL),
+    "market_headlines": (jobs.market_headlines, jobs.MARKET_HEADLINES_SQL),
+    "market_bridge": (jobs.market_bridge, jobs.MARKET_BRIDGE_SQL),
     "market_summary_by_market": (jobs.market_summary_by_market, jobs.MARKET_SUMMARY_BY_MARKET_SQL),
     "market_shares_by_market": (jobs.market_shares_by_market, jobs.MARKET_SHARES_BY_MARKET_SQL),
     "quarter_leaders_by_market": (jobs.quarter_leaders_by_market, jobs.QUARTER_LEADERS_BY_MARKET_SQL),

@@ -98,7 +98,6 @@ def test_required_columns(records):
     assert missing["file:/in/good.xlsx"] == []
     assert missing["file:/in/missing.xlsx"] == ["Country_label", "Kpi_label_corporate"]
     assert missing["file:/in/nosheet.xlsx"] == sorted(workbooks.REQUIRED_COLUMNS)
-    assert workbooks.missing_columns_message(["b", "a"]) == "Missing required columns: a, b"
 
 
 def test_validation_and_quarantine(records):
@@ -109,4 +108,23 @@ def test_validation_and_quarantine(records):
     assert status["file:/in/missing.xlsx"].status == "missing_columns"
     assert status["file:/in/nosheet.xlsx"].data_rows == 0
     panel, rejected = workbooks.load_workbooks_panel(records)
-    assert panel.count() == 0 and rejected.count() == 4
+    message = {r.path: r.message for r in rejected.collect()}
+    assert panel.count() == 0 and message == {
+        "file:/in/good.xlsx": "1 rows with missing Kpi_value",
+        "file:/in/text.xlsx": "1 rows with text in Kpi_value",
+        "file:/in/missing.xlsx": "Missing required columns: Country_label, Kpi_label_corporate",
+        "file:/in/nosheet.xlsx": "Missing required columns: " + ", ".join(sorted(workbooks.REQUIRED_COLUMNS)),
+    }
+
+
+def test_phonetic_hints_are_no_part_of_a_label(spark):
+    hinted = make_workbook([HEADER, [1.0, "@@", 44561, "JP", "Paid subs", "x"]])
+    source, target = zipfile.ZipFile(io.BytesIO(hinted)), io.BytesIO()
+    with zipfile.ZipFile(target, "w") as z:
+        for name in source.namelist():
+            plain = b'<t xml:space="preserve">@@</t>'
+            reading = "<r><t>東</t></r><r><t>京</t></r><rPh sb=\"0\" eb=\"2\"><t>トウキョウ</t></rPh>".encode()
+            z.writestr(name, source.read(name).replace(plain, reading))
+    files = spark.createDataFrame([("file:/in/jp.xlsx", target.getvalue())], "path string, content binary")
+    row = workbooks.read_workbooks(workbooks.decode_workbooks(files)).first()
+    assert row.Actor_label == "東京"
