@@ -15,6 +15,8 @@ from sharelens.session import shared_dir
 
 #: A side of a join is broadcast up to this many rows or array items, counted first; above it both sides are shuffled.
 BROADCAST_ROWS = 200_000
+#: Size of the key filter of a shuffled join; 2^27 bits are 16 MB.
+FILTER_BITS = 1 << 27
 
 
 def staged(df: DataFrame) -> DataFrame:
@@ -44,14 +46,40 @@ def plain_words(text: str | Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
+def split_by_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``left`` whose ``key`` may occur in ``right``, and rows whose key surely does not.
+
+    The keys of ``right`` set bits in a table of ``FILTER_BITS``, so what is broadcast
+    never exceeds 16 MB. The more keys, the more rows may match by chance; none is missed.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bits = right.select(place.alias("_place")).groupBy(F.expr("_place div 32768").alias("_page")).agg(
+        F.bitmap_construct_agg(F.expr("_place % 32768")).alias("_bits")
+    )
+    bits = F.broadcast(staged(bits))
+    placed = left.withColumn("_place", place)
+    met = F.expr(
+        "_place div 32768 = _page and "
+        "shiftright(cast(conv(hex(substring(_bits, cast(_place % 32768 div 8 + 1 as int), 1)), 16, 10) as int),"
+        " cast(_place % 8 as int)) % 2 = 1"
+    )
+    return placed.join(bits, met, "left_semi").drop("_place"), placed.join(bits, met, "left_anti").drop("_place")
+
+
 def join_counted(left: DataFrame, right: DataFrame, on, how: str = "inner", weight: str = "1", limit: int = BROADCAST_ROWS) -> DataFrame:
     """Join a staged table, broadcasting it only if it is small.
 
     ``weight`` is an SQL expression for the size of a row, such as that of an array in it; the
-    sum over all rows must not exceed ``limit``.
+    sum over all rows must not exceed ``limit``. Above it, an inner or left join on one
+    column shuffles only those rows of ``left`` that may have a partner.
     """
-    small = (right.agg(F.sum(F.expr(weight))).first()[0] or 0) <= limit
-    return left.join(F.broadcast(right) if small else right, on, how)
+    if (right.agg(F.sum(F.expr(weight))).first()[0] or 0) <= limit:
+        return left.join(F.broadcast(right), on, how)
+    if not isinstance(on, str) or how not in ("inner", "left"):
+        return left.join(right, on, how)
+    partnered, alone = split_by_keys(left, right, on)
+    joined = partnered.join(right, on, how)
+    return joined if how == "inner" else joined.unionByName(alone, allowMissingColumns=True)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

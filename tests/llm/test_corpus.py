@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sharelens.llm import (
     chunk_dedup, decontaminate, jaccard_join, language_id, main_text, mixing, phrase_fingerprint, suffix_dedup, token_counts, toxicity,
 )
+from sharelens.llm.rows import join_counted, split_by_keys
 
 WORDS = [a + b for a in "ba de ki lo mu na po ru sa te".split() for b in "fin gor hal jem kos lun mir".split()]
 
@@ -153,3 +154,14 @@ def test_toxicity_tells_quotation_from_abuse():
     model = toxicity.train(texts, [int(i % 4 == 0) for i in range(200)])
     assert model.score("you rotter") > 0.5 and model.score("you roter") > 0.5
     assert model.score('they wrote "rotter" there') < model.score("you rotter") and model.score("") < 0.5
+
+
+def test_shuffled_join_equals_a_plain_join(spark):
+    left = spark.range(3000).selectExpr("if(id % 50 = 0, null, id % 1700) as k", "id as v")
+    right = spark.range(0, 9000, 3).selectExpr("id as k", "id * 2 as w")
+    for how in ("inner", "left"):
+        got, plain = join_counted(left, right, "k", how, limit=0), left.join(right, "k", how)
+        assert got.columns == plain.columns and got.count() == plain.count()
+        assert got.exceptAll(plain).count() == 0
+    partnered, alone = split_by_keys(left, right, "k")
+    assert partnered.count() < 1100 and partnered.count() + alone.count() == 3000
