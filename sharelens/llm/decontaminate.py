@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents.
 
-Rare word n-grams of the benchmark lead from a document to the items it may
-hold; a Smith-Waterman alignment of words then scores how much of an item the
-document repeats in order, so edited and paraphrased copies count too.
+Word n-grams of the benchmark lead from a document to the items it may hold; a
+Smith-Waterman alignment of words then scores how much of an item the document
+repeats in order, so edited and paraphrased copies count too.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sharelens.llm import kernels
 from sharelens.llm.rows import join_counted, plain_words, row_key, staged
@@ -32,16 +31,17 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("item"), column], ["item", "item_words"])
 
 
-def _find(items: pa.Table, n: int):
-    """Windows of documents that share n-grams with an item: their words and the n-grams."""
+def _find(items: pa.Table, n: int, min_score: float):
+    """Scores of the passages of documents that share n-grams with an item."""
     words = items.column("item_words").combine_chunks()
-    bounds = np.concatenate([[0], np.cumsum(words.value_lengths())]).astype(np.int64)
-    seeds, seed_bounds = kernels.shingle_hashes(words.flatten().to_numpy().view(np.uint64), bounds, n)
+    item_bounds = np.concatenate([[0], np.cumsum(words.value_lengths())]).astype(np.int64)
+    item_words = words.flatten().to_numpy().view(np.uint64)
+    seeds, seed_bounds = kernels.shingle_hashes(item_words, item_bounds, n)
     owner = np.repeat(np.arange(len(items)), np.diff(seed_bounds))
     place = np.arange(len(seeds)) - seed_bounds[owner]
     order = np.argsort(seeds, kind="stable")
     seeds, owner, place = seeds[order], owner[order], place[order]
-    names, sizes = items.column("item").to_numpy(), np.diff(bounds)
+    names = items.column("item").to_numpy()
     known = np.zeros(1 << 22, bool)
     known[seeds >> np.uint64(42)] = True
 
@@ -60,25 +60,25 @@ def _find(items: pa.Table, n: int):
                 for at, a, b in zip(maybe[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist(), strict=True):
                     i = int(np.searchsorted(gram_bounds, at, side="right")) - 1
                     for k in range(a, b):
-                        hits[i, owner[k]].append((at - gram_bounds[i], place[k], grams[at]))
+                        hits[i, owner[k]].append((at - gram_bounds[i], place[k]))
                 for (i, item), found in hits.items():
-                    size, start = int(sizes[item]), 0
+                    wanted = item_words[item_bounds[item] : item_bounds[item + 1]]
+                    size, start = len(wanted), 0
+                    room = int((1 - min_score) * size)  # more words put in or left out cost too much
                     for stop in range(1, len(found) + 1):
                         # Hits further apart than two lengths of the item are separate copies.
                         if stop < len(found) and found[stop][0] - found[stop - 1][0] <= 2 * size:
                             continue
-                        begins = [p - q for p, q, _ in found[start:stop]]
-                        a = max(0, min(begins) - size // 2) + bounds[i]
-                        b = min(bounds[i + 1], max(begins) + size + size // 2 + bounds[i])
-                        grams_found = np.unique(np.array([g for *_, g in found[start:stop]], np.uint64))
-                        out.append((document[first + i], names[item], text[a:b].view(np.int64), grams_found.view(np.int64)))
+                        begins = [p - q for p, q in found[start:stop]]
+                        a = max(0, min(begins) - room) + bounds[i]
+                        b = min(bounds[i + 1], max(begins) + size + room + bounds[i])
                         start = stop
+                        # No alignment scores more than the item's words that the passage has at all.
+                        if np.isin(wanted, text[a:b]).sum() >= min_score * size and (score := align(text[a:b], wanted)) >= min_score:
+                            out.append((document[first + i], names[item], score))
             if out:
-                columns = list(zip(*out, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0]), pa.array(columns[1]), *(pa.array(list(c), pa.list_(pa.int64())) for c in columns[2:])],
-                    ["document", "item", "passage", "seeds"],
-                )
+                columns = [pa.array(c) for c in zip(*out, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["document", "item", "score"])
 
     return find
 
@@ -95,21 +95,16 @@ def align(passage: np.ndarray, item: np.ndarray) -> float:
     return best / max(len(item), 1)
 
 
-@F.arrow_udf(T.DoubleType())
-def _score(passage: pa.Array, item: pa.Array) -> pa.Array:
-    return pa.array([align(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(passage, item, strict=True)], pa.float64())
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id",
                     item_text: str = "text", n: int = 5, min_score: float = 0.5) -> DataFrame:
     """``(id, document, item, score)`` of every document and benchmark item it holds a copy of.
 
     ``score`` is the share of the item's words that an alignment finds in the
     document, less changes and gaps; pairs below ``min_score`` are left out.
-    A pair is aligned if the document has one of the rarer half of the item's n-grams, by
-    the number of documents that hold them, so a passage found everywhere is found like any
-    other. Null and empty texts match nothing; an item of fewer than ``n`` words only
-    matches texts that consist of it. Rows with equal id and text are one document.
+    Every passage that shares ``n`` consecutive words with an item is compared with it,
+    however many documents hold the same words. Null and empty texts match nothing; an item
+    of fewer than ``n`` words only matches texts that consist of it. Rows with equal id and
+    text are one document.
     """
     items = benchmark.select(F.xxhash64(item, item_text).alias("item"), F.col(item).alias("_item"), plain_words(item_text).alias("words"))
     named = staged(items.where("words <> ''").dropDuplicates(["item"]))
@@ -120,18 +115,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     found = []
     for k in range(passes):
         block = hashed.where(F.pmod("item", F.lit(passes)) == k).toArrow()
-        found.append(keyed.mapInArrow(_find(block, n), "document long, item long, passage array<long>, seeds array<long>"))
-    hits = staged(reduce(DataFrame.union, found))
-
-    spread = hits.select("item", "document", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(F.count("*").alias("documents"))
-    rarer = F.percent_rank().over(Window.partitionBy("item").orderBy("documents"))
-    rare = spread.withColumn("rank", rarer).where("rank <= 0.5").groupBy("item").agg(F.collect_list("seed").alias("rare"))
-    wanted = staged(hashed.join(rare, "item"))
-    scored = (staged(
-        join_counted(hits, wanted, "item", weight="size(item_words)").where(F.arrays_overlap("seeds", "rare"))
-        .select("document", "item", _score("passage", "item_words").alias("score")).where(F.col("score") >= min_score)
-        .groupBy("document", "item").agg(F.max("score").alias("score")).join(named.select("item", F.col("_item").alias(item)), "item")
-        .select("document", item, "score"))
+        found.append(keyed.mapInArrow(_find(block, n, min_score), "document long, item long, score double"))
+    scored = staged(
+        reduce(DataFrame.union, found).groupBy("document", "item").agg(F.max("score").alias("score"))
+        .join(named.select("item", F.col("_item").alias(item)), "item").select("document", item, "score")
     )
     ids = docs.select(F.col(id), row_key(id, text).alias("document"))
     return join_counted(ids, scored, "document").select(id, "document", item, "score").distinct()

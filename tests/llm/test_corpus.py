@@ -94,6 +94,16 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontaminate.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_edited_benchmark_passage_is_found_beside_exact_copies(spark):
+    item = prose(13, 40)
+    edited = item.split()
+    edited[3:34:6] = ["changed"] * 6
+    docs = spark.createDataFrame([(1, item), (2, prose(14, 30) + " " + " ".join(edited)), (3, item + " end")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    leaks = {r.doc_id: r.score for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
+    assert leaks == {1: 1.0, 2: pytest.approx(0.7), 3: 1.0}
+
+
 def test_mix_meets_water_filled_targets(spark):
     rows = [(i, s, n) for i, (s, n) in enumerate([("a", 10)] * 5 + [("b", 40)] * 20 + [(None, 30)] * 9 + [("empty", 0)])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
