@@ -32,22 +32,23 @@ FUZZY_LENGTH = 5
 class TermAutomaton:
     """Finds the lexicon term of a word, with at most one edit.
 
-    A term ending in ``*`` is a stem and matches any ending. States are sets of
+    A term ending in ``*`` is a stem and matches any ending; the ``*`` is a trie node
+    of its own, so that a word and its stem can both be terms. States are sets of
     trie nodes with the edits spent on them; they are built as words ask for them.
     """
 
     def __init__(self, terms: dict[str, float]):
         self.children: list[dict[str, int]] = [{}]
-        self.term: list[tuple[str, bool] | None] = [None]
+        self.term: list[str | None] = [None]
         for term in terms:
             node = 0
-            for letter in term.rstrip("*"):
+            for letter in term:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.term.append(None)
                 node = self.children[node][letter]
-            self.term[node] = (term, term.endswith("*"))
+            self.term[node] = term
         self.states: list[frozenset] = []
         self.numbers: dict[frozenset, int] = {}
         self.ends: list[tuple[str, int] | None] = []
@@ -56,15 +57,14 @@ class TermAutomaton:
 
     def _state(self, reached: set[tuple[int, int]]) -> int:
         """Number of a state, with the terms that end in it; a letter of the trie may be skipped for one edit."""
-        reached = reached | {(child, 1) for node, edits in reached if not edits for child in self.children[node].values()}
+        reached = reached | {(child, int(letter != "*")) for node, edits in reached if not edits for letter, child in self.children[node].items()}
         state = frozenset(reached)
         if state not in self.numbers:
-            found = [(edits, self.term[node]) for node, edits in state if self.term[node]]
-            found = [(edits, term) for edits, (term, stem) in found if not edits or (len(term) >= FUZZY_LENGTH and not stem)]
-            best = min(found, default=None)
+            found = [(edits, term.endswith("*"), term) for node, edits in state if (term := self.term[node])]
+            best = min((f for f in found if not f[0] or (len(f[2]) >= FUZZY_LENGTH and not f[1])), default=None)
             self.numbers[state] = len(self.states)
             self.states.append(state)
-            self.ends.append((best[1], best[0]) if best else None)
+            self.ends.append((best[2], best[0]) if best else None)
         return self.numbers[state]
 
     def _move(self, number: int, letter: str) -> int:
@@ -75,7 +75,7 @@ class TermAutomaton:
             if not edits:
                 reached.add((node, 1))
                 reached |= {(child, 1) for child in self.children[node].values()}
-            if not edits and self.term[node] and self.term[node][1]:
+            if not edits and (self.term[node] or "").endswith("*"):
                 reached.add((node, 0))  # a stem goes on with any letter
         self.moves[number, letter] = to = self._state(reached) if reached else -1
         return to
@@ -91,12 +91,20 @@ class TermAutomaton:
         return self.ends[state]
 
 
+def _stems(words: set[str]) -> set[str]:
+    return {w[:k] + "*" for w in words for k in range(4, min(len(w), 10))}
+
+
 def learn_terms(texts: list[str], toxic: list[int]) -> dict[str, float]:
-    """Words, and stems with ``*``, that mark toxic texts, with the logarithm of how much likelier they are there."""
+    """Words, and stems with ``*``, that mark toxic texts, with the logarithm of how much likelier they are there.
+
+    A word stays beside its stem, because only whole words are found misspelled. A stem is as
+    long as the forms of its words allow; misspellings of a term do not shorten it.
+    """
     seen, total = {0: Counter(), 1: Counter()}, Counter(toxic)
-    for text, label in zip(texts, toxic, strict=True):
-        words = set(WORD.findall(text.lower()))
-        seen[label].update(words | {w[:k] + "*" for w in words for k in range(4, min(len(w), 10))})
+    words = [set(WORD.findall(text.lower())) for text in texts]
+    for found, label in zip(words, toxic, strict=True):
+        seen[label].update(found | _stems(found))
     strength, share = {}, total[1] / len(toxic)
     for term, count in seen[1].items():
         clean = seen[0][term]
@@ -106,13 +114,21 @@ def learn_terms(texts: list[str], toxic: list[int]) -> dict[str, float]:
         surprise = count * np.log(own / share) + (clean * np.log((1 - own) / (1 - share)) if clean else 0)
         if ratio >= 5 and surprise > np.log(len(seen[1])) + 1:
             strength[term] = float(np.log(ratio))
-    chosen: dict[str, float] = {}
-    for term in sorted(strength, key=lambda t: (len(t.rstrip("*")), t)):
-        letters = term.rstrip("*")
-        longer = any(t != term and t.startswith(letters) and seen[1][t] == seen[1][term] for t in strength)
-        covered = any(letters[:k] + "*" in chosen for k in range(4, len(letters) + 1))
-        if not covered and not (longer and term.endswith("*")):
-            chosen[term] = strength[term]
+    chosen = {term: s for term, s in strength.items() if not term.endswith("*")}
+    spelled = TermAutomaton(chosen)
+    # An edit of the last letter is taken for another form of the word.
+    slips = {w for w in seen[1] if w[-1] != "*" and (m := spelled.match(w)) and m[1] and w[-1] == m[0][-1]}
+    forms = Counter({term: seen[1][term] for term in chosen})
+    for found, label in zip(words, toxic, strict=True):
+        if label:
+            forms.update(_stems(found - slips))
+    for stem in sorted(strength.keys() - chosen.keys(), key=lambda t: (len(t), t)):
+        letters = stem[:-1]
+        longer = any(t != stem and t.startswith(letters) and forms[t] == forms[stem] for t in strength)
+        covered = any(letters[:k] + "*" in chosen for k in range(4, len(letters)))
+        if forms[stem] and not covered and not longer:
+            # The stem has seen more texts than each of its words, so its strength holds for them too.
+            chosen |= {term: strength[stem] for term in [stem, *chosen] if term.startswith(letters)}
     return chosen
 
 
@@ -182,7 +198,8 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     alike = {0: Counter(), 1: Counter()}
     for text, label in zip(texts, toxic, strict=True):
         alike[label].update(w for w in set(WORD.findall(text.lower())) if (m := model.match(w)) and m[1])
-    model.harmless, model.cache = frozenset(alike[0]), {}
+    # A clean text is to be judged as if new, so words that only it holds still look misspelled.
+    model.harmless, model.cache = frozenset(w for w, count in alike[0].items() if count > 1), {}
     rows, labels = [], []
     for text, label in zip(texts, toxic, strict=True):
         rows.append(model.evidence(text))
@@ -196,7 +213,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + 0.1 * weights
         weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
-    model.weights = weights
+    model.weights, model.harmless, model.cache = weights, frozenset(alike[0]), {}
     return model
 
 

@@ -166,6 +166,16 @@ def test_toxicity_tells_quotation_from_abuse():
     assert model.score('they wrote "rotter" there') < model.score("you rotter") and model.score("") < 0.5
 
 
+def test_misspelled_terms_in_training_texts_keep_the_term_open_to_edits():
+    # Made-up insults; one toxic text holds only a misspelled form and one an inflected form.
+    forms = ["blunderer"] * 53 + ["blundrer", "blunderers"]
+    texts = [prose(i, 40) + (f" you {forms[i // 4]} " if i % 4 == 0 else " ") + prose(i + 500, 20) for i in range(220)]
+    model = toxicity.train(texts, [int(i % 4 == 0) for i in range(220)])
+    assert model.match("blunderer") == ("blunderer", 0) and model.match("blunderers")[1] == 0
+    assert model.match("bunderer") == ("blunderer", 1) and model.score("bunderer you") > 0.5
+    assert model.match("blundell") is None
+
+
 def test_shuffled_join_equals_a_plain_join(spark):
     left = spark.range(3000).selectExpr("if(id % 50 = 0, null, id % 1700) as k", "id as v")
     right = spark.range(0, 9000, 3).selectExpr("id as k", "id * 2 as w")
