@@ -1,14 +1,16 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of a page becomes a line. The lengths of the
-lines are summed over a sliding window; the main text begins where the sums
-surge and ends where they dive to nothing.
+lines, less their link text, are summed over a sliding window; the main text begins
+where the sums surge and ends where they dive to nothing. Elements then tell what
+within it, or at its edges, is something else.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -26,57 +28,140 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that hold no main text.
-SIDE = frozenset("head title nav footer aside form button select option dialog menu".split())
-#: Names in class, id and role that mark an element as no main text.
+#: Elements whose end tag may be missing: the next of them ends the one before.
+LOOSE = frozenset("p li dt dd tr td th option a".split())
+#: Elements that are one line of the element around them.
+LINES = frozenset("p br hr h1 h2 h3 h4 h5 h6".split())
+#: Elements that never hold main text.
+SIDE = frozenset("head title nav footer aside button select option dialog menu".split())
+#: Names in class, id and role that mark an element as no main text, unless it encloses the article.
 SIDE_NAME = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer"""
+    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer"""
     r"""|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""",
     re.IGNORECASE,
 )
 WINDOW = 3
+#: Characters in a window that make a surge; on a page with less, its fullest window does.
+SURGE = 86
+#: Elements nested deeper than this stand beside each other instead.
+DEPTH = 256
 
 
-def page_lines(html: str) -> tuple[list[str], list[int]]:
-    """Text of every block in page order, and how much of it counts: nothing in side elements."""
-    lines, counts = [], []
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element with the text in it: characters outside side elements, and lines."""
+
+    name: str
+    parent: Element | None
+    side: str = ""
+    depth: int = 0
+    chars: int = 0
+    lines: int = 0
+    headed: bool = False
+
+    def around(self) -> Iterator[Element]:
+        """The element and all that enclose it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+@dataclass(eq=False, slots=True)
+class Line:
+    """Text of a block, its length less the link text, and the element it stands in."""
+
+    text: str
+    chars: int
+    element: Element
+    heading: bool
+
+
+def page_lines(html: str) -> list[Line]:
+    """The text of every block in page order."""
+    lines: list[Line] = []
     text: list[str] = []
-    side: list[str] = []
-    article = 0
+    linked = 0
+    top = Element("html", None)
 
     def close() -> None:
+        nonlocal linked
         line = " ".join(unescape("".join(text)).split())
-        text.clear()
         if line:
-            lines.append(line)
-            counts.append(0 if side else len(line))
+            element = top
+            while element.parent and not element.side and (element.name in LINES or element.name in INLINE):
+                element = element.parent
+            heading = any(e.name in LINES and e.name[0] == "h" for e in top.around())
+            lines.append(Line(line, max(0, len(line) - 2 * linked), element, heading))
+        text.clear()
+        linked = 0
 
     for token in TOKEN.finditer(html):
         end, name, attributes, words = token.group(2, 3, 4, 5)
         if words is not None:
             text.append(words)
+            if any(e.name == "a" for e in top.around()):
+                linked += len(" ".join(unescape(words).split()))
             continue
         if name is None:
             continue
         name = name.lower()
-        if name not in INLINE or (side and name == side[0]) or SIDE_NAME.search(attributes):
+        named = bool(attributes and SIDE_NAME.search(attributes))
+        if name not in INLINE or named or (end and top.side and name == top.name):
             close()
-        if name in VOID:
+        if name in VOID or name in ("html", "body"):
+            continue
+        if end:
+            opened = next((e for e in top.around() if e.name == name and e.parent), None)
+            # The end of an inline element does not end the blocks in it.
+            if opened and (name not in INLINE or all(e.name in INLINE for e in _between(top, opened))):
+                top = opened.parent
             continue
-        if name in ("article", "main"):
-            article = max(0, article + (-1 if end else 1))
-            if end:
-                side.clear()  # an element left open ends with its article
-        if side:
-            # Only elements of the same name can end the side element they are in.
-            if name == side[0]:
-                side.pop() if end else side.append(name)
-        elif not end and name not in ("html", "body", "article", "main") and (
-            name in SIDE or (name == "header" and not article) or SIDE_NAME.search(attributes)
-        ):
-            side.append(name)
+        if name in INLINE and name != "a" and not named and not top.side:
+            continue
+        if name not in INLINE:
+            # A block ends the paragraph before it, with whatever was left open there.
+            top = next((e.parent for e in top.around() if e.name == "p"), top)
+        if name in LOOSE and top.name == name:
+            top = top.parent
+        whole = name in ("article", "main")
+        inside = any(e.name in ("article", "main") for e in top.around())
+        side = "always" if name in SIDE else "maybe" if not whole and (named or name == "form" or (name == "header" and not inside)) else ""
+        if top.depth == DEPTH:
+            top = top.parent
+        top = Element(name, top, side, top.depth + 1)
+        if name == "h1" or (whole and not named):
+            for element in top.around():
+                element.headed = True
     close()
-    return lines, counts
+    return lines
+
+
+def _between(inner: Element, outer: Element) -> Iterator[Element]:
+    for element in inner.around():
+        if element is outer:
+            return
+        yield element
+
+
+def _without_sides(lines: list[Line]) -> list[Line]:
+    """Lines outside side elements; an element that encloses the article is none, whatever its name."""
+    while True:
+        kept, aside = [], {}
+        for line in lines:
+            sides = [e for e in line.element.around() if e.side]
+            if not sides:
+                kept.append(line)
+            elif all(e.side == "maybe" for e in sides):
+                aside[sides[-1]] = aside.get(sides[-1], 0) + line.chars
+        rest = sum(line.chars for line in kept)
+        around = {e.name for line in kept if line.chars for e in line.element.around()}
+        wrapper = max(aside, key=aside.get, default=None)
+        if "article" in around or not wrapper or aside[wrapper] <= rest:
+            return kept
+        if not wrapper.headed and ("main" in around or not aside[wrapper] >= SURGE > rest):
+            return kept
+        wrapper.side = ""
 
 
 def main_text(html: str | None, window: int = WINDOW) -> str:
@@ -85,19 +170,43 @@ def main_text(html: str | None, window: int = WINDOW) -> str:
     Lines between the surge and the dive stay however short they are, but for those
     of side elements. If the text surges more than once, every part is kept.
     """
-    lines, counts = page_lines(html or "")
-    sums = np.convolve(counts, np.ones(window, int)) if counts else np.empty(0)
-    kept, reading = [], False
-    for i, line in enumerate(lines):
-        if not reading and counts[i] and sums[i : i + window].max() > 0:
-            reading = True  # surge
-        if reading and counts[i]:
-            kept.append(line)
-        if reading and not sums[min(i + window - 1, len(sums) - 1)]:
-            reading = False  # dive
+    lines = _without_sides(page_lines(html or ""))
+    counts = np.array([line.chars for line in lines], int)
+    full = np.flatnonzero(counts)
+    if not len(full):
+        return ""
+    for line in lines:
+        for element in line.element.around():
+            element.chars += line.chars
+            element.lines += 1
+    sums = np.convolve(counts, np.ones(window, int))
+    surge = min(SURGE, sums.max())
+    kept: list[str] = []
+    # A window without text lies between two parts: there the sums dive to nothing.
+    for part in np.split(full, np.flatnonzero(np.diff(full) > window) + 1):
+        first, last = int(part[0]), int(part[-1])
+        while first < last and _apart(lines[first], lines[first + 1], surge):
+            first += 1
+        while first < last and _apart(lines[last], lines[last - 1], surge):
+            last -= 1
+        if sums[first : last + window].max() >= surge or _article(lines[first]):
+            kept += [line.text for line in lines[first : last + 1]]
     return " ".join(kept)
 
 
+def _article(line: Line) -> bool:
+    return any(e.name == "article" for e in line.element.around())
+
+
+def _apart(line: Line, inner: Line, surge: int) -> bool:
+    """Whether a line at the edge is a notice or link list of its own rather than the article's first or last line."""
+    own, next_to = line.element, inner.element
+    if line.heading or _article(line) or own.chars >= surge or own in next_to.around():
+        return False
+    # Paragraphs may each have an element of their own.
+    return not (own.lines == next_to.lines == 1 and own.parent is next_to.parent)
+
+
 @F.arrow_udf(T.StringType())
 def extract_main_text(html: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Main text of a column of pages; null counts as an empty page."""

@@ -129,6 +129,27 @@ def test_main_text_leaves_side_elements_out():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_surges_above_plain_menus_and_notices():
+    words = [prose(i, 30) for i in range(20, 23)]
+    article = f"<h1>Head</h1><p>{words[0]}<p>Short.<p>{words[1]} <a href=x>more</a><p>{words[2]}</p><p>End."
+    text = f"Head {words[0]} Short. {words[1]} more {words[2]} End."
+    menu = "<ul>" + "".join(f"<li><a href=/{w}>{w}</a>" for w in WORDS[:8]) + "</ul>"
+    around = f"<div>Prices in euros</div>{menu}<div>We set cookies</div>", f"<div>All rights reserved</div><div>{menu}</div>"
+    for page in (
+        f"<div>{article}</div>", f"<article>{article}</article>", f"<div class='layout has-sidebar'><div>{article}</div></div>",
+        f"<div class='page social'><nav>x</nav><div>{article}</div><div class=sidebar>Side</div></div>",
+    ):
+        assert main_text.main_text(f"<body>{around[0]}{page}{around[1]}</body>") == text, page
+        assert main_text.main_text(f"<body><form action=/>{around[0]}{page}{around[1]}</form></body>") == text, page
+    assert main_text.main_text(f"<form><div class=social-page><article>{article}</article></div></form>") == text
+    assert main_text.main_text(f"<main><h1>Hi</h1><p>Short.</main><div class=ad>{words[0]}</div>") == "Hi Short."
+    assert main_text.main_text("<div>" * 5000 + article) == text
+    comments = f"<div id=comments><p>{prose(23, 300)}</p></div>"
+    assert main_text.main_text(f"<body><div>{article}</div>{comments}</body>") == text
+    blocks = "".join(f"<div>{w}</div>" for w in ["Start.", *words, "Stop."])
+    assert main_text.main_text(f"<body>{menu}<div>{blocks}</div></body>") == " ".join(["Start.", *words, "Stop."])
+
+
 def test_tokens_of_sections_add_up():
     assert token_counts.section_tokens(np.array([3, 4, 2, 1]), np.array([0, 5, 10])).tolist() == [2, 2]
     assert token_counts.section_tokens(np.array([9, 1]), np.array([0, 2, 8, 10])).tolist() == [0, 1, 1]
