@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, language_id, main_text, mixing, suffix_dedup, token_counts, toxicity
-from sharelens.llm.rows import staged
+from sharelens.llm.rows import join_counted, labelled_sample, staged
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,7 +80,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    # Labels are chosen by id, so that only the texts of chosen ones are fetched.
+    known = docs.where("text is not null").select("doc_id").join(labels, "doc_id")
+    chosen = staged(labelled_sample(known, "doc_id", "toxic", toxicity.PER_LABEL))
+    model = toxicity.fit_toxicity(join_counted(docs, chosen, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

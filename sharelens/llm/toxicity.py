@@ -27,6 +27,8 @@ QUOTES = {'"': '"', "“": "”", "«": "»", "„": "“", "‘": "’"}
 CONTEXT, QUOTED = 80, 0.25
 #: Terms shorter than this must be spelled right.
 FUZZY_LENGTH = 5
+#: About so many documents of each label are learned from.
+PER_LABEL = 1500
 
 
 class TermAutomaton:
@@ -222,7 +224,7 @@ def _misspelled(word: str, model: ToxicityModel) -> str:
     return word[:2] + word[3:] if found and not found[1] and len(word) >= FUZZY_LENGTH and not found[0].endswith("*") else word
 
 
-def fit_toxicity(labelled: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic", per_label: int = 1500) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic", per_label: int = PER_LABEL) -> ToxicityModel:
     """Train on about ``per_label`` documents of each label; without both labels every score is that of a clean text."""
     sample = labelled_sample(labelled.select(id, text, toxic).where(F.col(text).isNotNull()), id, toxic, per_label).toPandas()
     sample = sample.sort_values([id, text])
