@@ -6,12 +6,14 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, language_id, main_text, mixing, suffix_dedup, token_counts, toxicity
+from sharelens.llm import chunk_dedup, decontaminate, jaccard_join, language_id, main_text, mixing, suffix_dedup, token_counts, toxicity, warc
 from sharelens.llm.rows import join_counted, labelled_sample, staged
+from sharelens.session import shared_dir
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -98,3 +100,14 @@ def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every line of every document, in the vocabulary that ``TOKENIZER_DIR`` holds."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_counts.count_section_tokens(_table(spark, tables_dir, "documents"), ranks)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What web archives of all pages hold, read back from their bundles."""
+    pages = _table(spark, tables_dir, "pages")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    index = warc.write_archive(pages, shared_dir(spark, "warc"), date)
+    return warc.read_archive(index).select(
+        F.col("record").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
