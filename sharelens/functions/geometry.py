@@ -1,4 +1,4 @@
-"""NumPy kernels that run inside Spark tasks for segmentation.
+"""NumPy kernels that run inside Spark tasks for silhouettes.
 
 Spark partitions and shuffles the points; these functions only do the dense
 arithmetic on one Arrow batch or one block pair at a time. They depend on
@@ -10,115 +10,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def uniform(seed_hash: np.ndarray, stream: int) -> np.ndarray:
-    """Deterministic uniforms in (0, 1) from per-point hashes and a stream number.
-
-    A SplitMix64 finaliser over ``hash + stream * golden``; the same point and
-    stream always give the same number, whatever the partitioning.
-    """
-    with np.errstate(over="ignore"):
-        z = seed_hash.astype(np.uint64) + np.uint64(stream) * np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-
-
-def squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """``(n, *shape)`` squared distances from points ``x (n, d)`` to ``centers (*shape, d)``."""
-    diff = x.reshape((x.shape[0],) + (1,) * (centers.ndim - 1) + (x.shape[1],)) - centers[None]
-    return np.einsum("...d,...d->...", diff, diff)
-
-
-def kmeans_partial_sums(batches, feature_cols, centers_by_market, chunk: int = 2048):
-    """One Lloyd step for every configuration of every market in the batches.
-
-    ``centers_by_market[m]`` is ``(configs, k_max, d)`` with NaN rows where a
-    configuration has fewer centres or needs no step; points go to their nearest
-    centre (the lowest index on a tie). Yields counts, coordinate sums and
-    squared-distance costs per (market, config, cluster).
-    """
-    for pdf in batches:
-        for m, part in pdf.groupby("_m", sort=False):
-            centers = centers_by_market[int(m)]
-            live = np.flatnonzero(~np.isnan(centers[:, 0, 0]))
-            if not len(live):
-                continue
-            centers = np.where(np.isnan(centers[live]), np.inf, centers[live])
-            cells = centers.shape[0] * centers.shape[1]
-            x_all = part[feature_cols].to_numpy(dtype=np.float64)
-            totals = np.zeros((2 + x_all.shape[1], cells))
-            for lo in range(0, len(x_all), chunk):
-                x = x_all[lo : lo + chunk]
-                d2 = squared_distances(x, centers)
-                label = d2.argmin(axis=2)
-                cell = (np.arange(len(live)) * centers.shape[1] + label).ravel()
-                weights = [np.ones(len(cell)), np.take_along_axis(d2, label[..., None], axis=2).ravel()]
-                weights += [np.repeat(column, len(live)) for column in x.T]
-                totals += [np.bincount(cell, w, cells) for w in weights]
-            used = np.flatnonzero(totals[0])
-            config, cluster = np.divmod(used, centers.shape[1])
-            columns = {"_m": np.full(len(used), m, np.int32), "cfg": live[config].astype(np.int32), "cluster": cluster.astype(np.int32)}
-            names = ["n", "cost", *(f"s{j}" for j in range(x_all.shape[1]))]
-            yield pd.DataFrame(columns | dict(zip(names, totals[:, used])))
-
-
-def kmeanspp_candidates(batches, feature_cols, chosen_by_market, streams_by_market, round_no):
-    """One k-means++ seeding round by an exponential race.
-
-    A point's key is ``-log(u) / D^2``, where ``D`` is its distance to the
-    centres chosen so far (1 in the first round); the smallest key over all
-    points is a draw with probability proportional to ``D^2``. Yields each
-    batch's best candidate per (market, config); Spark takes the global best.
-    """
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        rows = []
-        for m, part in pdf.groupby("_m", sort=False):
-            chosen = chosen_by_market[int(m)]
-            streams = streams_by_market[int(m)]
-            x = part[feature_cols].to_numpy(dtype=np.float64)
-            h = part["_h"].to_numpy().astype(np.int64).view(np.uint64)
-            actors = part["actor"].to_numpy()
-            for c, stream in enumerate(streams):
-                if stream is None:
-                    continue
-                if round_no == 0:
-                    w = np.ones(len(x))
-                else:
-                    w = squared_distances(x, chosen[c][:round_no]).min(axis=1)
-                u = uniform(h, stream * 64 + round_no)
-                with np.errstate(divide="ignore"):
-                    key = np.where(w > 0, -np.log(u) / w, np.inf)
-                order = np.lexsort((actors, key))
-                i = order[0]
-                rows.append((int(m), c, float(key[i]), actors[i], *x[i]))
-        if rows:
-            cols = ["_m", "cfg", "key", "actor"] + [f"x{j}" for j in range(len(feature_cols))]
-            yield pd.DataFrame(rows, columns=cols)
-
-
-def kmeans_assign(batches, feature_cols, out_cols, centers_by_key):
-    """Label every point with its nearest centre for each chosen (market, k)."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        parts = []
-        for m, part in pdf.groupby("_m", sort=False):
-            x = part[feature_cols].to_numpy(dtype=np.float64)
-            for k, centers in centers_by_key.get(int(m), {}).items():
-                label = squared_distances(x, centers).argmin(axis=1)
-                out = part[out_cols].copy()
-                out["k"] = k
-                out["cluster"] = label.astype(np.int32)
-                parts.append(out)
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
-
 
 def silhouette_block_sums(pdf: pd.DataFrame, feature_cols, key_cols, chunk: int = 256) -> pd.DataFrame:
     """Distance sums from the query points of one block pair to each reference cluster.
@@ -161,18 +52,3 @@ def silhouette_block_sums(pdf: pd.DataFrame, feature_cols, key_cols, chunk: int
     for c, v in keys.items():
         res[c] = v
     return res[[*key_cols, "actor", "labeling", "cluster", "ref_cluster", "dist_sum"]]
-
-
-def candidate_ks(spec, market: tuple, n: int) -> list[int]:
-    """Candidate k for a market from a plain rule ``(kind, value)``.
-
-    ``("bounds", (k_min, k_max))`` gives ``k_min..min(k_max, n - 1)``,
-    ``("list", ks)`` the same list everywhere, ``("dict", {market: ks})`` a
-    list per market key tuple.
-    """
-    kind, value = spec
-    if kind == "bounds":
-        return list(range(value[0], min(value[1], n - 1) + 1))
-    if kind == "dict":
-        return list(value.get(market, []))
-    return list(value)

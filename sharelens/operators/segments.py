@@ -1,14 +1,5 @@
 """Growth segmentation: k-means, Euclidean silhouette and the choice of k.
 
-k-means
-    Every (market, k, start) configuration is fitted in the same passes over
-    the points, whatever the size of a market: one job per seeding round
-    (k-means++ by an exponential race) and one job per Lloyd step. Each pass maps the Arrow batches of the
-    persisted points through a NumPy kernel that emits per-cluster partial
-    sums, which Spark aggregates; only centres (markets x configurations x k
-    rows) reach the Spark driver. Random draws hash the actor and the seed, so the
-    result does not depend on the partitioning.
-
 Silhouette
     The exact silhouette needs every pairwise distance. Points are hashed
     into blocks of bounded size and each (query block, reference block) pair
@@ -16,7 +7,8 @@ Silhouette
     cluster, never pairs. The sampled variant scores a hash-chosen sample
     against all points with the same tiles.
 
-Clusters are renumbered 0..k-1 by size descending, then by smallest actor.
+k-means itself is in :mod:`sharelens.operators.kmeans`. Clusters are numbered 0..k-1 by
+size descending, then by smallest actor.
 """
 
 from __future__ import annotations
@@ -25,7 +17,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, Window
@@ -35,7 +26,9 @@ from pyspark.sql import types as T
 from sharelens.functions import geometry
 from sharelens.operators import ordering
 from sharelens.operators.features import FEATURES
-from sharelens.session import attach
+from sharelens.operators.kmeans import KMeansFit
+from sharelens.operators.kmeans import kmeans as fit_kmeans
+from sharelens.session import attach, staged
 
 register_pickle_by_value(geometry)
 
@@ -61,8 +54,11 @@ def cluster_centers(features: DataFrame, labels: DataFrame, by: Sequence[str] =
 
 def cluster_membership(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each actor's cluster and the size of that cluster."""
-    sizes = labels.groupBy(*by, "cluster").agg(F.count("*").alias("size"))
-    return labels.join(sizes, [*by, "cluster"], "inner").select(*by, "actor", "cluster", "size")
+    sizes = labels.groupBy(*by, "cluster").agg(F.count("*").alias("size")).groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("cluster", "size"))).alias("_sizes")
+    )
+    # One map a market, so that no shuffle of the actors hangs on the few cluster numbers.
+    return attach(labels, sizes, by).select(*by, "actor", "cluster", F.col("_sizes")[F.col("cluster")].alias("size"))
 
 
 def segment_points(features: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -251,175 +247,22 @@ def silhouette_sampled(
     )
 
 
-# k-means
-
-
-@dataclass
-class KMeansFit:
-    """Result of fitting every candidate k in every market.
-
-    ``costs`` has one row per (market, k, start); ``labels`` the renumbered
-    cluster of every point for the best start of each (market, k).
-    """
-
-    costs: DataFrame
-    labels: DataFrame
-
-
-class KRule:
-    """Candidate numbers of clusters for a market, from its key and point count.
-
-    Built from a list (the same k everywhere), a dict from market key tuple
-    to its list, or ``(k_min, k_max)`` bounds applied as ``k_min..min(k_max, n - 1)``.
-    Only the bounds form carries no per-market state, which is what lets
-    every small market decide its candidates inside its own task.
-    """
-
-    def __init__(self, ks=None, bounds: tuple[int, int] | None = None):
-        if bounds is not None:
-            self.spec = ("bounds", tuple(bounds))
-        elif isinstance(ks, dict):
-            self.spec = ("dict", dict(ks))
-        else:
-            self.spec = ("list", list(ks))
-
-    def __call__(self, market: tuple, n: int) -> list[int]:
-        return geometry.candidate_ks(self.spec, market, n)
-
-
-# A centre that moves by less than this squared distance has not moved: it is above
-# rounding errors and below what one point does to the mean of 10 billion others.
-SETTLED = 1e-24
+# k-means and the choice of k
 
 
 def kmeans(
     points: DataFrame,
-    ks: Sequence[int] | dict | KRule,
+    ks: Sequence[int],
     n_init: int = 10,
     seed: int = 0,
     by: Sequence[str] = (),
     columns: Sequence[str] = Z_COLUMNS,
 ) -> KMeansFit:
-    """Seeded k-means with ``n_init`` k-means++ starts for each k, in every market at once.
+    """Seeded k-means with the best of ``n_init`` starts for each k, in every market at once.
 
-    ``ks`` gives the candidate k: a list for every market, a dict from market
-    key tuple to its list, or a :class:`KRule`. Lloyd steps run until no centre
-    moves, so that every point is nearest to the mean of its own cluster.
-
-    Markets of any size are fitted by the same passes over all points. The Spark
-    driver holds the centres: ``markets x configurations x k`` rows, whatever the number of points.
+    Every point ends nearest to the mean of its own cluster. See :mod:`sharelens.operators.kmeans`.
     """
-    by, cols = list(by), list(columns)
-    rule = ks if isinstance(ks, KRule) else KRule(ks)
-    hashed = points.select(*by, "actor", *cols, F.xxhash64("actor", F.lit(seed)).alias("_h"))
-    hashed = hashed.dropna(subset=by) if by else hashed
-    sizes = hashed.groupBy(*by).agg(F.count("*").alias("_n")).collect()
-    markets = [tuple(r[c] for c in by) for r in sizes]
-    candidates = [set(rule(m, r["_n"])) for m, r in zip(markets, sizes)]
-    configs = [(k, start) for k in sorted(set().union(*candidates)) for start in range(n_init)]
-    wanted = np.array([[k in found for k, _ in configs] for found in candidates], bool).reshape(len(markets), len(configs))
-
-    key_fields = [points.schema[c] for c in by]
-    index = points.sparkSession.createDataFrame(
-        [(*m, i) for i, m in enumerate(markets)], T.StructType([*key_fields, T.StructField("_m", T.IntegerType())])
-    )
-    # Ranges of (market, hash) keep a market's points together and split large markets.
-    indexed = hashed.join(index, by) if by else hashed.withColumn("_m", F.lit(0))
-    pts = indexed.repartitionByRange("_m", "_h").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        centers, cost = _settle(pts, _seed_centers(pts, configs, wanted, cols), wanted, cols)
-    finally:
-        pts.unpersist()
-
-    cost_rows, chosen = [], {}
-    for m, c in np.argwhere(wanted).tolist():
-        k, start = configs[c]
-        cost_rows.append((*markets[m], k, start, float(cost[m, c])))
-        best = chosen.setdefault(m, {})
-        if k not in best or cost[m, c] < cost[m, best[k]]:
-            best[k] = c
-    costs = points.sparkSession.createDataFrame(cost_rows, T.StructType([
-        *key_fields, T.StructField("k", T.IntegerType()), T.StructField("start", T.IntegerType()), T.StructField("cost", T.DoubleType())
-    ]))
-    nearest = {m: {k: centers[m, c, :k] for k, c in best.items()} for m, best in chosen.items()}
-    shared = points.sparkSession.sparkContext.broadcast(nearest)
-
-    def assign(batches):
-        return geometry.kmeans_assign(batches, cols, [*by, "actor"], shared.value)
-
-    labels = indexed.where(F.col("_m").isin(list(nearest))).select("_m", *by, "actor", *cols).mapInPandas(assign, T.StructType([
-        *key_fields, T.StructField("actor", T.StringType()), T.StructField("k", T.IntegerType()), T.StructField("cluster", T.IntegerType())
-    ]))
-    return KMeansFit(costs, renumber(labels, [*by, "k"]))
-
-
-def _seed_centers(pts: DataFrame, configs: list[tuple[int, int]], wanted: np.ndarray, cols: list[str]) -> np.ndarray:
-    """k-means++ starts ``(market, configuration, k, coordinate)``, NaN where there is no centre."""
-    k_max = max((k for k, _ in configs), default=0)
-    centers = np.full((*wanted.shape, k_max, len(cols)), np.nan)
-    schema = "_m int, cfg int, key double, actor string, " + ", ".join(f"x{j} double" for j in range(len(cols)))
-    for place in range(k_max):
-        streams = [[start if on and k > place else None for on, (k, start) in zip(row, configs)] for row in wanted]
-        shared = pts.sparkSession.sparkContext.broadcast((centers, streams))
-
-        def candidates(batches, shared=shared, place=place):
-            return geometry.kmeanspp_candidates(batches, cols, *shared.value, place)
-
-        picked = (
-            pts.select("_m", "actor", "_h", *cols).mapInPandas(candidates, schema).groupBy("_m", "cfg")
-            .agg(F.min_by(F.array(*[f"x{j}" for j in range(len(cols))]), F.struct("key", "actor")).alias("x"))
-            .collect()
-        )
-        shared.destroy()
-        for row in picked:
-            centers[row["_m"], row["cfg"], place] = row["x"]
-    return centers
-
-
-def _settle(pts: DataFrame, centers: np.ndarray, wanted: np.ndarray, cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd steps until no centre moves: centres and the cost of every configuration."""
-    moving, cost = wanted.copy(), np.zeros(wanted.shape)
-    sums = [f"s{j}" for j in range(len(cols))]
-    schema = "_m int, cfg int, cluster int, " + ", ".join(f"{c} double" for c in ["n", "cost", *sums])
-    while moving.any():
-        shared = pts.sparkSession.sparkContext.broadcast(np.where(moving[..., None, None], centers, np.nan))
-
-        def step(batches, shared=shared):
-            return geometry.kmeans_partial_sums(batches, cols, shared.value)
-
-        stats = (
-            pts.select("_m", *cols).mapInPandas(step, schema).groupBy("_m", "cfg", "cluster")
-            .agg(*[F.sum(c).alias(c) for c in ["n", "cost", *sums]]).toArrow()
-        )
-        shared.destroy()
-        m, c, q, n, part, *total = (stats.column(name).to_numpy() for name in stats.column_names)
-        moved = centers.copy()
-        moved[m, c, q] = np.stack(total, 1) / n[:, None]
-        cost[moving] = 0
-        np.add.at(cost, (m, c), part)
-        moving &= np.nansum((moved - centers) ** 2, axis=(2, 3)) > SETTLED
-        centers = np.where(moving[..., None, None], moved, centers)
-    return centers, cost
-
-
-def renumber(labels: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Number clusters 0..k-1 by size descending, ties by their smallest actor."""
-    group = list(group)
-    summary = labels.groupBy(*group, "cluster").agg(
-        F.count("*").alias("_size"), F.min("actor").alias("_first")
-    )
-    w = Window.partitionBy(*group).orderBy(F.col("_size").desc(), F.col("_first").asc())
-    mapping = summary.select(
-        *group, "cluster", (F.row_number().over(w) - 1).cast("int").alias("_new")
-    )
-    return labels.join(mapping, [*group, "cluster"], "inner").select(
-        *group, "actor", F.col("_new").alias("cluster")
-    )
-
-
-def candidate_ks(n: int, k_min: int = 2, k_max: int = 6) -> list[int]:
-    """Candidate numbers of clusters for ``n`` points: ``k_min..min(k_max, n - 1)``."""
-    return list(range(k_min, min(k_max, n - 1) + 1))
+    return fit_kmeans(points, ks, n_init, seed, by, columns)
 
 
 @dataclass
@@ -453,20 +296,19 @@ def cluster_actors(
     by = list(by)
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not by and not candidate_ks(points.count(), k_min, k_max):
+        if not by and points.count() <= k_min:
             raise ValueError("Not enough actors to cluster.")
-        fit = kmeans(points, KRule(bounds=(k_min, k_max)), n_init, seed, by, columns)
-        # Both results below read the labels; materialize them once.
-        all_labels = fit.labels.checkpoint(eager=True)
+        fit = fit_kmeans(points, range(k_min, k_max + 1), n_init, seed, by, columns, spare=1)
+        # Both results below read the labels; write them once.
+        all_labels = staged(fit.labels)
         scores = silhouette(points, all_labels.withColumnRenamed("k", "labeling"), by, columns)
         scores = scores.withColumnRenamed("labeling", "k")
-        best_cost = fit.costs.groupBy(*by, "k").agg(F.min("cost").alias("cost"))
-        table = best_cost.join(scores.select(*by, "k", "silhouette"), [*by, "k"], "left")
+        table = fit.costs.join(scores.select(*by, "k", "silhouette"), [*by, "k"], "left")
         pick = Window.partitionBy(*by).orderBy(F.col("silhouette").desc_nulls_last(), F.col("k").asc())
         ranked = table.withColumn("_r", F.row_number().over(pick))
         chosen_flag = (F.col("_r") == 1) & F.col("silhouette").isNotNull()
         selection = ranked.select(*by, "k", "cost", "silhouette", chosen_flag.alias("chosen"))
-        selection = selection.checkpoint(eager=True)
+        selection = staged(selection)
     finally:
         points.unpersist()
     chosen = selection.where("chosen").select(*by, "k", "silhouette")

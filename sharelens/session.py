@@ -21,6 +21,16 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/sharelens/{name}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write a table to the shared folder and read it back, which cuts its lineage.
+
+    An executor that is lost later costs no more than reading files again.
+    """
+    path = shared_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the columns of a per-market statistics table to every row of ``df``.
 

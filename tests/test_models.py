@@ -43,6 +43,20 @@ def test_every_point_of_a_large_panel_is_nearest_to_its_own_mean(spark):
     assert (((x[:, None] - means) ** 2).sum(-1).argmin(1) == label).all()
 
 
+def test_few_passes_over_all_points_suffice(spark, monkeypatch):
+    from sharelens.operators import kmeans
+
+    steps, one_step = [], kmeans._step
+    monkeypatch.setattr(kmeans, "_step", lambda *args: steps.append(1) or one_step(*args))
+    x = np.random.default_rng(6).normal(size=(30_000, 2))
+    points = spark.createDataFrame(pd.DataFrame({"actor": np.arange(len(x)).astype(str), "a": x[:, 0], "b": x[:, 1]}))
+    summary = kmeans.summarize(points.selectExpr("*", "0 k", "0 cluster", "true fine"), [], ["a", "b"]).toPandas()
+    assert len(summary) <= kmeans.CELLS and summary.n.sum() == len(x)
+    assert np.allclose([(summary.n * summary.x0).mean(), (summary.n * summary.x1).mean()], x.sum(0) / len(summary))
+    segments.kmeans(points, [3, 4], n_init=2, columns=["a", "b"])
+    assert len(steps) <= 8
+
+
 def test_a_market_is_segmented_as_if_it_were_alone(points):
     both = points.withColumn("market", F.lit("whole")).union(
         points.where("actor < 'N'").withColumn("market", F.lit("part"))
