@@ -25,11 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sharelens.llm import kernels
 from sharelens.llm.rows import join_counted, neighbours, row_key, staged
-from sharelens.llm.spans import cut_spans
+from sharelens.llm.spans import cut_spans, cut_texts
 
 #: The place of an anchor in its piece of text is packed below the upper bits of its hash.
 _PLACE_BITS = 24
@@ -63,16 +62,13 @@ def _anchor_suffixes(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             data, offsets = kernels.utf8(batch.column("text"))
             document = batch.column("document").to_numpy()
-            out: list[tuple] = []
             for low, windows in kernels.window_slabs(offsets, length):
                 text = data[low : low + int(windows[-1]) + length]
                 first, count, anchor = _anchor_runs(text, windows, length)
                 body = _digests(text, first, count + length - 1, 16)
                 owner = np.searchsorted(offsets, first + low, side="right") - 1
-                out.append((_digests(text, anchor, length // 2, 8), body[::2], body[1::2], document[owner], first + low - offsets[owner], count))
-            if out:
-                columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
-                yield from pa.Table.from_arrays(columns, ["anchor", "body_a", "body_b", "document", "start", "windows"]).to_batches(1 << 16)
+                columns = [_digests(text, anchor, length // 2, 8), body[::2], body[1::2], document[owner], first + low - offsets[owner], count]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "body_a", "body_b", "document", "start", "windows"])
 
     return docs.mapInArrow(suffixes, "anchor long, body_a long, body_b long, document long, start long, windows long")
 
@@ -108,6 +104,8 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     """
     keyed = docs.select(row_key(id, text).alias("document"), F.col(text).alias("text"))
     long_enough = keyed.where(F.octet_length("text") >= length)
+    if not 16 <= length <= 8000:
+        raise ValueError("length must lie between 16 and 8000")
     packed = F.col("start") * (1 << 12) + F.col("windows")
     suffixes = _anchor_suffixes(long_enough, length).withColumn("run", packed)
     sorted_runs = staged(neighbours(suffixes, ["anchor", "body_a", "body_b", "document", "run"]).select(
@@ -142,7 +140,9 @@ def remove_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "te
     return cut_spans(docs, repeated_spans(docs, id, text, length), id, text)
 
 
-@F.arrow_udf(T.StringType())
-def decoded(kept: pa.Array) -> pa.Array:
-    """Text of the bytes that are left; characters that a cut went through are dropped."""
-    return pa.array([b.as_py().decode("utf-8", "ignore") for b in kept], pa.string())
+def without_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+    """``docs`` with repeated strings cut out of their texts; documents of which nothing is left go.
+
+    Characters that a cut goes through are dropped. The columns stay the same.
+    """
+    return cut_texts(docs, repeated_spans(docs, id, text, length), id, text)
