@@ -14,7 +14,10 @@ from sharelens.llm.rows import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; junk without letters goes."""
+    """Documents in a language that the labelled ones teach.
+
+    Texts without letters go, and those whose likeliest language has a probability below 0.3.
+    """
     return language_id.with_known_language(docs, language_id.fit_languages(docs))
 
 
@@ -25,9 +28,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without strings of 400 bytes that repeat; those with no text left go."""
-    cut = suffix_dedup.remove_repeated_strings(docs).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(suffix_dedup.decoded("kept"))
-    return cut.withColumn("text", text).select(*docs.columns)
+    return suffix_dedup.without_repeated_strings(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
