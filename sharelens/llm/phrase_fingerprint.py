@@ -69,6 +69,14 @@ def fingerprint(text: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(fingerprint_texts(column.to_pylist()), pa.string())
 
 
+def text_likeness(left: str, right: str) -> float:
+    """``likeness`` of two fingerprints in plain Python."""
+    if left == right or not (left and right):
+        return float(left == right)
+    a, b = (np.frombuffer(bytes.fromhex(f), np.uint16) for f in (left, right))
+    return float((a == b).mean())
+
+
 def likeness(left: str | Column, right: str | Column) -> Column:
     """Share of equal values of two fingerprints, from 0 to 1; two empty texts are alike, one is like no other."""
     left, right = (F.col(c) if isinstance(c, str) else c for c in (left, right))
