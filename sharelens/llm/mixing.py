@@ -56,41 +56,43 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
 
     Returns ``docs`` with ``source_size``, ``target`` and ``taken``, in units of
     ``size``. Documents of size 0 take 0. A null id is an id like others; rows that
-    repeat are taken each for itself, in any order.
+    repeat are taken each for itself, in any order. Other columns are kept, but for those
+    that share a name with a new one.
     """
-    docs = docs.withColumn("_order", F.xxhash64(F.lit(seed), F.col(id), F.col("size")))
-    docs = docs.withColumn("_share", F.pmod("_order", F.lit(SHARES)))
-    shares = staged(docs.groupBy(F.col(source).alias("_source"), "_share").agg(F.sum("size").alias("size")))
-    sources = shares.groupBy("_source").agg(F.sum("size").alias("source_size"))
-    weights = weights.select(F.col(source).alias("_of"), "weight")
-    sources = staged(sources.join(weights, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of").fillna(0, ["weight"]))
+    own = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
+    docs = docs.select(*own).withColumn("_mix_order", F.xxhash64(F.lit(seed), F.col(id), F.col("size")))
+    docs = docs.withColumn("_mix_share", F.pmod("_mix_order", F.lit(SHARES)))
+    shares = staged(docs.groupBy(F.col(source).alias("_mix_source"), "_mix_share").agg(F.sum("size").alias("size")))
+    sources = shares.groupBy("_mix_source").agg(F.sum("size").alias("source_size"))
+    weights = weights.select(F.col(source).alias("_mix_of"), "weight")
+    sources = staged(sources.join(weights, F.col("_mix_source").eqNullSafe(F.col("_mix_of")), "left").drop("_mix_of").fillna(0, ["weight"]))
     total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     sources = water_fill(sources, total, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = staged(sources.select(
-        "_source", "source_size", "target", whole.alias("_whole"),
-        F.round(F.col("target") - whole * F.col("source_size")).cast("long").alias("_rest"),
+        "_mix_source", "source_size", "target", whole.alias("_mix_whole"),
+        F.round(F.col("target") - whole * F.col("source_size")).cast("long").alias("_mix_rest"),
     ))
 
-    upto = Window.partitionBy("_source").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("_mix_source").orderBy("_mix_share").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        shares.withColumn("_before", F.coalesce(F.sum("size").over(upto), F.lit(0)))
-        .withColumnRenamed("_source", "_of")
-        .join(sources, F.col("_of").eqNullSafe(F.col("_source")))
-        .where((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("size") >= F.col("_rest")))
-        .select("_source", F.col("_share").alias("_cut"), "_before")
+        shares.withColumn("_mix_before", F.coalesce(F.sum("size").over(upto), F.lit(0)))
+        .withColumnRenamed("_mix_source", "_mix_of")
+        .join(sources, F.col("_mix_of").eqNullSafe(F.col("_mix_source")))
+        .where((F.col("_mix_before") < F.col("_mix_rest")) & (F.col("_mix_before") + F.col("size") >= F.col("_mix_rest")))
+        .select("_mix_source", F.col("_mix_share").alias("_mix_cut"), "_mix_before")
     )
-    plan = staged(sources.join(cuts.withColumnRenamed("_source", "_of"), F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of"))
-    dealt = join_counted(docs, plan, docs[source].eqNullSafe(plan["_source"]))
-
-    columns = [c for c in docs.columns if not c.startswith("_")] + ["source_size", "target"]
-    extra = F.when(F.col("_share") < F.coalesce("_cut", F.lit(-1)), F.col("size")).otherwise(0)
-    at_cut = F.coalesce(F.col("_share") == F.col("_cut"), F.lit(False))
-    clear = dealt.where(~at_cut).select(*columns, (F.col("_whole") * F.col("size") + extra).cast("long").alias("taken"))
-    running = Window.partitionBy("_source").orderBy("_order", id).rowsBetween(Window.unboundedPreceding, -1)
-    left = F.col("_rest") - F.col("_before") - F.coalesce(F.sum("size").over(running), F.lit(0))
+    plan = staged(sources.join(cuts.withColumnRenamed("_mix_source", "_mix_of"), F.col("_mix_source").eqNullSafe(F.col("_mix_of")), "left").drop("_mix_of"))
+    dealt = join_counted(docs, plan, docs[source].eqNullSafe(plan["_mix_source"]))
+
+    columns = [*own, "source_size", "target"]
+    extra = F.when(F.col("_mix_share") < F.coalesce("_mix_cut", F.lit(-1)), F.col("size")).otherwise(0)
+    at_cut = F.coalesce(F.col("_mix_share") == F.col("_mix_cut"), F.lit(False))
+    clear = dealt.where(~at_cut).select(*columns, (F.col("_mix_whole") * F.col("size") + extra).cast("long").alias("taken"))
+    running = Window.partitionBy("_mix_source").orderBy("_mix_order", id).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("_mix_rest") - F.col("_mix_before") - F.coalesce(F.sum("size").over(running), F.lit(0))
     sorted_out = dealt.where(at_cut).select(
-        *columns, (F.col("_whole") * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken")
+        *columns, (F.col("_mix_whole") * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken")
     )
     return clear.unionByName(sorted_out)
 
