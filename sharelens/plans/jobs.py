@@ -24,7 +24,7 @@ from sharelens.operators import (
     segments,
 )
 from sharelens.operators.merge import merged_panel
-from sharelens.session import shared_dir
+from sharelens.session import shared_dir, staged
 from sharelens.sources import exports as _exports
 from sharelens.sources import workbooks as _workbooks
 
@@ -392,6 +392,29 @@ def shap_summary(spark, tables_dir):
 
 
 
+def _explained_markets(spark, tables_dir):
+    """Panel, features, segments and Shapley summary of every market."""
+    panel = staged(store_panel(spark, tables_dir))
+    feats = staged(features.actor_features(panel, by=MARKET))
+    points = features.standardize(feats, by=MARKET)
+    clusters = staged(segments.cluster_actors(points, by=MARKET).labels)
+    summary = explain.shap_summary_by_market(points, clusters, MARKET)
+    return panel, feats, clusters, summary
+
+
+def shap_summary_by_market(spark, tables_dir):
+    """Write the summary of every market in a folder of its own and read all of them back."""
+    out = shared_dir(spark, "shap-summary")
+    summary = _explained_markets(spark, tables_dir)[3]
+    summary.repartition(*MARKET).write.partitionBy(*MARKET).parquet(out)
+    return spark.read.schema(summary.schema).parquet(out).select(*summary.columns)
+
+
+def segment_profiles(spark, tables_dir):
+    panel, feats, clusters, summary = _explained_markets(spark, tables_dir)
+    return explain.segment_profiles(feats, clusters, summary, panel, MARKET, LAST)
+
+
 # Export workbooks
 
 
