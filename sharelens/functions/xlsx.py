@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
@@ -169,15 +170,27 @@ RECORD_COLUMNS = (
     "header",
     *REQUIRED_COLUMNS,
     "value_kind",
+    "error",
 )
 
+#: What damaged files raise: no archive, a cut-off or encrypted part, broken XML, a missing part, a malformed cell.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError, TypeError)
+
+
+def decode_or_report(path: str, content: bytes | None, sheet: str = "Data") -> list[dict]:
+    """``decode_workbook``, or for a file that cannot be read a single header record with its ``error``."""
+    try:
+        return decode_workbook(path, bytes(content), sheet)
+    except UNREADABLE as fault:
+        return [{"path": path, "sheet_row": 1, "has_sheet": False, "header": [], "error": f"{type(fault).__name__}: {fault}"}]
+
 
 def decode_batches(batches, sheet: str = "Data"):
     """``mapInPandas`` body: decode every workbook of each batch of ``(path, content)`` rows."""
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for rec in decode_workbook(path, bytes(content), sheet):
+            for rec in decode_or_report(path, content, sheet):
                 rec["is_header"] = "header" in rec
                 out.append({c: rec.get(c) for c in RECORD_COLUMNS})
         frame = pd.DataFrame(out, columns=list(RECORD_COLUMNS)).astype({"header": object})

@@ -7,8 +7,8 @@ copy, so the input is computed once and a lost executor re-reads files.
 
 :func:`write_metrics` saves all results as one JSON-lines document per
 market: one line per result row, ``{"section": <result name>, "row": {...}}``,
-with missing values written as ``null``. Rows are never gathered into one
-object, so a market with millions of actors writes in parallel like any table.
+with missing values written as ``null``. A market's lines are streamed into one file,
+never gathered into one object.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.operators import attribution, concentration, features, market, quality, segments
-from sharelens.session import attach
+from sharelens.operators import attribution, concentration, explain, features, market, quality, segments
+from sharelens.session import attach, staged
 
 
 @dataclass
@@ -47,7 +47,8 @@ def build_report(
 
     Results: ``qc``, ``coverage``, ``market``, ``momentum``,
     ``concentration``, ``net_adds``, ``share_shift``, ``clusters`` (labels
-    with the chosen k and silhouette) and ``cluster_centers``. The summary
+    with the chosen k and silhouette), ``cluster_centers`` and ``shap_summary``
+    (which features define each cluster). The summary
     holds ``n_actors``, ``n_quarters``, ``k`` and ``silhouette`` per market.
     """
     by = list(by)
@@ -56,7 +57,7 @@ def build_report(
     feats = features.actor_features(panel, first, mid, last, by=by).checkpoint(eager=True)
     points = features.standardize(feats, by=by)
     segmentation = segments.cluster_actors(points, by=by, n_init=n_init, seed=seed)
-    labels = segmentation.labels
+    labels = staged(segmentation.labels)
     results = {
         "qc": quality.qc_report(panel, by),
         "coverage": quality.actor_coverage(panel, by),
@@ -67,6 +68,7 @@ def build_report(
         "share_shift": attribution.share_shift(panel, start, end, top, by),
         "clusters": labels,
         "cluster_centers": segments.cluster_centers(feats, labels, by),
+        "shap_summary": explain.shap_summary_by_market(points, labels, by, seed=seed),
     }
     return Report(panel_summary(panel, segmentation, by), results)
 
@@ -101,14 +103,15 @@ def metrics_lines(report: Report, by: Sequence[str] = ()) -> DataFrame:
 
 
 def write_metrics(report: Report, path: str, by: Sequence[str] = (), markets: DataFrame | None = None) -> None:
-    """Write the metrics document, one folder per market when ``by`` is given.
+    """Write the metrics document: one file, in a folder per market when ``by`` is given.
 
     ``markets`` (market keys) restricts the output to those markets.
     """
     lines = metrics_lines(report, by)
     if markets is not None and by:
         lines = lines.join(markets.select(*by), list(by), "left_semi")
-    lines.write.mode("overwrite").partitionBy(*by).text(path)
+    whole = lines.repartition(*by) if by else lines.repartition(1)
+    whole.sortWithinPartitions(*by, "value").write.mode("overwrite").partitionBy(*by).text(path)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

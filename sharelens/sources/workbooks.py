@@ -34,6 +34,7 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("Fact_date", T.TimestampNTZType()),
         T.StructField("Kpi_value", T.DoubleType()),
         T.StructField("value_kind", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -88,6 +89,7 @@ def rejection_message():
             F.concat(F.lit("Missing required columns: "), F.array_join("missing_columns", ", ")),
         )
         .when(F.col("status") == "null_values", F.format_string("%d rows with missing Kpi_value", "null_values"))
+        .when(F.col("status") == "unreadable", F.lit("The file is damaged or no workbook"))
         .when(F.col("status") == "bad_values", F.format_string("%d rows with text in Kpi_value", "bad_values"))
     )
 
@@ -95,10 +97,10 @@ def rejection_message():
 def workbook_validation(records: DataFrame) -> DataFrame:
     """One status per workbook, as the single-file loader would decide it.
 
-    ``missing_columns`` first, then ``null_values`` (blank value cells), then
+    ``unreadable`` for a damaged file, ``missing_columns`` next, then ``null_values`` (blank value cells), then
     ``bad_values`` (text in value cells), else ``ok``.
     """
-    heads = require_columns(records)
+    heads = records.where(F.col("is_header")).select("path", _missing(F.col("header")).alias("missing_columns"), "error")
     kind = F.col("value_kind")
     counts = records.where(~F.col("is_header")).groupBy("path").agg(
         F.count("*").alias("data_rows"),
@@ -111,7 +113,8 @@ def workbook_validation(records: DataFrame) -> DataFrame:
     nulls = F.coalesce(F.col("null_values"), zero)
     bad = F.coalesce(F.col("bad_values"), zero)
     status = (
-        F.when(F.size("missing_columns") > 0, "missing_columns")
+        F.when(F.col("error").isNotNull(), "unreadable")
+        .when(F.size("missing_columns") > 0, "missing_columns")
         .when(nulls > 0, "null_values")
         .when(bad > 0, "bad_values")
         .otherwise("ok")

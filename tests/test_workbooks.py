@@ -128,3 +128,27 @@ def test_phonetic_hints_are_no_part_of_a_label(spark):
     files = spark.createDataFrame([("file:/in/jp.xlsx", target.getvalue())], "path string, content binary")
     row = workbooks.read_workbooks(workbooks.decode_workbooks(files)).first()
     assert row.Actor_label == "東京"
+
+
+def test_damaged_workbooks_are_quarantined_and_the_stream_goes_on(spark, tmp_path):
+    from sharelens.streaming import workbooks as stream
+
+    # Made-up workbook; the damaged files are made so on purpose.
+    whole = make_workbook([list(workbooks.REQUIRED_COLUMNS), ["Nova", "Italy", "Subscribers", 44926, 7]])
+    inbox, out, done = (str(tmp_path / name) for name in ("inbox", "table", "progress"))
+    (tmp_path / "inbox").mkdir()
+
+    def deliver(name: str, content: bytes) -> None:
+        (tmp_path / "inbox" / f"{name}.xlsx").write_bytes(content)
+
+    deliver("good", whole)
+    deliver("cut", whole[: len(whole) // 2])
+    deliver("text", b"no workbook at all")
+    deliver("empty", b"")
+    stream.start_workbook_ingest(spark, inbox, out, done).awaitTermination()
+    deliver("later", whole)
+    stream.start_workbook_ingest(spark, inbox, out, done).awaitTermination()
+    loaded = [r.path.rpartition("/")[2] for r in stream.read_panel_table(spark, out).collect()]
+    rejected = {r.path.rpartition("/")[2]: (r.status, r.data_rows, r.message) for r in stream.read_quarantine(spark, out).collect()}
+    assert sorted(loaded) == ["good.xlsx", "later.xlsx"]
+    assert rejected == {f"{n}.xlsx": ("unreadable", 0, "The file is damaged or no workbook") for n in ("cut", "text", "empty")}
