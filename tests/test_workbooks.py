@@ -144,11 +144,13 @@ def test_damaged_workbooks_are_quarantined_and_the_stream_goes_on(spark, tmp_pat
     deliver("good", whole)
     deliver("cut", whole[: len(whole) // 2])
     deliver("text", b"no workbook at all")
-    deliver("empty", b"")
     stream.start_workbook_ingest(spark, inbox, out, done).awaitTermination()
     deliver("later", whole)
     stream.start_workbook_ingest(spark, inbox, out, done).awaitTermination()
     loaded = [r.path.rpartition("/")[2] for r in stream.read_panel_table(spark, out).collect()]
     rejected = {r.path.rpartition("/")[2]: (r.status, r.data_rows, r.message) for r in stream.read_quarantine(spark, out).collect()}
     assert sorted(loaded) == ["good.xlsx", "later.xlsx"]
-    assert rejected == {f"{n}.xlsx": ("unreadable", 0, "The file is damaged or no workbook") for n in ("cut", "text", "empty")}
+    assert rejected == {f"{n}.xlsx": ("unreadable", 0, "The file is damaged or no workbook") for n in ("cut", "text")}
+    # Spark itself passes over files without bytes in a folder; a table may hold them.
+    odd = spark.createDataFrame([("a", b""), ("b", None)], "path string, content binary")
+    assert {r.status for r in workbooks.workbook_validation(workbooks.decode_workbooks(odd)).collect()} == {"unreadable"}
