@@ -7,7 +7,6 @@ repeats in order, so edited and paraphrased copies count too.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -39,8 +38,12 @@ def _find(items: pa.Table, n: int, min_score: float):
     seeds, seed_bounds = kernels.shingle_hashes(item_words, item_bounds, n)
     owner = np.repeat(np.arange(len(items)), np.diff(seed_bounds))
     place = np.arange(len(seeds)) - seed_bounds[owner]
-    order = np.argsort(seeds, kind="stable")
+    order = np.lexsort((place, owner, seeds))
     seeds, owner, place = seeds[order], owner[order], place[order]
+    # Of an n-gram that an item repeats, the first and the last place tell where copies can begin.
+    new = np.append(True, (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1]))[: len(seeds)]
+    ends = np.append(new[1:], True)[: len(seeds)]
+    seeds, owner, first_place, last_place = seeds[new], owner[new].tolist(), place[new].tolist(), place[ends].tolist()
     names = items.column("item").to_numpy()
     known = np.zeros(1 << 22, bool)
     known[seeds >> np.uint64(42)] = True
@@ -56,26 +59,29 @@ def _find(items: pa.Table, n: int, min_score: float):
                 grams, gram_bounds = kernels.shingle_hashes(text, bounds, n)
                 maybe = np.flatnonzero(known[grams >> np.uint64(42)])
                 low, high = (np.searchsorted(seeds, grams[maybe], side) for side in ("left", "right"))
-                hits: dict[tuple[int, int], list] = defaultdict(list)
-                for at, a, b in zip(maybe[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist(), strict=True):
-                    i = int(np.searchsorted(gram_bounds, at, side="right")) - 1
-                    for k in range(a, b):
-                        hits[i, owner[k]].append((at - gram_bounds[i], place[k]))
-                for (i, item), found in hits.items():
+                # The passage that is open for each document and item: its last hit, and where a copy may begin.
+                passages: dict[tuple[int, int], tuple[int, int, int]] = {}
+
+                def scored(i: int, item: int, low: int, high: int) -> Iterator[tuple]:
                     wanted = item_words[item_bounds[item] : item_bounds[item + 1]]
-                    size, start = len(wanted), 0
-                    room = int((1 - min_score) * size)  # more words put in or left out cost too much
-                    for stop in range(1, len(found) + 1):
+                    room = int((1 - min_score) * len(wanted))  # more words put in or left out cost too much
+                    a, b = max(0, low - room) + bounds[i], min(bounds[i + 1], high + len(wanted) + room + bounds[i])
+                    if (score := best_alignment(text[a:b], wanted, min_score)) >= min_score:
+                        yield document[first + i], names[item], score
+
+                hit = high > low
+                where = np.searchsorted(gram_bounds, maybe[hit], side="right") - 1
+                for i, at, a, b in zip(where.tolist(), (maybe[hit] - gram_bounds[where]).tolist(), low[hit].tolist(), high[hit].tolist(), strict=True):
+                    for k in range(a, b):
+                        item, begin, end = owner[k], at - last_place[k], at - first_place[k]
+                        last_hit, least, most = passages.get((i, item), (at, begin, end))
                         # Hits further apart than two lengths of the item are separate copies.
-                        if stop < len(found) and found[stop][0] - found[stop - 1][0] <= 2 * size:
-                            continue
-                        begins = [p - q for p, q in found[start:stop]]
-                        a = max(0, min(begins) - room) + bounds[i]
-                        b = min(bounds[i + 1], max(begins) + size + room + bounds[i])
-                        start = stop
-                        # No alignment scores more than the item's words that the passage has at all.
-                        if np.isin(wanted, text[a:b]).sum() >= min_score * size and (score := align(text[a:b], wanted)) >= min_score:
-                            out.append((document[first + i], names[item], score))
+                        if at - last_hit > 2 * (item_bounds[item + 1] - item_bounds[item]):
+                            out += scored(i, item, least, most)
+                            least, most = begin, end
+                        passages[i, item] = at, min(least, begin), max(most, end)
+                for (i, item), (_, least, most) in passages.items():
+                    out += scored(i, item, least, most)
             if out:
                 columns = [pa.array(c) for c in zip(*out, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["document", "item", "score"])
@@ -83,6 +89,22 @@ def _find(items: pa.Table, n: int, min_score: float):
     return find
 
 
+def best_alignment(passage: np.ndarray, item: np.ndarray, min_score: float) -> float:
+    """The best ``align`` score of an item anywhere in a passage of any length, if it can reach ``min_score``.
+
+    A copy that scores above 0 is shorter than two lengths of the item, so long passages are
+    aligned in pieces that overlap by as much.
+    """
+    overlap = 2 * len(item)
+    step, best = max(4096, overlap), 0.0
+    for start in range(0, max(1, len(passage) - overlap), step):
+        piece = passage[start : start + step + overlap]
+        # No alignment scores more than the item's words that the piece has at all.
+        if np.isin(item, piece).sum() >= min_score * len(item):
+            best = max(best, align(piece, item))
+    return best
+
+
 def align(passage: np.ndarray, item: np.ndarray) -> float:
     """Smith-Waterman score of two word sequences over the item's length: 1 a match, -1 a change or gap."""
     places = np.arange(len(passage) + 1)
@@ -104,7 +126,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     Every passage that shares ``n`` consecutive words with an item is compared with it,
     however many documents hold the same words. Null and empty texts match nothing; an item
     of fewer than ``n`` words only matches texts that consist of it. Rows with equal id and
-    text are one document.
+    text are one document. Long texts are aligned piece by piece; other columns are ignored.
     """
     items = benchmark.select(F.xxhash64(item, item_text).alias("item"), F.col(item).alias("_item"), plain_words(item_text).alias("words"))
     named = staged(items.where("words <> ''").dropDuplicates(["item"]))

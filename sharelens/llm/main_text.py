@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A comment, a whole script or style element, a tag, or text.
+#: A comment, a whole script or style element, a tag, or text. Quotes count only where an attribute's value begins.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 #: Elements that stand within a line of text.
@@ -40,6 +40,12 @@ SIDE_NAME = re.compile(
     r"""|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""",
     re.IGNORECASE,
 )
+#: The same within an article, where only whole names and those that cannot mean the subject count.
+INNER_NAME = re.compile(
+    r"""(?:class|id|role)\s*=\s*(?:["'](?:[^"'>]*\s)?|)(?:(?:ads?|advert\w*|comments?|disqus|newsletter|sidebar|sponsor\w*)(?:[-_][\w-]*)?"""
+    r"""|banner|breadcrumbs?|complementary|consent|cookies?|menu|nav|navbar|navigation|notices?|popup|promo\w*|related|replies|share|sharing|social|subscribe|widget)(?=["'\s/>]|$)""",
+    re.IGNORECASE,
+)
 WINDOW = 3
 #: Characters in a window that make a surge; on a page with less, its fullest window does.
 SURGE = 86
@@ -106,7 +112,8 @@ def page_lines(html: str) -> list[Line]:
         if name is None:
             continue
         name = name.lower()
-        named = bool(attributes and SIDE_NAME.search(attributes))
+        inside = any(e.name in ("article", "main") for e in top.around())
+        named = bool(attributes and (INNER_NAME if inside else SIDE_NAME).search(attributes))
         if name not in INLINE or named or (end and top.side and name == top.name):
             close()
         if name in VOID or name in ("html", "body"):
@@ -125,7 +132,6 @@ def page_lines(html: str) -> list[Line]:
         if name in LOOSE and top.name == name:
             top = top.parent
         whole = name in ("article", "main")
-        inside = any(e.name in ("article", "main") for e in top.around())
         side = "always" if name in SIDE else "maybe" if not whole and (named or name == "form" or (name == "header" and not inside)) else ""
         if top.depth == DEPTH:
             top = top.parent
@@ -181,7 +187,7 @@ def main_text(html: str | None, window: int = WINDOW) -> str:
             element.lines += 1
     sums = np.convolve(counts, np.ones(window, int))
     surge = min(SURGE, sums.max())
-    kept: list[str] = []
+    kept: list[Line] = []
     # A window without text lies between two parts: there the sums dive to nothing.
     for part in np.split(full, np.flatnonzero(np.diff(full) > window) + 1):
         first, last = int(part[0]), int(part[-1])
@@ -190,8 +196,13 @@ def main_text(html: str | None, window: int = WINDOW) -> str:
         while first < last and _apart(lines[last], lines[last - 1], surge):
             last -= 1
         if sums[first : last + window].max() >= surge or _article(lines[first]):
-            kept += [line.text for line in lines[first : last + 1]]
-    return " ".join(kept)
+            kept += lines[first : last + 1]
+    own = [line for line in kept if _article(line) or line.heading]
+    article = sum(line.chars for line in own if _article(line))
+    # Beside an article that holds most of the text, only its heading belongs to it.
+    if 2 * article >= article + sum(line.chars for line in kept if not (_article(line) or line.heading)) > 0:
+        kept = own
+    return " ".join(line.text for line in kept)
 
 
 def _article(line: Line) -> bool:

@@ -206,3 +206,58 @@ def test_shuffled_join_equals_a_plain_join(spark):
         assert got.exceptAll(plain).count() == 0
     partnered, alone = split_by_keys(left, right, "k")
     assert partnered.count() < 1100 and partnered.count() + alone.count() == 3000
+
+
+@pytest.mark.parametrize(("rate", "least"), [(0.05, 1.0), (0.1, 0.97), (0.15, 0.9)])
+def test_most_edited_copies_of_benchmark_items_are_found(spark, rate, least):
+    rng = random.Random(8)
+    items = [prose(1000 + i, 40) for i in range(150)]
+    copies = [" ".join("changed" if rng.random() < rate else w for w in item.split()) for item in items]
+    docs = spark.createDataFrame([(i, f"{prose(2000 + i, 30)} {c} {prose(3000 + i, 30)}") for i, c in enumerate(copies)], "doc_id long, text string")
+    found = decontaminate.benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sum(r.doc_id == r.item_id for r in found) >= least * len(items)
+    assert all(r.doc_id == r.item_id for r in found)
+
+
+def test_a_text_that_repeats_one_word_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    def peak(words: int) -> int:
+        item = next(decontaminate._items(iter([pa.record_batch({"item": [1], "words": ["ba " * 199 + "ba"]})])))
+        find = decontaminate._find(pa.Table.from_batches([item]), 5, 0.5)
+        tracemalloc.start()
+        found = [b.to_pylist() for b in find(iter([pa.record_batch({"document": [5], "words": ["ba " * words + "ba"]})]))]
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == [[{"document": 5, "item": 1, "score": 1.0}]]
+        return size
+
+    assert peak(100_000) < 60_000_000
+
+
+LONG = "words of the article itself " * 9
+
+
+@pytest.mark.parametrize(("block", "kept"), [
+    ("<p class='share-price'>The share price fell.</p>", "The share price fell. "),
+    ('<div class="related-work">Others did so too.</div>', "Others did so too. "),
+    ("<div class='banner-year'>A banner year.</div>", "A banner year. "),
+    ("<p data-x=it's>It isn't over yet.</p>", "It isn't over yet. "),
+    ('<p title="open>Plain text.</p>', "Plain text. "),
+    ("<div class='ad-slot'>Buy now</div><section class='x comments'>I disagree</section>", ""),
+])
+def test_an_article_keeps_its_own_blocks(block, kept):
+    # Made-up pages, some with broken markup on purpose.
+    notice = "We have changed our terms of use and ask you to read them now. " * 3
+    page = f"<body><div>{notice}</div><article><p>{LONG}</p>{block}<p>{LONG}</p></article></body>"
+    assert main_text.main_text(page) == f"{LONG}{kept}{LONG}".strip()
+
+
+def test_mix_keeps_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a", 5, "x", 9.0, "y"), (2, None, 3, "z", 1.0, "w")], "doc_id long, source string, size long, _share string, target double, weight string")
+    weights = spark.createDataFrame([("a", 2.0), (None, 1.0)], "source string, weight double")
+    got = mixing.mix_sources(docs, weights).toPandas().sort_values("doc_id")
+    assert list(got._share) == ["x", "z"] and list(got.columns)[:4] == ["doc_id", "source", "size", "_share"]
+    assert list(got.target + 0) == [8.0, 4.0] and list(got.taken) == [8, 4]
