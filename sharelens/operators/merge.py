@@ -16,6 +16,8 @@ order is associative, commutative and idempotent, so
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return raw.where(_incomplete())
 
 
-def store_candidates(raw: DataFrame) -> DataFrame:
-    """Complete rows in store columns, each still carrying its ranking fields."""
+def store_candidates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Complete rows in store columns, each still carrying its ranking fields and the columns ``keep``."""
     require_columns(raw, ("export_file", "exported_at", "sheet_row", *REQUIRED_COLUMNS))
     return raw.where(~_incomplete()).select(
         F.col("Country_label").alias("country"),
@@ -52,6 +54,7 @@ def store_candidates(raw: DataFrame) -> DataFrame:
         "export_file",
         "exported_at",
         "sheet_row",
+        *keep,
     )
 
 

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.operators import (
+    actors,
     attribution,
+    breaks,
     concentration,
     explain,
     features,
     labels,
     market,
     merge,
+    names,
     quality,
     segments,
 )
@@ -193,6 +196,34 @@ def market_and_concentration(spark, tables_dir):
     return market_growth_and_concentration(actor_panel(spark, tables_dir))
 
 
+# Actors and series of every market
+
+
+def actor_spells(spark, tables_dir):
+    return actors.actor_spells(store_panel(spark, tables_dir), by=MARKET)
+
+
+def actor_retention(spark, tables_dir):
+    """Write one summary per market and quarter, then compare all quarters from these alone."""
+    return actors.actor_retention(staged(actors.actor_sketches(store_panel(spark, tables_dir), by=MARKET)), by=MARKET)
+
+
+def suspect_values(spark, tables_dir):
+    return actors.suspect_values(staged(store_panel(spark, tables_dir)), by=MARKET)
+
+
+def merger_screen(spark, tables_dir):
+    return actors.merger_screen(staged(store_panel(spark, tables_dir).where(F.col("quarter") == LAST)), LAST, by=MARKET)
+
+
+def growth_breaks(spark, tables_dir):
+    return breaks.growth_breaks(store_panel(spark, tables_dir), by=MARKET)
+
+
+def actor_name_variants(spark, tables_dir):
+    return names.actor_name_variants(staged(store_panel(spark, tables_dir)), by=MARKET)
+
+
 # Attribution
 
 
@@ -684,6 +715,61 @@ SELECT country, kpi, quarter, SUM(o)::BIGINT AS opening,
 FROM b GROUP BY country, kpi, quarter
 """)
 
+ACTOR_SPELLS_SQL = _store_sql("""
+, q AS (SELECT country, kpi, quarter, LAG(quarter) OVER w AS prev, LEAD(quarter) OVER w AS next
+        FROM (SELECT DISTINCT country, kpi, quarter FROM store) WINDOW w AS (PARTITION BY country, kpi ORDER BY quarter)),
+r AS (SELECT s.country, s.kpi, s.actor, s.quarter, s.subscribers, q.prev, q.next,
+             (q.prev IS NULL OR q.prev IS DISTINCT FROM LAG(s.quarter) OVER a)::INTEGER AS starts
+      FROM store s JOIN q USING (country, kpi, quarter)
+      WINDOW a AS (PARTITION BY s.country, s.kpi, s.actor ORDER BY s.quarter)),
+n AS (SELECT *, SUM(starts) OVER (PARTITION BY country, kpi, actor ORDER BY quarter)::INTEGER AS spell FROM r),
+g AS (SELECT country, kpi, actor, spell, MIN(quarter) AS from_quarter, MAX(quarter) AS to_quarter,
+             COUNT(*)::INTEGER AS n_quarters, BOOL_OR(prev IS NULL) AS initial, BOOL_OR(next IS NULL) AS current,
+             ARG_MIN(subscribers, quarter) AS first_value, ARG_MAX(subscribers, quarter) AS last_value
+      FROM n GROUP BY ALL)
+SELECT country, kpi, actor, spell, from_quarter, to_quarter, n_quarters,
+       CASE WHEN initial THEN 'initial' WHEN spell = 1 THEN 'entry' ELSE 'return' END AS began,
+       CASE WHEN current THEN 'current' WHEN spell < MAX(spell) OVER (PARTITION BY country, kpi, actor) THEN 'pause'
+            ELSE 'exit' END AS ended, first_value, last_value
+FROM g
+""")
+
+# Exact counts; sketches agree with them up to 65,536 actors a quarter.
+ACTOR_RETENTION_SQL = _store_sql("""
+, n AS (SELECT country, kpi, quarter, COUNT(*) AS n FROM store GROUP BY ALL),
+c AS (SELECT a.country, a.kpi, a.quarter AS f, b.quarter AS t, COUNT(*) AS n FROM store a
+      JOIN store b ON a.country = b.country AND a.kpi = b.kpi AND a.actor = b.actor AND a.quarter < b.quarter GROUP BY ALL)
+SELECT a.country, a.kpi, a.quarter AS quarter_from, b.quarter AS quarter_to, a.n AS n_from, b.n AS n_to,
+       COALESCE(c.n, 0) AS n_common, COALESCE(c.n, 0) / a.n::DOUBLE AS retained
+FROM n a JOIN n b ON a.country = b.country AND a.kpi = b.kpi AND a.quarter < b.quarter
+LEFT JOIN c ON c.country = a.country AND c.kpi = a.kpi AND c.f = a.quarter AND c.t = b.quarter
+""")
+
+SUSPECT_VALUES_SQL = _store_sql("""
+, p AS (SELECT * FROM store WHERE subscribers > 0),
+t AS (SELECT country, kpi, quarter, SUM(subscribers) AS total FROM store GROUP BY ALL),
+r AS (SELECT s.country, s.kpi, s.actor, s.quarter, s.subscribers,
+        ARG_MAX(p.subscribers, p.quarter) FILTER (WHERE p.quarter < s.quarter) AS previous,
+        ARG_MIN(p.subscribers, p.quarter) FILTER (WHERE p.quarter > s.quarter) AS next
+      FROM store s JOIN p USING (country, kpi, actor) GROUP BY ALL),
+k AS (SELECT *, (previous + next) / 2.0::DOUBLE AS expected,
+        CASE WHEN subscribers <= 0 THEN 'dropout' WHEN subscribers >= 10 * GREATEST(previous, next) THEN 'spike'
+             WHEN 10 * subscribers <= LEAST(previous, next) THEN 'dip' END AS kind
+      FROM r WHERE previous IS NOT NULL AND next IS NOT NULL)
+SELECT country, kpi, actor, quarter, subscribers, kind, previous, next, expected,
+       CASE WHEN total > 0 THEN (expected - subscribers) / total::DOUBLE END AS market_effect
+FROM k JOIN t USING (country, kpi, quarter) WHERE kind IS NOT NULL
+""")
+
+MERGER_SCREEN_SQL = f"""
+WITH s AS (SELECT * FROM ({MARKET_SHARES_BY_MARKET_SQL}) JOIN ({CONCENTRATION_BY_MARKET_SQL}) USING (country, kpi, quarter)
+           WHERE quarter = '2022Q4' AND share IS NOT NULL)
+SELECT a.country, a.kpi, a.actor AS actor_a, b.actor AS actor_b, a.share AS share_a, b.share AS share_b,
+       a.hhi AS hhi_before, a.hhi + 20000 * a.share * b.share AS hhi_after, 20000 * a.share * b.share AS hhi_rise
+FROM s a JOIN s b ON a.country = b.country AND a.kpi = b.kpi AND a.actor < b.actor
+WHERE 20000 * a.share * b.share > 200 AND a.hhi + 20000 * a.share * b.share > 2500
+"""
+
 
 SUPPLIER_MARKET_AND_CONCENTRATION_SQL = (
     "WITH actor_panel AS (SELECT CAST(l_suppkey AS VARCHAR) AS actor, "

@@ -51,6 +51,10 @@ CASES = {
     "net_adds_by_market": (jobs.net_adds_by_market, jobs.NET_ADDS_BY_MARKET_SQL),
     "share_shift_by_market": (jobs.share_shift_by_market, jobs.SHARE_SHIFT_BY_MARKET_SQL),
     "actor_features_by_market": (jobs.actor_features_by_market, jobs.ACTOR_FEATURES_BY_MARKET_SQL),
+    "actor_spells": (jobs.actor_spells, jobs.ACTOR_SPELLS_SQL),
+    "actor_retention": (jobs.actor_retention, jobs.ACTOR_RETENTION_SQL),
+    "suspect_values": (jobs.suspect_values, jobs.SUSPECT_VALUES_SQL),
+    "merger_screen": (jobs.merger_screen, jobs.MERGER_SCREEN_SQL),
     "silhouette": (jobs.silhouette, segments.SILHOUETTE_SQL),
     "silhouette_sampled": (jobs.silhouette_sampled, segments.SILHOUETTE_SAMPLED_SQL),
     "cluster_centers": (jobs.cluster_centers, segments.CLUSTER_CENTERS_SQL),
