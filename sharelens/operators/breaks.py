@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sharelens.functions import breaks
 from sharelens.operators.market import market_summary
@@ -25,22 +24,18 @@ def growth_breaks(panel: DataFrame, by: Sequence[str] = (), shortest: int = 4) -
     keys = [growth.schema[c] for c in by]
     schema = ", ".join(
         [f"`{k.name}` {k.dataType.simpleString()}" for k in keys]
-        + ["stretch int", "from_quarter string", "to_quarter string", "n_quarters int", "mean_growth double"]
+        + ["stretch int", "from_quarter string", "to_quarter string", "n_quarters int", "mean_growth double", "change double"]
     )
 
-    def stretches(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def stretches(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("quarter")
         values, quarters = rows.yoy_growth.to_numpy(), rows.quarter.to_numpy()
         starts = breaks.stretch_starts(values, shortest)
-        found = [
-            (*key, i, quarters[a], quarters[b - 1], b - a, values[a:b].mean())
-            for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(values)]), 1)
-        ]
+        found, before = [], None
+        for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(values)]), 1):
+            mean = values[a:b].mean()
+            found.append((*key, i, quarters[a], quarters[b - 1], b - a, mean, None if before is None else mean - before))
+            before = mean
         return pd.DataFrame(found)
 
-    cut = growth.groupBy(*by).applyInPandas(stretches, schema)
-    before = cut.select(*by, (F.col("stretch") + 1).alias("stretch"), F.col("mean_growth").alias("_before"))
-    return cut.join(before, [*by, "stretch"], "left").select(
-        *by, "stretch", "from_quarter", "to_quarter", "n_quarters", "mean_growth",
-        (F.col("mean_growth") - F.col("_before")).alias("change"),
-    )
+    return growth.groupBy(*by).applyInPandas(stretches, schema)

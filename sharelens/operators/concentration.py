@@ -39,10 +39,9 @@ def market_shares(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Rank 1 is the largest value; ties go to the smaller actor label, so ranks
     run 1..n without gaps.
     """
-    with_totals = panel.join(_quarter_totals(panel, by), [*by, "quarter"], "inner")
-    shares = with_totals.select(*by, "actor", "quarter", "subscribers", _share().alias("share"))
-    ranked = sequence(shares, [*by, "quarter"], size_order(), position="rank")
-    return ranked.select(*by, "actor", "quarter", "subscribers", "share", "rank")
+    rows = panel.select(*by, "actor", "quarter", "subscribers")
+    ranked = sequence(rows, [*by, "quarter"], size_order(), position="rank", totals=["subscribers"])
+    return ranked.select(*by, "actor", "quarter", "subscribers", _share("total_subscribers").alias("share"), "rank")
 
 
 def _top_rows(panel: DataFrame, by: Sequence[str], n: int) -> DataFrame:

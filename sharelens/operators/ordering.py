@@ -42,13 +42,15 @@ def sequence(
     running: Sequence[str] = (),
     position: str = "position",
     num_slices: int | None = None,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of each ``by`` group 1..n in ``order`` and add running sums.
 
     ``order`` must be a total order within a group (end it with a unique
     column). For every column ``c`` in ``running`` the result has
     ``running_<c>``, the inclusive sum of ``c`` over the rows up to and including
-    the row itself.
+    the row itself. For every column ``c`` in ``totals`` it has ``total_<c>``, the
+    sum over the whole group, which comes from the sums of the slices.
     """
     by = list(by)
     n = _slices(df, num_slices)
@@ -65,7 +67,7 @@ def sequence(
         *[F.sum(c).over(upto).alias(f"_local_{c}") for c in running],
     )
     sizes = ranged.groupBy("_slice", *by).agg(
-        F.count("*").alias("_n"), *[F.sum(c).alias(f"_sum_{c}") for c in running]
+        F.count("*").alias("_n"), *[F.sum(c).alias(f"_sum_{c}") for c in dict.fromkeys([*running, *totals])]
     )
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
@@ -78,6 +80,7 @@ def sequence(
             F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_offset_{c}")
             for c in running
         ],
+        *[F.sum(f"_sum_{c}").over(Window.partitionBy(*by)).alias(f"total_{c}") for c in totals],
     )
     out = ranged.join(offsets, ["_slice", *by], "inner")
     extra = [
@@ -85,5 +88,5 @@ def sequence(
     ]
     keep = [c for c in df.columns]
     return out.select(
-        *keep, (F.col("_offset") + F.col("_local_position")).cast("int").alias(position), *extra
+        *keep, (F.col("_offset") + F.col("_local_position")).cast("int").alias(position), *extra, *[f"total_{c}" for c in totals]
     )
