@@ -49,6 +49,8 @@ def test_positions_do_not_depend_on_slices(spark):
         results.append([(r.m, r.actor, r.position, r.running_v) for r in out])
     assert results[0] == results[1] == results[2]
     pdf = df.toPandas().sort_values(["m", "v", "actor"], ascending=[True, False, True])
+    summed = sequence(df, ["m"], order, num_slices=5, totals=["v"]).select("m", "total_v").distinct().collect()
+    assert {r.m: r.total_v for r in summed} == pdf.groupby("m").v.sum().to_dict()
     expected = pdf.groupby("m").cumcount() + 1
     assert sorted(p for _, _, p, _ in results[0]) == sorted(expected.tolist())
 
