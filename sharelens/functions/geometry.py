@@ -52,3 +52,21 @@ def silhouette_block_sums(pdf: pd.DataFrame, feature_cols, key_cols, chunk: int
     for c, v in keys.items():
         res[c] = v
     return res[[*key_cols, "actor", "labeling", "cluster", "ref_cluster", "dist_sum"]]
+
+
+def distance_sum_bounds(x, cells, weight, spread, cluster, chunk: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cluster numbers, and bounds ``(points, clusters)`` of the summed distance from ``x`` to the points of each cluster.
+
+    A cell stands for ``weight`` points with their mean at ``cells`` and the variance ``spread``. The mean distance to
+    them is at least that to their mean, and at most the root of the mean squared distance.
+    """
+    names, place = np.unique(cluster, return_inverse=True)
+    share = np.zeros((len(cells), len(names)))
+    share[np.arange(len(cells)), place] = weight
+    low, high = np.empty((len(x), len(names))), np.empty((len(x), len(names)))
+    for at in range(0, len(x), chunk):
+        d2 = np.zeros((len(x[at : at + chunk]), len(cells)))
+        for j in range(x.shape[1]):
+            d2 += (x[at : at + chunk, j, None] - cells[None, :, j]) ** 2
+        low[at : at + chunk], high[at : at + chunk] = np.sqrt(d2) @ share, np.sqrt(d2 + spread) @ share
+    return names, low, high

@@ -21,6 +21,7 @@ from sharelens.operators import (
     features,
     labels,
     market,
+    membership,
     merge,
     names,
     quality,
@@ -33,6 +34,7 @@ from sharelens.sources import workbooks as _workbooks
 
 MARKET = ("country", "kpi")
 FIRST, MID, LAST = "2021Q1", "2021Q4", "2022Q4"
+YEAR_LATER = ("2022Q1", "2022Q4", "2023Q4")
 START, END, TOP = MID, LAST, 12
 
 
@@ -396,6 +398,20 @@ def segments_by_market(spark, tables_dir):
     return segments.cluster_actors(points, by=MARKET).labels
 
 
+def segment_fit(spark, tables_dir):
+    points = staged(standardize(spark, tables_dir))
+    return membership.silhouette_bounds(points, segments.cluster_actors(points).labels)
+
+
+def segment_migration(spark, tables_dir):
+    """Store the segmentation of every market, then score the features of a year later with it."""
+    panel = staged(store_panel(spark, tables_dir))
+    feats = staged(features.actor_features(panel, FIRST, MID, LAST, by=MARKET))
+    clusters = staged(segments.cluster_actors(features.standardize(feats, by=MARKET), by=MARKET).labels)
+    model = staged(membership.segment_model(feats, clusters, MARKET))
+    later = features.actor_features(panel, *YEAR_LATER, by=MARKET)
+    return membership.segment_migration(clusters, later, model, MARKET)
+
 
 # Segment explanation
 
