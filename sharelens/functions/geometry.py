@@ -11,47 +11,47 @@ import numpy as np
 import pandas as pd
 
 
-def silhouette_block_sums(pdf: pd.DataFrame, feature_cols, key_cols, chunk: int = 256) -> pd.DataFrame:
-    """Distance sums from the query points of one block pair to each reference cluster.
+def silhouette_block_sums(q: pd.DataFrame, r: pd.DataFrame, feature_cols, key_cols, chunk: int = 256, width: int = 512) -> pd.DataFrame:
+    """Distance sums from the query points ``q`` to each cluster of the reference points ``r``.
 
-    ``pdf`` holds the query copies (``_query``) and the reference copies of a
-    (query block, reference block) pair. Distances are plain Euclidean; every
-    labelling in the ``_labels`` arrays is summed from the same distances.
+    ``q`` has a row for each point; a row of ``r`` packs many, with their coordinates in ``_x`` and their clusters in
+    ``_labels``. Distances are plain Euclidean; every labelling is summed from the same distances.
     """
-    q = pdf[pdf["_query"]]
-    r = pdf[~pdf["_query"]]
+    columns = [*key_cols, "actor", "labeling", "cluster", "ref_cluster", "dist_sum"]
     if q.empty or r.empty:
-        return pd.DataFrame(columns=[*key_cols, "actor", "labeling", "cluster", "ref_cluster", "dist_sum"])
-    xr = r[feature_cols].to_numpy(dtype=np.float64)
+        return pd.DataFrame(columns=columns)
+    labelings, dims = list(q["_labelings"].iloc[0]), len(feature_cols)
     xq = q[feature_cols].to_numpy(dtype=np.float64)
-    r_labels = np.stack(r["_labels"].to_numpy())
+    xr = np.concatenate(r["_x"].to_numpy()).reshape(-1, dims)
     q_labels = np.stack(q["_labels"].to_numpy())
-    labelings = list(q["_labelings"].iloc[0])
-    out = []
-    keys = {c: q[c].iloc[0] for c in key_cols}
-    actors = q["actor"].to_numpy()
-    for lo in range(0, len(xq), chunk):
-        diff = xq[lo : lo + chunk, None, :] - xr[None, :, :]
-        dist = np.sqrt(np.einsum("qrd,qrd->qr", diff, diff))
-        for j, lab in enumerate(labelings):
-            ref = r_labels[:, j]
-            for c in np.unique(ref):
-                sums = dist[:, ref == c].sum(axis=1)
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "actor": actors[lo : lo + chunk],
-                            "labeling": np.int32(lab),
-                            "cluster": q_labels[lo : lo + chunk, j].astype(np.int32),
-                            "ref_cluster": np.int32(c),
-                            "dist_sum": sums,
-                        }
-                    )
-                )
-    res = pd.concat(out, ignore_index=True)
-    for c, v in keys.items():
-        res[c] = v
-    return res[[*key_cols, "actor", "labeling", "cluster", "ref_cluster", "dist_sum"]]
+    r_labels = np.concatenate(r["_labels"].to_numpy()).reshape(-1, len(labelings))
+    # One column for each cluster of each labelling.
+    names, codes = [], np.empty(r_labels.shape, np.int32)
+    for j in range(len(labelings)):
+        found, place = np.unique(r_labels[:, j], return_inverse=True)
+        codes[:, j] = place + len(names)
+        names += [(j, c) for c in found]
+    # Squared distances are |q|^2 - 2qr + |r|^2. Norms shortened by the rounding error keep equal points at distance 0.
+    middle = xq.mean(axis=0)
+    xq, xr = xq - middle, xr - middle
+    short = 1 - 4 * (dims + 2) * np.finfo(np.float64).eps
+    left = np.c_[-2 * xq, short * (xq * xq).sum(axis=1), np.ones(len(xq))]
+    sums = np.zeros((len(xq), len(names)))
+    for at in range(0, len(xr), width):
+        x = xr[at : at + width]
+        right = np.ascontiguousarray(np.c_[x, np.ones(len(x)), short * (x * x).sum(axis=1)].T)
+        member = np.zeros((len(x), len(names)))
+        member[np.arange(len(x))[:, None], codes[at : at + width]] = 1
+        for lo in range(0, len(xq), chunk):
+            dist = left[lo : lo + chunk] @ right
+            np.sqrt(np.maximum(dist, 0, out=dist), out=dist)
+            sums[lo : lo + chunk] += dist @ member
+    out = pd.concat([
+        pd.DataFrame({"actor": q["actor"].to_numpy(), "labeling": np.int32(labelings[j]), "cluster": q_labels[:, j].astype(np.int32),
+                      "ref_cluster": np.int32(c), "dist_sum": sums[:, i]})
+        for i, (j, c) in enumerate(names)
+    ], ignore_index=True)
+    return out.assign(**{c: q[c].iloc[0] for c in key_cols})[columns]
 
 
 def distance_sum_bounds(x, cells, weight, spread, cluster, chunk: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

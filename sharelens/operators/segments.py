@@ -2,10 +2,10 @@
 
 Silhouette
     The exact silhouette needs every pairwise distance. Points are hashed
-    into blocks of bounded size and each (query block, reference block) pair
-    is one task, which emits only distance sums per point and reference
-    cluster, never pairs. The sampled variant scores a hash-chosen sample
-    against all points with the same tiles.
+    into blocks of bounded size. A tile sets one block of query points against
+    up to ``SPAN`` packed blocks of reference points and emits only distance
+    sums per point and reference cluster, never pairs. The sampled variant
+    scores a hash-chosen sample against all points with the same tiles.
 
 k-means itself is in :mod:`sharelens.operators.kmeans`. Clusters are numbered 0..k-1 by
 size descending, then by smallest actor.
@@ -34,6 +34,9 @@ register_pickle_by_value(geometry)
 
 Z_COLUMNS = tuple(f"z_{c}" for c in FEATURES)
 
+#: Blocks of reference points in one tile of the silhouette.
+SPAN = 32
+
 
 # Rule labels and per-cluster summaries
 
@@ -76,7 +79,7 @@ def silhouette_values(
     by: Sequence[str] = (),
     columns: Sequence[str] = Z_COLUMNS,
     sample_size: int | None = None,
-    block_size: int = 2048,
+    block_size: int = 32768,
 ) -> DataFrame:
     """Per-point silhouette ``s`` for one or more labellings of the same points.
 
@@ -114,27 +117,31 @@ def silhouette_values(
     n_ref = pts.groupBy(*by).agg(F.count("*").alias("_n_ref"))
     n_query = queries.groupBy(*by).agg(F.count("*").alias("_n_query"))
     sizes = n_ref.join(n_query, by, "inner") if by else attach(n_ref, n_query, ())
-    # Blocks hold at most block_size points. A market big enough (256 points
-    # per block or more) also gets about sqrt(parallelism) blocks per side, so
-    # a single large market still spreads over every core.
-    spread = max(1, math.ceil(math.sqrt(points.sparkSession.sparkContext.defaultParallelism)))
-
-    def n_blocks(n):
-        wanted = F.least(F.lit(spread), F.ceil(n / 256))
-        return F.greatest(F.lit(1), F.ceil(n / block_size), wanted).cast("int")
-
-    blocks = sizes.select(*by, n_blocks(F.col("_n_query")).alias("_bq"), n_blocks(F.col("_n_ref")).alias("_br"))
+    # Blocks hold about block_size points. The queries of a market big enough
+    # (256 points per block or more) also get blocks for every core.
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    most = F.ceil(F.col("_n_query") / block_size)
+    blocks = sizes.select(
+        *by,
+        F.greatest(F.lit(1), most, F.least(F.lit(4 * parallelism), F.ceil(F.col("_n_query") / 256))).cast("int").alias("_bq"),
+        F.greatest(F.lit(1), F.ceil(F.col("_n_ref") / block_size)).cast("int").alias("_br"),
+    ).checkpoint(eager=True)
+    last = F.floor((F.col("_br") - 1) / SPAN).cast("int")
     q = attach(queries, blocks, by).select(
         *by, "actor", *cols, "_labels", "_labelings",
         F.pmod(F.xxhash64("actor"), F.col("_bq")).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.col("_br") - 1)).alias("_rb"),
-        F.lit(True).alias("_query"),
+        F.explode(F.sequence(F.lit(0), last)).alias("_span"),
     )
-    r = attach(pts, blocks, by).select(
-        *by, "actor", *cols, "_labels", "_labelings",
+    packed = attach(pts, blocks, by).groupBy(
+        *by, "_bq", F.pmod(F.xxhash64("actor", F.lit(1)), F.col("_br")).cast("int").alias("_rb")
+    ).agg(
+        F.flatten(F.collect_list(F.array(*cols))).alias("_x"), F.flatten(F.collect_list("_labels")).alias("_labels")
+    )
+    # Keys of their own, since both sides of a tile stem from the same points.
+    r = packed.select(
+        *[F.col(c).alias(c) for c in by], "_x", "_labels",
         F.explode(F.sequence(F.lit(0), F.col("_bq") - 1)).alias("_qb"),
-        F.pmod(F.xxhash64("actor", F.lit(1)), F.col("_br")).cast("int").alias("_rb"),
-        F.lit(False).alias("_query"),
+        F.floor(F.col("_rb") / SPAN).cast("int").alias("_span"),
     )
     key_fields = [f for f in pts.schema.fields if f.name in by]
     out_schema = T.StructType(
@@ -148,20 +155,16 @@ def silhouette_values(
         ]
     )
 
-    def block_sums(pdf):
-        return geometry.silhouette_block_sums(pdf, cols, by)
+    def block_sums(own, others):
+        return geometry.silhouette_block_sums(own, others, cols, by)
 
-    # A tile's work grows with the square of its points but its shuffle bytes
-    # only linearly, so adaptive coalescing by bytes would pack many tiles
-    # into one task. An explicit count (about 16 tiles per task, at least one
-    # task per core) keeps them spread; the grouping below reuses it.
-    n_tiles = blocks.select(F.sum(F.col("_bq") * F.col("_br"))).first()[0] or 1
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    n_parts = int(min(n_tiles, max(parallelism, math.ceil(n_tiles / 16))))
+    # A tile's work grows with its pairs of points, not with its shuffle bytes, so tasks are counted out.
+    n_tiles = blocks.select(F.sum(F.col("_bq") * (last + 1))).first()[0] or 1
+    n_parts = int(min(n_tiles, max(4 * parallelism, math.ceil(n_tiles / 16))))
+    tile = [*by, "_qb", "_span"]
+    own, others = (side.repartition(n_parts, *tile).groupBy(*tile) for side in (q, r))
     sums = (
-        q.unionByName(r)
-        .repartition(n_parts, *by, "_qb", "_rb")
-        .groupBy(*by, "_qb", "_rb")
+        own.cogroup(others)
         .applyInPandas(block_sums, out_schema)
         .groupBy(*by, "labeling", "actor", "cluster", "ref_cluster")
         .agg(F.sum("dist_sum").alias("dist_sum"))
@@ -194,7 +197,7 @@ def silhouette(
     labels: DataFrame,
     by: Sequence[str] = (),
     columns: Sequence[str] = Z_COLUMNS,
-    block_size: int = 2048,
+    block_size: int = 32768,
 ) -> DataFrame:
     """Mean Euclidean silhouette per market and labelling, with the number of points.
 
@@ -225,7 +228,7 @@ def silhouette_sampled(
     sample_size: int = 20000,
     by: Sequence[str] = (),
     columns: Sequence[str] = Z_COLUMNS,
-    block_size: int = 2048,
+    block_size: int = 32768,
 ) -> DataFrame:
     """Silhouette of a hash sample of at most ``sample_size`` points, scored against all points.
 

@@ -164,3 +164,42 @@ def test_actor_without_a_finite_size_has_no_features(spark):
     rows = [("A", q, v) for q, v in zip(quarters, (10, 20, 30))] + [("B", q, v) for q, v in zip(quarters, (10, 20, -1))]
     panel = spark.createDataFrame(rows, "actor string, quarter string, subscribers long")
     assert [r.actor for r in features.actor_features(panel).collect()] == ["A"]
+
+
+def test_silhouette_tiles_hold_packed_points(spark):
+    # Equal points lie at distance 0, far from the origin too; several blocks and spans give the sums of one.
+    rng = np.random.default_rng(0)
+    x = np.repeat(rng.normal(size=(150, 2)), 2, axis=0) + 1e3
+    pdf = pd.DataFrame({"actor": np.arange(300).astype(str), "a": x[:, 0], "b": x[:, 1], "cluster": rng.integers(0, 3, 300)})
+    points = spark.createDataFrame(pdf)
+    dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    own = pdf.cluster.to_numpy()
+    sums = np.stack([dist[:, own == c].sum(1) for c in range(3)], 1)
+    sizes = np.bincount(own)
+    inner = sums[np.arange(300), own] / (sizes[own] - 1)
+    outer = np.where(np.arange(3) == own[:, None], np.inf, sums / sizes).min(1)
+    expected = ((outer - inner) / np.maximum(inner, outer)).mean()
+    for size in (7, 32768):
+        got = segments.silhouette(points, points.select("actor", "cluster"), columns=["a", "b"], block_size=size).first()
+        assert got.n_points == 300 and got.silhouette == pytest.approx(expected, abs=1e-9)
+
+
+def test_distance_sums_have_one_row_for_each_point_and_cluster():
+    # However many packed blocks of reference points a tile has, their sums leave it added up.
+    from sharelens.functions import geometry
+
+    rng = np.random.default_rng(1)
+    q = pd.DataFrame({"actor": np.arange(2000).astype(str), "a": rng.normal(size=2000), "_labels": [[0]] * 2000, "_labelings": [[0]] * 2000})
+    r = pd.DataFrame({"_x": [rng.normal(size=1500) for _ in range(2)], "_labels": [np.arange(1500) % 2] * 2})
+    assert len(geometry.silhouette_block_sums(q, r, ["a"], [])) == 2000 * 2
+
+
+def test_silhouette_of_each_market_is_that_of_its_own_points(spark):
+    rng = np.random.default_rng(2)
+    pdf = pd.DataFrame({"country": np.repeat(["A", "B"], 40), "actor": np.arange(80).astype(str), "z": rng.normal(size=80)})
+    points = spark.createDataFrame(pdf)
+    labels = points.select("country", "actor", (F.col("z") > 0).cast("int").alias("cluster"))
+    both = {r.country: r.silhouette for r in segments.silhouette(points, labels, ["country"], ["z"]).collect()}
+    for country in "AB":
+        alone = segments.silhouette(points.where(points.country == country), labels.where(labels.country == country), columns=["z"])
+        assert both[country] == pytest.approx(alone.first().silhouette)
