@@ -147,7 +147,8 @@ def kmeans(points: DataFrame, ks: Sequence[int], n_init: int, seed: int, by: Seq
     """
     by, columns = list(by), list(columns)
     points = points.select(*by, "actor", *columns)
-    points = points.dropna(subset=by) if by else points
+    # Every step reads all points; what they are computed from is read once.
+    points = staged(points.dropna(subset=by) if by else points)
     sizes = points.groupBy(*by).agg(F.count("*").alias("_n"))
     wanted = F.filter(F.array(*[F.lit(k) for k in ks]), lambda k: k + spare <= F.col("_n"))
     # The starts of every k draw on the same cells.

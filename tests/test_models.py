@@ -203,3 +203,17 @@ def test_silhouette_of_each_market_is_that_of_its_own_points(spark):
     for country in "AB":
         alone = segments.silhouette(points.where(points.country == country), labels.where(labels.country == country), columns=["z"])
         assert both[country] == pytest.approx(alone.first().silhouette)
+
+
+def test_kmeans_computes_its_points_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        computed.add(1)
+        return x
+
+    values = [(str(i), float(i % 7)) for i in range(60)]
+    points = spark.createDataFrame(values, "actor string, x double").select("actor", counted("x").alias("z"))
+    assert segments.kmeans(points, [2], n_init=2, columns=["z"]).labels.count() == 60
+    assert computed.value == 60
