@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import pi
 
 import numpy as np
@@ -155,10 +156,19 @@ def kmeans(points: DataFrame, ks: Sequence[int], n_init: int, seed: int, by: Seq
     whole = points.select("*", F.lit(0).alias("k"), F.lit(None).cast("int").alias("cluster"), F.lit(True).alias("fine"))
     summary = attach(summarize(whole, by, columns, seed).drop("k"), sizes, by).withColumn("k", F.explode(wanted))
     fits = staged(_settled(summary, n_init, by, len(columns)))
+    done = []
     while True:
-        fits = staged(_step(points, fits, ks, by, columns))
-        if fits.where(F.exists("centres", lambda c: c["moved"] > SETTLED)).isEmpty():
+        steps = staged(_step(points, fits, ks, by, columns)).withColumn(
+            "_moving", F.transform(F.filter("centres", lambda c: c["moved"] > SETTLED), lambda c: c["k"])
+        )
+        # Only the ks that still move are worth another pass over the points.
+        done.append(steps.select(*by, F.filter("centres", lambda c: ~F.array_contains("_moving", c["k"])).alias("centres")))
+        fits = steps.where(F.size("_moving") > 0).select(
+            *by, F.filter("centres", lambda c: F.array_contains("_moving", c["k"])).alias("centres")
+        )
+        if fits.isEmpty():
             break
         fits = staged(_narrowed(points, fits, ks, by, columns))
+    fits = staged(reduce(DataFrame.unionByName, done).groupBy(*by).agg(F.flatten(F.collect_list("centres")).alias("centres")))
     costs = fits.select(*by, F.explode("centres").alias("c")).groupBy(*by, F.col("c.k").alias("k")).agg(F.sum("c.cost").alias("cost"))
     return KMeansFit(costs, _assigned(points, fits, ks, by, columns).select(*by, "k", "actor", "cluster"))

@@ -217,3 +217,24 @@ def test_kmeans_computes_its_points_once(spark):
     points = spark.createDataFrame(values, "actor string, x double").select("actor", counted("x").alias("z"))
     assert segments.kmeans(points, [2], n_init=2, columns=["z"]).labels.count() == 60
     assert computed.value == 60
+
+
+def test_kmeans_goes_on_with_the_moving_ks_only(spark, monkeypatch):
+    from sharelens.operators import kmeans
+
+    passes, narrowed = [], kmeans._narrowed
+
+    def watched(points, fits, *rest):
+        passes.append(fits.select(F.explode("centres").alias("c")).groupBy("c.k").agg(F.max("c.moved").alias("moved")).collect())
+        return narrowed(points, fits, *rest)
+
+    monkeypatch.setattr(kmeans, "_narrowed", watched)
+    # Coarse cells, so that centres still move when all points are looked at. Two far groups settle at once for k = 2.
+    monkeypatch.setattr(kmeans, "CELLS", 16)
+    rng = np.random.default_rng(3)
+    x = np.r_[rng.normal(-3, 0.3, 300), rng.normal(3, 0.3, 300)]
+    points = spark.createDataFrame(pd.DataFrame({"actor": np.arange(600).astype(str), "z": x}))
+    fit = segments.kmeans(points, [2, 5], n_init=2, columns=["z"])
+    assert {(r.k, r.n) for r in fit.labels.groupBy("k").agg(F.count("*").alias("n")).collect()} == {(2, 600), (5, 600)}
+    assert passes and all(r.moved > kmeans.SETTLED for ks in passes for r in ks)
+    assert any(len(ks) == 1 for ks in passes)
