@@ -33,6 +33,8 @@ register_pickle_by_value(cells)
 
 #: Most cells of a market, and the grids to choose from: bits of each coordinate.
 CELLS = 4096
+#: How many times as many cells there may be near borders, where a single start settles.
+FINER = 32
 GRIDS = (24, 12, 10, 8, 7, 6, 5, 4)
 #: A centre that moves by less than this squared distance has not moved: it is above
 #: rounding errors and below what one point does to the mean of 10 billion others.
@@ -58,18 +60,20 @@ def _places(columns: Sequence[str], steps: Column) -> list[Column]:
     return [F.floor((F.atan(c) / pi + 0.5) * steps) for c in columns]
 
 
-def summarize(points: DataFrame, by: Sequence[str], columns: Sequence[str], seed: int = 0) -> DataFrame:
+def summarize(points: DataFrame, by: Sequence[str], columns: Sequence[str], seed: int = 0, most: int | None = None) -> DataFrame:
     """The cells of every market and k: ``(by..., k, cluster, n, h, x0, x1, ...)``, where ``x`` is the mean of ``n`` points.
 
     ``points`` has ``by``, ``k``, ``cluster``, ``fine``, ``actor`` and ``columns``. The points of a cluster that are not
     ``fine`` share one cell. ``h`` is a hash that draws are made from, the same however the points are partitioned.
     """
-    coarsest = max(1, CELLS.bit_length() // len(columns))
+    most = most or CELLS
+    coarsest = max(1, most.bit_length() // len(columns))
     grids = [g for g in GRIDS if g > coarsest]
-    found = points.where("fine").groupBy(*by, "k").agg(
-        *[F.approx_count_distinct(F.xxhash64(*_places(columns, F.lit(2.0**g)))).alias(f"_{g}") for g in grids]
+    # No filter: it would be moved below the columns that `fine` is made from and repeat all of them.
+    found = points.groupBy(*by, "k").agg(
+        *[F.approx_count_distinct(F.when(F.col("fine"), F.xxhash64(*_places(columns, F.lit(2.0**g))))).alias(f"_{g}") for g in grids]
     )
-    steps = F.coalesce(*[F.when(F.col(f"_{g}") <= CELLS, 2.0**g) for g in grids], F.lit(2.0**coarsest))
+    steps = F.coalesce(*[F.when(F.col(f"_{g}") <= most, 2.0**g) for g in grids], F.lit(2.0**coarsest))
     # One map a market, so that no shuffle of the points hangs on the few values of k.
     chosen = found.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("k", steps))).alias("_steps"))
     gridded = attach(points, chosen, by)
@@ -80,7 +84,7 @@ def summarize(points: DataFrame, by: Sequence[str], columns: Sequence[str], seed
 
 
 def _settled(summary: DataFrame, n_init: int, by: list[str], dims: int) -> DataFrame:
-    """Centres that have settled on cells: one row per market, ``centres array<struct<k, cluster, x>>``.
+    """Centres that have settled on cells: one row per market, ``centres array<struct<k, cluster, x, moved>>``.
 
     Cells without a cluster get ``n_init`` random starts, of which the best stays; others go on from their clusters.
     """
@@ -97,36 +101,51 @@ def _settled(summary: DataFrame, n_init: int, by: list[str], dims: int) -> DataF
             best = cells.settle(x, weight, np.full((1, k, dims), np.inf), pdf["cluster"].to_numpy(np.int64)[:, None])[0][0]
         return pd.DataFrame({**{c: [pdf[c].iloc[0]] * k for c in by}, "k": k, "cluster": range(k), "x": list(best)})
 
-    fitted = summary.groupBy(*by, "k").applyInPandas(fit, schema)
-    return fitted.groupBy(*by).agg(F.collect_list(F.struct("k", "cluster", "x")).alias("centres"))
+    # The work exceeds its bytes by far, so tasks are counted out.
+    tasks = 4 * summary.sparkSession.sparkContext.defaultParallelism
+    fitted = summary.repartition(tasks, *by, "k").groupBy(*by, "k").applyInPandas(fit, schema)
+    centre = F.struct("k", "cluster", "x", F.lit(None).cast("double").alias("moved"))
+    return fitted.groupBy(*by).agg(F.collect_list(centre).alias("centres"))
 
 
 def _assigned(points: DataFrame, fits: DataFrame, ks: Sequence[int], by: list[str], columns: list[str]) -> DataFrame:
-    """A row for each point and k with its nearest centre ``k, d2, cluster, x`` and ``gap``, how much further the next one is."""
+    """A row for each point and k with its nearest ``cluster`` at the squared distance ``d2``.
 
-    def distance(x: Column) -> Column:
-        return sum(((F.col(c) - x[j]) * (F.col(c) - x[j]) for j, c in enumerate(columns)), F.lit(0.0))
+    ``gap`` is how much further the next centre is, ``moved`` the largest step that a centre of this k has taken.
+    """
+    def flat(k: int) -> Column:
+        own = F.array_sort(F.filter("centres", lambda c: c["k"] == k))
+        return F.struct(F.lit(k).alias("k"), F.flatten(F.transform(own, lambda c: c["x"])).alias("at"), F.array_max(F.transform(own, lambda c: c["moved"])).alias("moved"))
 
-    def nearest(k: int) -> Column:
-        own = F.filter("centres", lambda c: c["k"] == k)
-        near = F.array_sort(F.transform(own, lambda c: F.struct(distance(c["x"]).alias("d2"), c["cluster"].alias("cluster"), c["x"].alias("x"))))
-        return F.when(F.size(own) > 0, F.struct(F.lit(k).alias("k"), near.alias("near")))
+    # Numbers in one flat array, sorted once a market: plain arithmetic on them is compiled, functions of arrays are not.
+    packed = fits.select(*by, F.filter(F.array(*[flat(k) for k in ks]), lambda f: F.size(f["at"]) > 0).alias("_fits"))
+    found = attach(points, packed, by).select(*by, "actor", *columns, F.explode("_fits").alias("_f")).select(*by, "actor", *columns, "_f.*")
+    numbers, dims = range(max(ks)), len(columns)
 
-    located = attach(points, fits.select(*by, "centres"), by)
-    found = located.select("*", F.explode(F.array_compact(F.array(*[nearest(k) for k in ks]))).alias("_f")).withColumn("_n", F.col("_f.near"))
-    gap = F.sqrt(F.get("_n", F.lit(1))["d2"]) - F.sqrt(F.col("_n")[0]["d2"])
-    return found.select(*by, "actor", *columns, "_f.k", F.col("_n")[0].alias("_n"), gap.alias("gap"), "centres").select(
-        *by, "actor", *columns, "k", "_n.*", "gap", "centres"
-    )
+    def distance(cluster: int) -> Column:
+        away = [F.col(c) - F.get("at", F.lit(cluster * dims + j)) for j, c in enumerate(columns)]
+        return sum((a * a for a in away), F.lit(0.0))
+
+    def least(distances: list[Column]) -> Column:
+        return F.least(*distances, F.lit(None).cast("double"))
+
+    # A centre that a k lacks has no distance.
+    found = found.select(*by, "actor", *columns, "k", "moved", *[distance(i).alias(f"_d{i}") for i in numbers])
+    found = found.withColumn("d2", least([F.col(f"_d{i}") for i in numbers]))
+    nearest = F.coalesce(*[F.when(F.col(f"_d{i}") == F.col("d2"), i) for i in numbers], F.lit(0))
+    found = found.withColumn("cluster", nearest)
+    second = least([F.when(F.col("cluster") != i, F.col(f"_d{i}")) for i in numbers])
+    return found.select(*by, "actor", *columns, "k", "moved", "d2", "cluster", (F.sqrt(second) - F.sqrt("d2")).alias("gap"))
 
 
 def _step(points: DataFrame, fits: DataFrame, ks: Sequence[int], by: list[str], columns: list[str]) -> DataFrame:
     """One Lloyd step over all points: the means of all clusters, numbered, with ``cost`` and how far they ``moved``."""
-    means = [F.avg(c) for c in columns]
-    moved = sum(((m - F.max(F.col("x")[j])) * (m - F.max(F.col("x")[j])) for j, m in enumerate(means)), F.lit(0.0))
     clusters = _assigned(points, fits, ks, by, columns).groupBy(*by, "k", "cluster").agg(
-        F.count("*").alias("n"), F.min("actor").alias("first"), F.sum("d2").alias("cost"), moved.alias("moved"), F.array(*means).alias("x"),
+        F.count("*").alias("n"), F.min("actor").alias("first"), F.sum("d2").alias("cost"), F.array(*[F.avg(c) for c in columns]).alias("x"),
     )
+    before = F.filter("centres", lambda c: (c["k"] == F.col("k")) & (c["cluster"] == F.col("cluster")))[0]["x"]
+    squares = F.zip_with("x", before, lambda new, old: (new - old) * (new - old))
+    clusters = attach(clusters, fits.select(*by, "centres"), by).withColumn("moved", F.aggregate(squares, F.lit(0.0), lambda total, s: total + s))
     number = F.row_number().over(Window.partitionBy(*by, "k").orderBy(F.desc("n"), "first")) - 1
     entry = F.struct("k", number.cast("int").alias("cluster"), "x", "cost", "moved")
     return clusters.select(*by, entry.alias("entry")).groupBy(*by).agg(F.collect_list("entry").alias("centres"))
@@ -134,10 +153,9 @@ def _step(points: DataFrame, fits: DataFrame, ks: Sequence[int], by: list[str],
 
 def _narrowed(points: DataFrame, fits: DataFrame, ks: Sequence[int], by: list[str], columns: list[str]) -> DataFrame:
     """Centres after they settled on fine cells near the borders of clusters."""
-    moved = F.array_max(F.transform(F.filter("centres", lambda c: c["k"] == F.col("k")), lambda c: c["moved"]))
-    near = F.coalesce(F.col("gap") <= 2 * REACH * F.sqrt(moved), F.lit(False))
+    near = F.coalesce(F.col("gap") <= 2 * REACH * F.sqrt("moved"), F.lit(False))
     cut = _assigned(points, fits, ks, by, columns).withColumn("fine", near)
-    return _settled(summarize(cut, by, columns), 1, by, len(columns))
+    return _settled(summarize(cut, by, columns, most=FINER * CELLS), 1, by, len(columns))
 
 
 def kmeans(points: DataFrame, ks: Sequence[int], n_init: int, seed: int, by: Sequence[str], columns: Sequence[str], spare: int = 0) -> KMeansFit:

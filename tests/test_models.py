@@ -57,6 +57,19 @@ def test_few_passes_over_all_points_suffice(spark, monkeypatch):
     assert len(steps) <= 8
 
 
+def test_points_near_borders_get_finer_cells_than_a_whole_panel(spark, monkeypatch):
+    from sharelens.operators import kmeans
+
+    rounds, narrowed = [], kmeans._narrowed
+    monkeypatch.setattr(kmeans, "_narrowed", lambda *args: rounds.append(1) or narrowed(*args))
+    # Far fewer cells than points at first; near the borders every point has a cell, so one round settles the centres.
+    monkeypatch.setattr(kmeans, "CELLS", 40)
+    x = np.random.default_rng(8).uniform(-2, 2, 1000)
+    points = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate(x)], "actor string, z double")
+    segments.kmeans(points, [4], n_init=2, columns=["z"])
+    assert len(rounds) == 1
+
+
 def test_a_market_is_segmented_as_if_it_were_alone(points):
     both = points.withColumn("market", F.lit("whole")).union(
         points.where("actor < 'N'").withColumn("market", F.lit("part"))
