@@ -36,7 +36,7 @@ register_pickle_by_value(trees)
 register_pickle_by_value(forests)
 
 #: Tasks that grow the trees of one market, and the most points that are scored together.
-TREE_BLOCKS, POINT_BLOCK = 8, 4096
+TREE_BLOCKS, POINT_BLOCK = 8, 65536
 
 
 @dataclass
@@ -188,9 +188,10 @@ def shap_summary_by_market(
     def score(own: pd.DataFrame, grown: pd.DataFrame) -> pd.DataFrame:
         x, m, total = own[zs].to_numpy(np.float64), len(zs), 0.0
         classes = int(grown["classes"].iloc[0])
-        boxes = [{p: np.asarray(row[p]).reshape(-1, classes if p == "value" else m) for p in parts} for _, row in grown.iterrows()]
+        leaves = {p: np.concatenate(grown[p].to_numpy()).reshape(-1, classes if p == "value" else m) for p in parts}
+        tables = trees.coalition_tables(leaves, len(x))
         for low in range(0, len(x), 256):
-            values = sum(trees.coalition_values(box, x[low : low + 256]) for box in boxes)
+            values = trees.tabulated_values(leaves, *tables, x[low : low + 256])
             total = total + np.abs(trees.shapley_from_values(values)).sum(0)
         rows = [(c, cols[f], float(total[f, c]), len(x)) for c in range(classes) for f in range(m)]
         out = pd.DataFrame(rows, columns=["cluster", "feature", "total", "n"])

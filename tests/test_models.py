@@ -163,6 +163,31 @@ def test_coalition_values_equal_a_walk_of_every_tree():
         assert np.allclose(got[:, s], expected)
 
 
+def test_tabulated_coalition_values_equal_those_of_every_point():
+    from sharelens.functions import trees
+
+    rng = np.random.default_rng(5)
+    ends = np.sort(rng.integers(-3, 4, (300, 3, 2)).astype(float), 2)
+    ends[rng.random(ends.shape[:2]) < 0.3] = -np.inf, np.inf
+    forest = {"low": ends[..., 0], "high": ends[..., 1], "share": rng.random((300, 3)), "value": rng.random((300, 2)) / 300}
+    # Whole numbers lie on the cuts, where an interval ends but does not begin.
+    x = np.concatenate([rng.integers(-4, 5, (50, 3)), rng.normal(size=(50, 3))])
+    for points, tabulated in ((100_000, 8), (1, 4)):
+        cuts, tables = trees.coalition_tables(forest, points)
+        assert len(tables) >= tabulated
+        assert np.allclose(trees.tabulated_values(forest, cuts, tables, x), trees.coalition_values(forest, x), atol=1e-12)
+
+
+def test_points_are_scored_without_visiting_every_leaf(monkeypatch):
+    from sharelens.functions import trees
+
+    forest = {"low": np.array([[-np.inf], [0.0]]), "high": np.array([[0.0], [np.inf]]), "share": np.array([[0.5], [0.5]]),
+              "value": np.array([[1.0, 0.0], [0.0, 1.0]])}
+    monkeypatch.setattr(trees, "coalition_values", None)
+    rows = pd.concat(trees.shap_rows([pd.DataFrame({"actor": list("abcd"), "f": [-1.0, 0.0, 1.0, 2.0]})], forest, ["f"], ["actor"]))
+    assert rows.query("cluster == 0")["shap_value"].tolist() == [0.5, 0.5, -0.5, -0.5]
+
+
 def test_sampled_silhouette_is_defined_when_the_sample_misses_a_cluster(spark):
     x = np.r_[np.zeros(400), 50.0] + np.arange(401) * 1e-4
     points = spark.createDataFrame(pd.DataFrame({"actor": np.arange(401).astype(str), "z": x}))
