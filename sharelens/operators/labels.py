@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.operators.merge import STORE_KEY, store_candidates
+from sharelens.session import staged
 
 LABELS = ("country", "kpi", "actor")
 
@@ -45,21 +46,23 @@ def harmonize_panel(raw: DataFrame) -> HarmonizedPanel:
     delivered key, so labels are replaced on the small table.
     """
     row = F.struct("exported_at", "fact_date", "export_file", "sheet_row", "subscribers")
-    delivered = (
+    # Copies of a row share its key: dealt by key, rows are moved once for both steps.
+    delivered = staged(
         store_candidates(raw)
-        .dropDuplicates(["export_file", "sheet_row"])
+        .repartition(*STORE_KEY)
+        .distinct()
         .groupBy(*STORE_KEY)
         .agg(F.max(row).alias("w"), F.count("*").alias("n"))
-        .checkpoint(eager=True)
     )
     renamed, replaced = delivered.withColumn("_actor", F.col("actor")), None
     for column in LABELS:
-        spellings = _spellings(delivered, column)
+        # Few labels change. Written down, their size is known, and the panel need not be shuffled to meet them.
+        changed = staged(_spellings(delivered, column).where("label <> spelling").select("label", "spelling"))
         renamed = renamed.join(
-            spellings.withColumnsRenamed({"label": column, "spelling": f"_new_{column}"}), column
-        ).drop(column).withColumnRenamed(f"_new_{column}", column)
-        changed = spellings.where("label <> spelling").select(F.lit(column).alias("column"), "label", "spelling")
-        replaced = changed if replaced is None else replaced.unionByName(changed)
+            changed.withColumnsRenamed({"label": column, "spelling": "_new"}), column, "left"
+        ).withColumn(column, F.coalesce("_new", column)).drop("_new")
+        listed = changed.select(F.lit(column).alias("column"), "label", "spelling")
+        replaced = listed if replaced is None else replaced.unionByName(listed)
     panel = renamed.groupBy(*STORE_KEY).agg(
         F.max("w").alias("w"), F.size(F.collect_set("_actor")).alias("spellings")
     )

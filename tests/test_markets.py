@@ -90,3 +90,23 @@ def test_metrics_of_one_panel_are_one_file_with_nulls(spark):
     back = spark.read.text(path).select("value", F.input_file_name().alias("file")).toPandas()
     assert back.file.nunique() == 1 and len(back) == 51
     assert all(json.loads(v)["row"]["b"] is None for v in back.value)
+
+
+def test_merging_spellings_shuffles_the_panel_once(spark):
+    from datetime import datetime
+
+    from sharelens.operators import labels
+
+    day = datetime(2022, 3, 31)
+    # Made-up deliveries: one row comes twice, and one actor is spelled in two ways.
+    rows = [("a", day, 1, "Nova", 5.0), ("a", day, 1, "Nova", 5.0), ("a", day, 2, "Nova", 6.0), ("b", day, 1, "NOVA ", 7.0)]
+    raw = spark.createDataFrame(
+        [(f, at, n, actor, "Italy", "Subscribers", day, v) for f, at, n, actor, v in rows],
+        "export_file string, exported_at timestamp, sheet_row long, Actor_label string, Country_label string, "
+        "Kpi_label_corporate string, Fact_date timestamp, Kpi_value double",
+    )
+    merged = labels.harmonize_panel(raw)
+    assert [tuple(r) for r in merged.panel.collect()] == [("Italy", "Subscribers", "Nova", "2022Q1", 7, "b", 2)]
+    assert [tuple(r) for r in merged.replaced.collect()] == [("actor", "NOVA ", "Nova")]
+    plan = merged.panel._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 3
