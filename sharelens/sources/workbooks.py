@@ -10,6 +10,8 @@ then ordinary aggregates and joins keyed by ``path``.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ register_pickle_by_value(xlsx)
 
 REQUIRED_COLUMNS = xlsx.REQUIRED_COLUMNS
 
+#: Bytes of workbooks for one task: all of them may reach its Python worker in a single batch.
+TASK_BYTES = 8 << 20
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -50,7 +55,8 @@ def decode_workbooks(files: DataFrame, sheet: str = "Data", partitions: int | No
     A folder listing already spreads files over many partitions. A table
     that packs many workbooks into few files does not, so ``partitions``
     hashes the workbooks by path over that many tasks first: decoding XML
-    costs far more than moving the bytes.
+    costs far more than moving the bytes. There are more tasks if each would
+    otherwise get more than about ``TASK_BYTES``.
     """
 
     def decode(batches):
@@ -58,7 +64,9 @@ def decode_workbooks(files: DataFrame, sheet: str = "Data", partitions: int | No
 
     selected = files.select("path", "content")
     if partitions:
-        selected = selected.repartition(partitions, "path")
+        size = F.col("length") if "length" in files.columns else F.octet_length("content")
+        total = files.agg(F.sum(size)).first()[0] or 0
+        selected = selected.repartition(max(partitions, ceil(total / TASK_BYTES)), "path")
     return selected.mapInPandas(decode, RECORD_SCHEMA)
 
 

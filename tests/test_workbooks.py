@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import weakref
 import zipfile
 from datetime import datetime
 from xml.sax.saxutils import escape
@@ -165,3 +166,21 @@ def test_records_of_many_workbooks_leave_in_bounded_frames(monkeypatch):
     frames = list(xlsx.decode_batches([files]))
     assert [len(f) for f in frames] == [4, 4, 4, 3]
     assert pd.concat(frames).groupby("path").sheet_row.apply(list).tolist() == [[1, 2, 3]] * 5
+
+
+def test_no_row_of_a_sheet_is_kept_after_it_was_read():
+    book = make_workbook([HEADER, *[[i, "A", 44561, "USA", "Paid subs", "x"] for i in range(50)]])
+    archive = zipfile.ZipFile(io.BytesIO(book))
+    read = []
+    for row in xlsx._rows(archive, xlsx._data_sheet(archive, "Data")[0]):
+        assert len(row) and not any(earlier() for earlier in read)
+        read.append(weakref.ref(row))
+    assert len(read) == 51
+
+
+def test_a_task_gets_a_bounded_number_of_bytes(spark, monkeypatch):
+    book = make_workbook([HEADER, [1.0, "A", 44561, "USA", "Paid subs", "x"]])
+    files = spark.createDataFrame([(f"in/{i}.xlsx", book) for i in range(12)], "path string, content binary")
+    monkeypatch.setattr(workbooks, "TASK_BYTES", 2 * len(book))
+    records = workbooks.decode_workbooks(files, partitions=2)
+    assert records.rdd.getNumPartitions() == 6 and workbooks.read_workbooks(records).count() == 12
