@@ -53,8 +53,9 @@ def build_report(
     """
     by = list(by)
     start, end = start or mid, end or last
-    panel = panel.checkpoint(eager=True)
-    feats = features.actor_features(panel, first, mid, last, by=by).checkpoint(eager=True)
+    # As Parquet the copy is a fraction of a checkpoint's size, and each result reads only the columns it needs.
+    panel = staged(panel)
+    feats = staged(features.actor_features(panel, first, mid, last, by=by))
     points = features.standardize(feats, by=by)
     segmentation = segments.cluster_actors(points, by=by, n_init=n_init, seed=seed)
     labels = staged(segmentation.labels)
