@@ -75,3 +75,10 @@ def test_name_variants_equal_all_pairs(spark):
             expected.add((a, b, edits(x, y), len(held[a]), len(held[b]), len(held[a] & held[b])))
     got = [tuple(r) for r in names.actor_name_variants(panel).collect()]
     assert len(got) == len(expected) > 10 and set(got) == expected
+
+
+def test_name_variants_count_a_panel_key_once(spark):
+    # Made-up names; the first quarter has two rows of each, the last one no market.
+    rows = [("IT", "2021Q1", a) for a in ("Nimbus Media", "Nimbus Medla")] * 2 + [(c, q, a) for c, q in (("IT", "2021Q2"), (None, "2021Q3")) for a in ("Nimbus Media", "Nimbus Medla")]
+    panel = spark.createDataFrame(rows, "country string, quarter string, actor string")
+    assert [tuple(r) for r in names.actor_name_variants(panel, ["country"]).collect()] == [("Nimbus Media", "Nimbus Medla", 1, 4, 4, 2)]
